@@ -59,8 +59,12 @@ def load_info(spark: SparkSession, root: str, load_id: int) -> Load:
     return rows[0]
 
 
+def micros(value: dt.datetime) -> int:
+    """Microseconds since the epoch of an instant (naive values are UTC)."""
+    return ((_as_utc(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+            // dt.timedelta(microseconds=1))
+
+
 def instant_literal(value: dt.datetime):
     """A TIMESTAMP literal for a UTC instant, independent of the session zone."""
-    micros = ((_as_utc(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-              // dt.timedelta(microseconds=1))
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(micros(value)))
