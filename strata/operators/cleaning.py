@@ -42,6 +42,15 @@ def dedup_customers(extract: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["client_id"], order).select(*CUSTOMER_COLUMNS)
 
 
+def dedup_customers_per_load(extracts: DataFrame) -> DataFrame:
+    """:func:`dedup_customers` applied to every load's extract at once (keeps ``load_id``)."""
+    keyed = extracts.where(F.col("client_id").isNotNull())
+    order = ([F.col("updated_at").desc_nulls_last()]
+             + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIE_BREAK])
+    return first_per_key(keyed, ["load_id", "client_id"], order).select(
+        "load_id", *CUSTOMER_COLUMNS)
+
+
 def rows_without_key(extract: DataFrame, key: str = "client_id") -> DataFrame:
     return extract.where(F.col(key).isNull())
 

@@ -132,8 +132,8 @@ def classify(src: DataFrame, dim: DataFrame, spec: DimensionSpec = CUSTOMERS,
     # Rows per key on each side, counted by windows that share the join's
     # shuffle on the key: a repeated key makes the merge fail.
     cur = current(dim).select(
-        *[F.col(c).alias(_CUR + c) for c in spec.columns], F.lit(True).alias(_IN_DIM),
-        F.count(F.lit(1)).over(Window.partitionBy(spec.key)).alias("__n_dim"))
+        *[F.col(c).alias(_CUR + c) for c in spec.columns], F.lit(True).alias(_IN_DIM))
+    cur = cur.withColumn("__n_dim", F.count(F.lit(1)).over(Window.partitionBy(_CUR + spec.key)))
     incoming = src.select(spec.key, *spec.attributes, *spec.extra,
                           F.lit(True).alias(_IN_SRC),
                           F.count(F.lit(1)).over(Window.partitionBy(spec.key)).alias("__n_src"))

@@ -3,15 +3,16 @@
 Each load's state of the dimension is written to its own folder
 (``dim_client/load_id=<L>``), computed from the state of the load before,
 so a merge never overwrites the table it reads and every earlier state stays
-readable.  A load whose state and summary are committed is skipped, which
+readable.  A load whose state is committed is skipped, which
 makes the history build restartable at the first unfinished load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning, scd2
@@ -30,10 +31,6 @@ def _state_path(base: str, load_id: int) -> str:
     return f"{base}/dim_client/load_id={load_id}"
 
 
-def _summary_path(base: str, load_id: int) -> str:
-    return f"{base}/dim_client_resume/load_id={load_id}"
-
-
 def _history_base(spark: SparkSession, root: str, lake: str | None) -> str:
     return lake_path(spark, root, "historique", lake=lake)
 
@@ -45,34 +42,16 @@ def _read_state(spark: SparkSession, base: str, load_id: int) -> DataFrame:
 
 
 def _load_done(spark: SparkSession, base: str, load_id: int) -> bool:
-    return (layers.is_committed(spark, _state_path(base, load_id))
-            and layers.is_committed(spark, _summary_path(base, load_id)))
+    return layers.is_committed(spark, _state_path(base, load_id))
 
 
 def merge_load(spark: SparkSession, root: str, load: calendar.Load, base: str,
                previous_load_id: int) -> None:
-    """Merge one load's extract into the previous state and write the new state.
-
-    The counts of new, changed and unchanged keys, and of extract rows without
-    a key, are observed while the new state is written (no second pass), then
-    stored as the load's summary row.
-    """
+    """Merge one load's extract into the previous state and write the new state."""
     previous = _read_state(spark, base, previous_load_id)
-    extract = tables.extract_of_load(spark, root, load.load_id)
-    rejected = Observation(f"rejets_{load.load_id}")
-    extract = extract.observe(rejected, F.count_if(F.col("client_id").isNull()).alias("rejetes"))
-    source = cleaning.dedup_customers(extract)
-    counted = Observation(f"classes_{load.load_id}")
-    classified = scd2.classify(source, previous).observe(counted, *scd2.summary_metrics())
-    state = scd2.merge_classified(classified, previous.where(~F.col(scd2.IS_CURRENT)),
-                                  load.effective_date)
+    source = deduplicated_extract(spark, root, load.load_id)
+    state = scd2.merge(previous, source, load.effective_date)
     layers.write_table(state, _state_path(base, load.load_id))
-    counts = {**counted.get, **rejected.get}
-    summary = spark.createDataFrame(
-        [(load.load_id, counts["nouveaux"], counts["modifies"], counts["inchanges"],
-          counts["rejetes"])],
-        "load_id int, nouveaux long, modifies long, inchanges long, rejetes long")
-    layers.write_table(summary.coalesce(1), _summary_path(base, load.load_id))
 
 
 def build_history(spark: SparkSession, root: str, up_to: int | None = None,
@@ -120,9 +99,27 @@ def scd2_initial_load(spark: SparkSession, root: str, load_id: int = 1) -> DataF
 
 
 def scd2_load_summary(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """New, changed and unchanged customers and rejected rows of every load."""
+    """New, changed and unchanged customers and rejected rows of every load.
+
+    Each load's deduplicated extract is classified against the stored state
+    of the load before it; all loads are counted by one job.
+    """
     base = build_history(spark, root, lake=lake)
-    return layers.read_table(spark, f"{base}/dim_client_resume").select(*SUMMARY_COLUMNS)
+    loads = calendar.read_loads(spark, root)
+    per_load = []
+    previous = 0
+    for load in loads:
+        classified = scd2.classify(deduplicated_extract(spark, root, load.load_id),
+                                   _read_state(spark, base, previous), how="left")
+        per_load.append(classified.agg(*scd2.summary_metrics())
+                        .select(F.lit(load.load_id).alias("load_id"), "*"))
+        previous = load.load_id
+    counts = reduce(lambda a, b: a.unionByName(b), per_load)
+    keyless = (tables.customer_extracts(spark, root)
+               .groupBy("load_id").agg(F.count_if(F.col("client_id").isNull()).alias("rejetes")))
+    return (counts.join(keyless, "load_id", "left")
+            .select(F.col("load_id").cast("int"), "nouveaux", "modifies", "inchanges",
+                    F.coalesce("rejetes", F.lit(0)).cast("long").alias("rejetes")))
 
 
 def scd2_change_reason(spark: SparkSession, root: str, load_id: int = 9,

@@ -32,8 +32,15 @@ def load_customer_hub(spark: SparkSession, root: str, load: calendar.Load, path:
 def vault_hub_client(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Customer hub loaded extract by extract in load order (reloads add nothing)."""
     path = lake_path(spark, root, "vault", "hub_client", lake=lake)
-    for load in calendar.read_loads(spark, root):
-        load_customer_hub(spark, root, load, path)
+    if _stored(spark, path) is None:
+        # Backfill: a key's first load over all extracts, in one pass.
+        extracts = tables.customer_extracts(spark, root).join(
+            F.broadcast(calendar.loads_frame(spark, root)), "load_id")
+        _append(vault.load_hub(None, extracts, "client_id", "hk_client", F.col("horodatage"),
+                               F.lit(tables.CUSTOMER_EXTRACTS)), path)
+    else:
+        for load in calendar.read_loads(spark, root):
+            load_customer_hub(spark, root, load, path)
     return layers.read_table(spark, path).select("hk_client", "client_id", "load_date",
                                                  "record_source")
 
@@ -111,7 +118,18 @@ def vault_sat_client(spark: SparkSession, root: str, lake: str | None = None) ->
     # with newer satellite rows.
     done = (stored.agg(F.max(F.unix_micros("load_date"))).first()[0]
             if stored is not None else None)
-    for load in calendar.read_loads(spark, root):
+    loads = calendar.read_loads(spark, root)
+    if stored is None and loads:
+        # Backfill: applying every load in order equals one pass that keeps
+        # each key's rows whose hash differs from its previous load's.
+        snapshots = cleaning.dedup_customers_per_load(tables.customer_extracts(spark, root))
+        dated = snapshots.join(F.broadcast(calendar.loads_frame(spark, root)), "load_id")
+        backfill = vault.satellite_history(dated, "client_id", "hk_client", CUSTOMER_ATTRIBUTES,
+                                           F.col("load_id"), F.col("horodatage"),
+                                           tables.CUSTOMER_EXTRACTS)
+        _append(backfill, path)
+        loads = []
+    for load in loads:
         if done is not None and calendar.micros(load.ran_at) <= done:
             continue
         load_customer_satellite(spark, root, load, path)

@@ -51,6 +51,17 @@ def read_loads(spark: SparkSession, root: str, up_to: int | None = None,
                  epoch + dt.timedelta(microseconds=r["micros"])) for r in rows]
 
 
+def loads_frame(spark: SparkSession, root: str, max_loads: int = 100_000):
+    """The load calendar as a DataFrame (``load_id``, ``date_effet``, ``horodatage``).
+
+    It holds one row per load run, a few per year, and is checked against
+    ``max_loads`` before use, so it is safe to broadcast.
+    """
+    if len(read_loads(spark, root, max_loads=max_loads)) > max_loads:
+        raise ValueError("load calendar larger than expected")
+    return tables.loads(spark, root).select("load_id", "date_effet", "horodatage")
+
+
 def load_info(spark: SparkSession, root: str, load_id: int) -> Load:
     """One load of the calendar; fails when it does not exist."""
     rows = [ld for ld in read_loads(spark, root, up_to=load_id) if ld.load_id == load_id]

@@ -54,3 +54,11 @@ def test_report_without_sales(spark):
     row = report[0]
     assert row["total_ventes"] is None and row["ca_global"] is None
     assert row["top_jours"] == []
+
+
+@pytest.mark.parametrize("name", ["valid_emails", "silver_counts"])
+def test_customer_cleaning_matches_sql(spark, medium_root, duck_medium, odd_root, duck_odd, name):
+    from strata.plans import silver
+    job = getattr(silver, name)
+    assert_same(job(spark, medium_root), duck_medium, reference_sql(name))
+    assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
