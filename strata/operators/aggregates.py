@@ -33,6 +33,16 @@ def daily_figures(sales: DataFrame, time_col: str = SALE_TIME,
                       F.count(amount).alias("nb_montants")))
 
 
+def mean_from_sum(total, count):
+    """Mean basket from an amount sum (DECIMAL(28,2)) and a count of amounts.
+
+    The same decimal division, and the same rounding to DECIMAL(22,6), as
+    ``avg`` over DECIMAL(18,2) amounts; NULL when there is no amount.
+    """
+    exact = total.cast("decimal(28,2)") / count.cast("decimal(20,0)")
+    return F.when(count > 0, exact).cast("decimal(22,6)")
+
+
 def gold_daily(sales: DataFrame, time_col: str = SALE_TIME,
                amount_col: str = AMOUNT) -> DataFrame:
     """The Gold daily table: one row per day that has sales, by date."""

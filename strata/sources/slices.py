@@ -1,0 +1,83 @@
+"""Tables stored as slices with versions, for updates that rewrite only what they touch.
+
+A table folder holds ``<slice>=<s>/version=<v>`` partitions.  An update
+writes new versions of the slices it touches, and nothing else; the state of
+the table as of version ``v`` is, for each slice, its greatest version not
+above ``v``.  A version is visible once its marker ``_versions/<v>`` exists,
+written after the data job committed, so a stopped update leaves the
+previous state readable and is simply run again (it rewrites the same
+partitions with the same rows).  Old versions stay readable too.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.sources import layers
+
+VERSION = "version"
+
+
+def _fs(spark: SparkSession, path: str):
+    return layers._fs_path(spark, path)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, f"{root.rstrip('/')}/_versions")
+    if not fs.exists(p):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def mark_committed(spark: SparkSession, root: str, version: int) -> None:
+    fs, p = _fs(spark, f"{root.rstrip('/')}/_versions/{version}")
+    fs.create(p, True).close()
+
+
+def slice_versions(spark: SparkSession, root: str, slice_col: str) -> dict[str, list[int]]:
+    """Stored versions of each slice (folder listing; one entry per slice)."""
+    fs, p = _fs(spark, root)
+    out: dict[str, list[int]] = {}
+    if not fs.exists(p):
+        return out
+    for s in fs.listStatus(p):
+        name = s.getPath().getName()
+        if not (s.isDirectory() and name.startswith(f"{slice_col}=")):
+            continue
+        versions = []
+        for v in fs.listStatus(s.getPath()):
+            vname = v.getPath().getName()
+            if v.isDirectory() and vname.startswith(f"{VERSION}="):
+                versions.append(int(vname.split("=", 1)[1]))
+        out[name.split("=", 1)[1]] = sorted(versions)
+    return out
+
+
+def read_as_of(spark: SparkSession, root: str, slice_col: str, version: int,
+               schema: str, only_slices: set[str] | None = None) -> DataFrame:
+    """The table as of ``version`` (committed versions only), optionally
+    restricted to some slices.  Columns: the stored ones plus ``slice_col``."""
+    visible = set(v for v in committed_versions(spark, root) if v <= version)
+    paths = []
+    for value, versions in sorted(slice_versions(spark, root, slice_col).items()):
+        if only_slices is not None and value not in only_slices:
+            continue
+        usable = [v for v in versions if v in visible]
+        if usable:
+            paths.append(f"{root.rstrip('/')}/{slice_col}={value}/{VERSION}={usable[-1]}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", root).schema(schema + f", {VERSION} int").parquet(*paths)
+    return df.drop(VERSION)
+
+
+def write_version(df: DataFrame, root: str, slice_col: str, version: int) -> None:
+    """Write the rows of ``df`` as version ``version`` of the slices they hold.
+
+    Only those (slice, version) partitions are replaced.  ``df`` must not read
+    version ``version`` itself.
+    """
+    from pyspark.sql import functions as F
+    rows = df.withColumn(VERSION, F.lit(version).cast("int"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(slice_col, VERSION).parquet(root))
