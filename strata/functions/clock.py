@@ -51,4 +51,12 @@ def micros_to_wall_clock(micros: Column) -> Column:
     days = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
     rest = micros - days.cast("long") * F.lit(MICROS_PER_DAY)
     base = F.to_timestamp_ntz(F.date_from_unix_date(days).cast("string"))
-    return F.timestampadd("MICROSECOND", rest, base)
+    return F.timestamp_add("MICROSECOND", rest, base)
+
+
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP_NTZ read as a UTC time."""
+    ts = col_of(ts)
+    seconds = (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60)
+    fraction = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return day_start_micros(F.to_date(ts)) + seconds * F.lit(1_000_000) + fraction

@@ -81,3 +81,24 @@ def write_version(df: DataFrame, root: str, slice_col: str, version: int) -> Non
     rows = df.withColumn(VERSION, F.lit(version).cast("int"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(slice_col, VERSION).parquet(root))
+
+
+def add_into(spark: SparkSession, table: str, slice_col: str, deltas: DataFrame,
+             keys: list[str], measures: list[str], version: int, schema: str) -> None:
+    """Add ``deltas`` (keys, measures and ``slice_col``) into the stored sums as
+    ``version``: only the slices the deltas touch are rewritten.  Sums skip
+    NULL measures, so a key whose measure was never set stays NULL."""
+    from pyspark.sql import functions as F
+    touched = {str(r[slice_col]) for r in deltas.select(slice_col).distinct().collect()}
+    if touched:
+        current = read_as_of(spark, table, slice_col, version - 1, schema, touched)
+        both = current.unionByName(deltas.select(*current.columns))
+        summed = both.groupBy(*keys, slice_col).agg(
+            *[F.sum(m).cast(dict(both.dtypes)[m]).alias(m) for m in measures])
+        write_version(summed.select(*current.columns), table, slice_col, version)
+    mark_committed(spark, table, version)
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    done = committed_versions(spark, root)
+    return done[-1] if done else 0
