@@ -10,6 +10,7 @@ committed one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,5 +74,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
+def write_counted(df: DataFrame, path: str, **options) -> int:
+    """Write a layer table and return the rows written, counted during the write."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    observed = Observation(f"rows_{uuid.uuid4().hex}")
+    write_table(df.observe(observed, F.count(F.lit(1)).alias("n")), path, **options)
+    return int(observed.get["n"])
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
