@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning, scd2
@@ -54,15 +54,69 @@ def merge_load(spark: SparkSession, root: str, load: calendar.Load, base: str,
     layers.write_table(state, _state_path(base, load.load_id))
 
 
+def backfill_states(spark: SparkSession, root: str, base: str,
+                    loads: list[calendar.Load]) -> None:
+    """Write the state after each of ``loads`` in one job, from an empty dimension.
+
+    Applying the loads one by one equals replaying each key's deduplicated
+    rows in load order: a row opens a version when its tracked attributes
+    differ from the key's row in the last load that carried it.  Each
+    version is then copied into every state from its opening load on, open
+    until the state's load reaches the next version.
+    """
+    ids = [ld.load_id for ld in loads]
+    # Keyless rows are left out of the dimension, as a merge leaves them out.
+    extracts = tables.customer_extracts(spark, root).where(
+        F.col("load_id").isin(ids) & F.col("client_id").isNotNull())
+    deduped = cleaning.dedup_customers_per_load(extracts).join(
+        F.broadcast(calendar.loads_frame(spark, root).where(F.col("load_id").isin(ids))),
+        "load_id")
+    observations = deduped.withColumn("__d", F.col("date_effet"))
+    order = [F.col("load_id").asc()]
+    by_key = Window.partitionBy("client_id").orderBy(*order)
+    spec = scd2.CUSTOMERS
+    previous = [F.lag(F.col(c)).over(by_key) for c in spec.tracked]
+    opened = (observations.withColumn("__opens", (F.row_number().over(by_key) == 1)
+                                      | scd2.differs([F.col(c) for c in spec.tracked], previous))
+              .where(F.col("__opens")))
+    versions = opened.select(
+        "client_id", *spec.attributes, F.col("date_effet").alias(scd2.VALID_FROM),
+        F.col("load_id").alias("__from_load"),
+        F.row_number().over(by_key).cast("int").alias(scd2.VERSION),
+        F.lead("load_id").over(by_key).alias("__next_load"),
+        F.lead("date_effet").over(by_key).alias("__next_start"))
+    states = versions.withColumn("load_id", F.explode(F.filter(
+        F.array(*[F.lit(i) for i in ids]), lambda i: i >= F.col("__from_load"))))
+    closed = F.col("__next_load").isNotNull() & (F.col("__next_load") <= F.col("load_id"))
+    rows = states.select(
+        scd2.version_key("client_id", scd2.VERSION).alias(spec.surrogate), "client_id",
+        *spec.attributes, scd2.VALID_FROM,
+        F.when(closed, F.date_sub("__next_start", 1)).alias(scd2.VALID_TO),
+        (~closed).alias(scd2.IS_CURRENT), scd2.VERSION, "load_id")
+    (rows.repartition("load_id", "client_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
+     .parquet(f"{base}/dim_client"))
+    for load_id in ids:
+        state = _state_path(base, load_id)
+        if not layers.path_exists(spark, state):
+            layers.write_table(scd2.empty_dimension(spark), state)
+        fs, marker = layers._fs_path(spark, f"{state}/_SUCCESS")
+        fs.create(marker, True).close()
+
+
 def build_history(spark: SparkSession, root: str, up_to: int | None = None,
                   lake: str | None = None) -> str:
     """Apply every load up to ``up_to`` in load order; return the history folder.
 
-    Loads already committed by an earlier (possibly interrupted) run are not
-    redone.
+    With no state stored yet, every state is written by one backfill job;
+    otherwise loads already committed by an earlier (possibly interrupted)
+    run are not redone and the others are merged one by one.
     """
     base = _history_base(spark, root, lake)
     loads = calendar.read_loads(spark, root, up_to=up_to)
+    if loads and not any(_load_done(spark, base, ld.load_id) for ld in loads):
+        backfill_states(spark, root, base, loads)
+        return base
     previous = 0
     for load in loads:
         if not _load_done(spark, base, load.load_id):

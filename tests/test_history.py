@@ -134,3 +134,21 @@ def test_integrity_counts_detect_each_rule(spark):
               for r in scd2.integrity_counts(_dim_rows(spark, rows)).collect()}
     assert counts == {"un_courant": 1, "versions_suivies": 1, "fin_adjacente": 1,
                       "courant_ouvert": 1, "cle_unique": 1}
+
+
+def test_backfill_equals_load_by_load_merges(spark, medium_root, tmp_path):
+    from strata.sources import calendar
+    lake_a, lake_b = str(tmp_path / "a"), str(tmp_path / "b")
+    backfilled = normalise(spark_rows(history.scd2_history(spark, medium_root, lake=lake_a)))
+    base = history._history_base(spark, medium_root, lake_b)
+    previous = 0
+    for load in calendar.read_loads(spark, medium_root):
+        history.merge_load(spark, medium_root, load, base, previous)
+        previous = load.load_id
+    merged = normalise(spark_rows(history._read_state(spark, base, previous)))
+    assert backfilled == merged
+    # Every intermediate state agrees too.
+    for load_id in (1, 5, 8, 9):
+        a = history._read_state(spark, history._history_base(spark, medium_root, lake_a), load_id)
+        b = history._read_state(spark, base, load_id)
+        assert normalise(spark_rows(a)) == normalise(spark_rows(b))
