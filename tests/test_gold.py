@@ -62,3 +62,38 @@ def test_customer_cleaning_matches_sql(spark, medium_root, duck_medium, odd_root
     job = getattr(silver, name)
     assert_same(job(spark, medium_root), duck_medium, reference_sql(name))
     assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
+
+
+@pytest.mark.parametrize("name, module", [("standardise_names", "silver"),
+                                          ("silver_customers", "silver"),
+                                          ("sales_report", "gold")])
+def test_named_jobs_match_sql(spark, medium_root, duck_medium, odd_root, duck_odd, name, module):
+    import importlib
+    job = getattr(importlib.import_module(f"strata.plans.{module}"), name)
+    assert_same(job(spark, medium_root), duck_medium, reference_sql(name))
+    assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
+
+
+def test_name_rules_small_cases(spark):
+    from strata.operators import cleaning
+    # Made-up names covering the title-case and upper-case rules.
+    rows = [("straße", "anne-sophie"), ("o'neil", "o'neil"), (" dupont ", "  jean  luc "),
+            (None, None), ("", "éLODIE")]
+    df = spark.createDataFrame(rows, "nom string, prenom string")
+    once = cleaning.standardise_names(df)
+    got = [(r["nom"], r["prenom"]) for r in once.collect()]
+    assert got == [("STRASSE", "Anne-sophie"), ("O'NEIL", "O'neil"), (" DUPONT ", "  Jean  Luc "),
+                   (None, None), ("", "Élodie")]
+    twice = cleaning.standardise_names(once)
+    assert [tuple(r) for r in twice.collect()] == [tuple(r) for r in once.collect()]
+
+
+def test_email_rule_small_cases(spark):
+    from strata.functions.text import is_valid_email
+    # Made-up addresses covering the pattern's edges.
+    cases = {"a.b@x.fr": True, "a..b@x.fr": True, " a@x.fr": False, "a@x.fr ": False,
+             "a@b@x.fr": False, "a@xfr": False, "é@x.fr": False, "": False, None: False,
+             "a@x.f": False, "a@x.fr\n": False, "A+B%C_D-E@X-Y.COM": True}
+    df = spark.createDataFrame([(k,) for k in cases], "email string")
+    got = {r["email"]: r["v"] for r in df.select("email", is_valid_email("email").alias("v")).collect()}
+    assert got == cases
