@@ -152,28 +152,54 @@ def scd2_initial_load(spark: SparkSession, root: str, load_id: int = 1) -> DataF
     return scd2.initial_load(deduplicated_extract(spark, root, load_id), load.effective_date)
 
 
-def scd2_load_summary(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """New, changed and unchanged customers and rejected rows of every load.
-
-    Each load's deduplicated extract is classified against the stored state
-    of the load before it; all loads are counted by one job.
-    """
-    base = build_history(spark, root, lake=lake)
-    loads = calendar.read_loads(spark, root)
+def summary_from_states(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Per load: each deduplicated extract classified against the stored state
+    of the load before it (one aggregate per load)."""
     per_load = []
     previous = 0
-    for load in loads:
+    for load in calendar.read_loads(spark, root):
         classified = scd2.classify(deduplicated_extract(spark, root, load.load_id),
                                    _read_state(spark, base, previous), how="left")
         per_load.append(classified.agg(*scd2.summary_metrics())
                         .select(F.lit(load.load_id).alias("load_id"), "*"))
         previous = load.load_id
-    counts = reduce(lambda a, b: a.unionByName(b), per_load)
-    keyless = (tables.customer_extracts(spark, root)
-               .groupBy("load_id").agg(F.count_if(F.col("client_id").isNull()).alias("rejetes")))
-    return (counts.join(keyless, "load_id", "left")
-            .select(F.col("load_id").cast("int"), "nouveaux", "modifies", "inchanges",
-                    F.coalesce("rejetes", F.lit(0)).cast("long").alias("rejetes")))
+    return reduce(lambda a, b: a.unionByName(b), per_load)
+
+
+def classify_loads(extracts: DataFrame, spec: scd2.DimensionSpec = scd2.CUSTOMERS) -> DataFrame:
+    """Status of every key of every load's deduplicated extract, in one pass.
+
+    A key is new in the first load that carries it; in a later load it is
+    changed when its tracked attributes differ from its row in the last load
+    that carried it, which is what the key's current version holds then.
+    """
+    deduped = cleaning.dedup_customers_per_load(extracts)
+    by_key = Window.partitionBy(spec.key).orderBy("load_id")
+    previous = [F.lag(F.col(c)).over(by_key) for c in spec.tracked]
+    first = F.row_number().over(by_key) == 1
+    status = (F.when(first, F.lit(scd2.NEW))
+              .when(scd2.differs([F.col(c) for c in spec.tracked], previous), F.lit(scd2.CHANGED))
+              .otherwise(F.lit(scd2.UNCHANGED)))
+    return deduped.select("load_id", spec.key, status.alias("statut"))
+
+
+def scd2_load_summary(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """New, changed and unchanged customers and rejected rows of every load.
+
+    The dimension is built (or found built) first; the counts come from one
+    window pass over every load's deduplicated extract, which classifies each
+    key exactly as the load's merge did.
+    """
+    build_history(spark, root, lake=lake)
+    extracts = tables.customer_extracts(spark, root)
+    counts = classify_loads(extracts).groupBy("load_id").agg(*scd2.summary_metrics())
+    keyless = extracts.groupBy("load_id").agg(
+        F.count_if(F.col("client_id").isNull()).alias("rejetes"))
+    loads = calendar.loads_frame(spark, root).select("load_id")
+    return (loads.join(counts, "load_id", "left").join(keyless, "load_id", "left")
+            .select(F.col("load_id").cast("int"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ["nouveaux", "modifies", "inchanges", "rejetes"]]))
 
 
 def scd2_change_reason(spark: SparkSession, root: str, load_id: int = 9,

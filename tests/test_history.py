@@ -152,3 +152,12 @@ def test_backfill_equals_load_by_load_merges(spark, medium_root, tmp_path):
         a = history._read_state(spark, history._history_base(spark, medium_root, lake_a), load_id)
         b = history._read_state(spark, base, load_id)
         assert normalise(spark_rows(a)) == normalise(spark_rows(b))
+
+
+def test_summary_pass_equals_classification_against_states(spark, medium_root, tmp_path):
+    lake = str(tmp_path / "lake")
+    summary = history.scd2_load_summary(spark, medium_root, lake=lake).drop("rejetes")
+    base = history._history_base(spark, medium_root, lake)
+    by_states = history.summary_from_states(spark, medium_root, base)
+    assert normalise(spark_rows(summary)) == normalise(spark_rows(
+        by_states.select("load_id", "nouveaux", "modifies", "inchanges")))
