@@ -248,3 +248,61 @@ def enforce_integrity(counts: DataFrame) -> None:
            if r["violations"]]
     if bad:
         raise RuntimeError(f"customer dimension violates history rules: {bad}")
+
+
+# --- steps of one merge, as their own tables (load 9 by default) -------------
+
+def customer_extract(spark: SparkSession, root: str, load_id: int = 9) -> DataFrame:
+    """The key and the five attributes of one load's raw customer extract."""
+    return tables.extract_of_load(spark, root, load_id).select(
+        "client_id", *scd2.CUSTOMERS.attributes)
+
+
+def _state_before(spark: SparkSession, root: str, load_id: int, lake: str | None) -> DataFrame:
+    before = calendar.read_loads(spark, root, up_to=load_id - 1)
+    return (dimension_after(spark, root, before[-1].load_id, lake) if before
+            else scd2.empty_dimension(spark))
+
+
+def scd2_lookup(spark: SparkSession, root: str, load_id: int = 9,
+                lake: str | None = None) -> DataFrame:
+    """Each deduplicated extract row of a load with its key's current version, if any."""
+    cur = scd2.current(_state_before(spark, root, load_id, lake)).select(
+        "client_id", F.col("client_key").alias("client_key_courant"),
+        F.col("version").alias("version_courante"),
+        F.col("date_debut").alias("date_debut_courante"))
+    return deduplicated_extract(spark, root, load_id).select(
+        "client_id", *scd2.CUSTOMERS.attributes).join(cur, "client_id", "left")
+
+
+def scd2_new_keys(spark: SparkSession, root: str, load_id: int = 9,
+                  lake: str | None = None) -> DataFrame:
+    """Deduplicated extract rows of a load whose key has no current version."""
+    cur = scd2.current(_state_before(spark, root, load_id, lake)).select("client_id")
+    return deduplicated_extract(spark, root, load_id).select(
+        "client_id", *scd2.CUSTOMERS.attributes).join(cur, "client_id", "left_anti")
+
+
+def scd2_matched(spark: SparkSession, root: str, load_id: int = 9,
+                 lake: str | None = None) -> DataFrame:
+    """Extract rows of a load whose key has a current version, with whether a
+    tracked attribute changed and which one first."""
+    return scd2.change_reasons(deduplicated_extract(spark, root, load_id),
+                               _state_before(spark, root, load_id, lake))
+
+
+def scd2_closed(spark: SparkSession, root: str, load_id: int = 9,
+                lake: str | None = None) -> DataFrame:
+    """Versions a load closed: current before it, closed after it."""
+    before = scd2.current(_state_before(spark, root, load_id, lake)).select("client_key")
+    after = dimension_after(spark, root, load_id, lake)
+    return after.where(~F.col(scd2.IS_CURRENT)).join(before, "client_key", "left_semi")
+
+
+def scd2_next_version(spark: SparkSession, root: str, load_id: int = 9,
+                      lake: str | None = None) -> DataFrame:
+    """Versions a load opened for keys that already had one (version 2 and up)."""
+    before = _state_before(spark, root, load_id, lake).select("client_key")
+    after = dimension_after(spark, root, load_id, lake)
+    return (after.where(F.col(scd2.IS_CURRENT) & (F.col(scd2.VERSION) > 1))
+            .join(before, "client_key", "left_anti"))

@@ -161,3 +161,19 @@ def test_summary_pass_equals_classification_against_states(spark, medium_root, t
     by_states = history.summary_from_states(spark, medium_root, base)
     assert normalise(spark_rows(summary)) == normalise(spark_rows(
         by_states.select("load_id", "nouveaux", "modifies", "inchanges")))
+
+
+def test_merge_steps_add_up(spark, medium_root):
+    for load_id in (2, 9):
+        deduped = history.deduplicated_extract(spark, medium_root, load_id).count()
+        lookup = history.scd2_lookup(spark, medium_root, load_id)
+        new = history.scd2_new_keys(spark, medium_root, load_id).count()
+        matched = history.scd2_matched(spark, medium_root, load_id)
+        changed = matched.where("change").count()
+        assert lookup.count() == deduped
+        assert lookup.where("client_key_courant IS NULL").count() == new
+        assert new + matched.count() == deduped
+        assert history.scd2_closed(spark, medium_root, load_id).count() == changed
+        assert history.scd2_next_version(spark, medium_root, load_id).count() == changed
+    assert history.customer_extract(spark, medium_root).columns == [
+        "client_id", "nom", "prenom", "email", "ville", "segment"]
