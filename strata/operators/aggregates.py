@@ -33,6 +33,18 @@ def daily_figures(sales: DataFrame, time_col: str = SALE_TIME,
                       F.count(amount).alias("nb_montants")))
 
 
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """One row holding the columns of several one-row aggregates.
+
+    The rows are stacked (each with the others' columns NULL) and folded by
+    one more aggregate, so no join of the frames is needed.
+    """
+    stacked = one_row_frames[0]
+    for frame in one_row_frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def mean_from_sum(total, count):
     """Mean basket from an amount sum (DECIMAL(28,2)) and a count of amounts.
 
@@ -57,7 +69,7 @@ def daily_with_exact_mean(sales: DataFrame, time_col: str = SALE_TIME,
     return figures.select("date", "nb_ventes", "ca_total", mean.alias("panier_moyen"))
 
 
-def totals(figures: DataFrame) -> DataFrame:
+def totals(figures: DataFrame, extra: list | None = None) -> DataFrame:
     """Overall totals over daily figures (one row, NULLs when there are none).
 
     ``panier_moyen_global`` is the unweighted mean of the daily means;
@@ -71,7 +83,7 @@ def totals(figures: DataFrame) -> DataFrame:
     return figures.agg(F.sum("nb_ventes").alias("total_ventes"),
                        revenue.cast("decimal(38,2)").alias("ca_global"),
                        F.avg("panier_moyen").alias("panier_moyen_global"),
-                       weighted.alias("panier_moyen_pondere"))
+                       weighted.alias("panier_moyen_pondere"), *(extra or []))
 
 
 def top_days(daily: DataFrame, k: int = 5) -> DataFrame:

@@ -30,9 +30,8 @@ def hot_keys(facts: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
     limit = int(1 / share) + 1
     sample = facts.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = sample.agg(F.count(F.lit(1)).alias("total"))
-    heavy = (counts.crossJoin(total)
-             .where(F.col("n") >= F.col("total") * F.lit(share))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    heavy = (counts.where(F.col("n") >= F.lit(total * share))
              .orderBy(F.col("n").desc())
              .limit(limit))
     return [r[key] for r in heavy.select(key).collect()]

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import version_key
+from strata.operators.aggregates import side_by_side
 
 VALID_FROM = "date_debut"
 VALID_TO = "date_fin"
@@ -311,7 +312,7 @@ def integrity_counts(dim: DataFrame, spec: DimensionSpec = CUSTOMERS) -> DataFra
         F.count_if(F.coalesce(F.col("bad_open"), F.lit(True))).alias("courant_ouvert"))
     dup_keys = (dim.groupBy(spec.surrogate).count().where(F.col("count") > 1)
                 .agg(F.count(F.lit(1)).alias("cle_unique")))
-    both = key_counts.crossJoin(dup_keys)
+    both = side_by_side(key_counts, dup_keys)
     return both.select(F.inline(F.array(*[
         F.struct(F.lit(r).alias("regle"), F.col(r).cast("long").alias("violations"))
         for r in INTEGRITY_RULES])))

@@ -93,7 +93,7 @@ def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_daily_sales(spark, root).agg(
         F.sum("nb_ventes").alias("ventes_gold"),
         F.sum("ca_total").cast("decimal(38,2)").alias("ca_gold"))
-    both = silver.crossJoin(gold)
+    both = aggregates.side_by_side(silver, gold)
     agree = (F.col("ventes_silver") == F.col("ventes_gold")) & \
         F.col("ca_silver").eqNullSafe(F.col("ca_gold"))
     return both.select("ventes_silver", "ventes_gold", "ca_silver", "ca_gold",

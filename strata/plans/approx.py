@@ -44,7 +44,5 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
     """Products carrying at least ``share`` of all sales with a product."""
     sales = silver_sales_frame(spark, root).where(F.col("produit_id").isNotNull())
     counts = sales.groupBy("produit_id").agg(F.count(F.lit(1)).alias("ventes_approx"))
-    total = counts.agg(F.sum("ventes_approx").alias("__total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("ventes_approx") >= F.col("__total") * F.lit(share))
-            .select("produit_id", "ventes_approx"))
+    total = counts.agg(F.sum("ventes_approx")).first()[0] or 0
+    return counts.where(F.col("ventes_approx") >= F.lit(total) * F.lit(share))

@@ -55,11 +55,15 @@ def report_from_figures(figures: DataFrame, report_time: dt.datetime) -> DataFra
     best days.  With no sales every value but the report time is NULL and the
     list is empty.
     """
-    summary = aggregates.totals(figures)
-    best = (aggregates.top_days(figures.select(*aggregates.DAILY_COLUMNS), 5)
-            .agg(F.sort_array(F.collect_list(F.struct("rang", "date"))).alias("best")))
+    best = aggregates.top_days(figures.select(*aggregates.DAILY_COLUMNS), 5) \
+        .select("date", "rang")
+    # The five best days are marked by a join on the date (at most five rows
+    # on that side), so one aggregate computes the totals and gathers them.
+    marked = figures.join(F.broadcast(best), "date", "left")
+    summary = aggregates.totals(marked, extra=[F.sort_array(F.collect_list(
+        F.when(F.col("rang").isNotNull(), F.struct("rang", "date")))).alias("best")])
     stamp = report_time.strftime("%Y-%m-%d %H:%M")
-    return summary.crossJoin(best).select(
+    return summary.select(
         F.lit(stamp).alias("rapport_le"),
         "total_ventes",
         "ca_global",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import text
-from strata.operators import cleaning
+from strata.operators import aggregates, cleaning
 from strata.plans.lake import lake_path
 from strata.sources import layers, tables
 
@@ -78,7 +78,7 @@ def silver_counts(spark: SparkSession, root: str, load_id: int = 10) -> DataFram
     deduped = cleaning.standardise_names(cleaning.dedup_customers(extract))
     kept = deduped.agg(F.count(F.lit(1)).alias("lignes_dedup"),
                        F.count_if(text.is_valid_email("email")).alias("lignes_silver"))
-    return (raw.crossJoin(kept)
+    return (aggregates.side_by_side(raw, kept)
                .select("lignes_bronze", "rejets_cle", "lignes_dedup",
                        (F.col("lignes_dedup") - F.col("lignes_silver")).alias("rejets_email"),
                        "lignes_silver"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -64,6 +65,7 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+@functools.lru_cache(maxsize=1)
 def _code_fingerprint() -> str:
     """Digest of this package's source, so tables built by other code are not reused."""
     digest = hashlib.sha1()
