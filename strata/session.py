@@ -10,14 +10,20 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the warehouse jobs are tuned for.  Adaptive execution re-plans
-# joins and coalesces shuffle partitions at run time and splits skewed join
-# partitions (the walk-in counter account is one very hot customer key).
+# joins and coalesces shuffle partitions at run time, aiming at the advisory
+# size rather than at keeping every core busy on tiny partitions, and splits
+# skewed join partitions as a second line of defence behind the explicit
+# hot-key handling.  Scans are split into 256 MB pieces.  On a large cluster
+# set ``spark.sql.shuffle.partitions`` to a few times the total core count
+# (adaptive execution then merges what is too small).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
