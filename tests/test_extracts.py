@@ -4,19 +4,19 @@ from strata.operators import csv_lines
 from strata.plans import extracts, reference_sql
 from tests.compare import assert_same
 
-ORACLE_JOBS = [
+JOBS_WITH_SQL = [
     ("csv_scan_ventes", extracts.csv_scan_ventes),
     ("csv_scan_clients", extracts.csv_scan_clients),
     ("csv_rejects", extracts.csv_rejects),
 ]
 
 
-@pytest.mark.parametrize("name, job", ORACLE_JOBS)
+@pytest.mark.parametrize("name, job", JOBS_WITH_SQL)
 def test_matches_sql(spark, medium_root, duck_medium, name, job):
     assert_same(job(spark, medium_root), duck_medium, reference_sql(name))
 
 
-@pytest.mark.parametrize("name, job", ORACLE_JOBS)
+@pytest.mark.parametrize("name, job", JOBS_WITH_SQL)
 def test_matches_sql_on_odd_rows(spark, odd_root, duck_odd, name, job):
     assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
 

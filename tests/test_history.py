@@ -8,7 +8,7 @@ from strata.operators import scd2
 from strata.plans import history, reference_sql
 from tests.compare import assert_same, normalise, spark_rows
 
-ORACLE_JOBS = [
+JOBS_WITH_SQL = [
     ("scd2_history", history.scd2_history),
     ("scd2_merge", history.scd2_merge),
     ("scd2_current", history.scd2_current),
@@ -20,12 +20,12 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name, job", ORACLE_JOBS)
+@pytest.mark.parametrize("name, job", JOBS_WITH_SQL)
 def test_matches_sql(spark, medium_root, duck_medium, name, job):
     assert_same(job(spark, medium_root), duck_medium, reference_sql(name))
 
 
-@pytest.mark.parametrize("name, job", ORACLE_JOBS)
+@pytest.mark.parametrize("name, job", JOBS_WITH_SQL)
 def test_matches_sql_on_odd_rows(spark, odd_root, duck_odd, name, job):
     assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
 
