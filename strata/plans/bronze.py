@@ -8,6 +8,8 @@ partition column that filters prune.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,43 @@ def ingest_table(spark: SparkSession, root: str, source_table: str, load: calend
     target = bronze_path(spark, root, bronze_name(source_table), load.load_id, lake)
     if layers.is_committed(spark, target):
         return layers.read_table(spark, target).count()
-    observed = Observation(f"bronze_{source_table}_{load.load_id}")
+    observed = Observation(f"bronze_{source_table}_{load.load_id}_{uuid.uuid4().hex}")
     rows = with_lineage(source_rows(spark, root, source_table, load), source_table,
                         calendar.instant_literal(load.ran_at))
     layers.write_table(rows.observe(observed, F.count(F.lit(1)).alias("lignes")), target)
     return int(observed.get["lignes"])
 
 
+def ingest_customer_loads(spark: SparkSession, root: str, loads: list[calendar.Load],
+                          lake: str | None = None) -> None:
+    """Store the customer extracts of every load not stored yet, in one job.
+
+    The extracts are written partitioned by load (only the missing loads'
+    partitions are replaced), each row stamped with its own load's instant
+    from the calendar; each load's folder is then marked committed.
+    """
+    table = bronze_path(spark, root, bronze_name(CUSTOMERS_SOURCE), lake=lake)
+    missing = [ld for ld in loads
+               if not layers.is_committed(spark, f"{table}/load_id={ld.load_id}")]
+    if not missing:
+        return
+    ids = [ld.load_id for ld in missing]
+    stamps = calendar.loads_frame(spark, root).where(F.col("load_id").isin(ids)) \
+        .select("load_id", "horodatage")
+    rows = (tables.customer_extracts(spark, root).where(F.col("load_id").isin(ids))
+            .join(F.broadcast(stamps), "load_id"))
+    stamped = with_lineage(rows, CUSTOMERS_SOURCE, F.col("horodatage")).drop("horodatage")
+    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(table))
+    for load_id in ids:
+        folder = f"{table}/load_id={load_id}"
+        if not layers.path_exists(spark, folder):
+            empty = rows.drop("load_id", "horodatage").limit(0)
+            layers.write_table(with_lineage(empty, CUSTOMERS_SOURCE, F.lit(None)), folder)
+        fs, marker = layers._fs_path(spark, f"{folder}/_SUCCESS")
+        fs.create(marker, True).close()
+
+
 def bronze_ingest(spark: SparkSession, root: str, load_id: int = 10,
                   lake: str | None = None) -> DataFrame:
     """Copy the three source tables of one load into Bronze, with lineage columns.
@@ -111,8 +143,7 @@ def snapshot_as_of(spark: SparkSession, root: str, load_id: int = 5,
     Every load of the calendar is ingested first (committed loads are
     skipped), so later loads are present and must not leak into the answer.
     """
-    for load in calendar.read_loads(spark, root):
-        ingest_table(spark, root, CUSTOMERS_SOURCE, load, lake)
+    ingest_customer_loads(spark, root, calendar.read_loads(spark, root), lake)
     snap = as_of_load(spark, root, bronze_name(CUSTOMERS_SOURCE), load_id, lake)
     if snap is None:
         schema = ("load_id int, client_id long, nom string, prenom string, email string, "

@@ -39,8 +39,11 @@ def vault_hub_client(spark: SparkSession, root: str, lake: str | None = None) ->
         _append(vault.load_hub(None, extracts, "client_id", "hk_client", F.col("horodatage"),
                                F.lit(tables.CUSTOMER_EXTRACTS)), path)
     else:
+        # Loads up to the latest first-load time stored were applied already.
+        done = _stored(spark, path).agg(F.max(F.unix_micros("load_date"))).first()[0]
         for load in calendar.read_loads(spark, root):
-            load_customer_hub(spark, root, load, path)
+            if done is None or calendar.micros(load.ran_at) > done:
+                load_customer_hub(spark, root, load, path)
     return layers.read_table(spark, path).select("hk_client", "client_id", "load_date",
                                                  "record_source")
 

@@ -3,7 +3,8 @@
 Stages run in order; each writes its table for the load, then records its
 row count in the run's log (``runs/load_id=<L>/<stage>``).  A restarted run
 skips the stages already logged and resumes at the first unfinished one, so
-no row is written twice or lost.  A failing stage, an integrity violation in
+no row is written twice or lost.  A source table without its expected
+schema, a failing stage, an integrity violation in
 the customer dimension or Gold disagreeing with Silver stops the run with an
 error.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import aggregates, cleaning, scd2
 from strata.operators.lineage import LINEAGE_COLUMNS
-from strata.plans import bronze, gold, history
+from strata.plans import audit, bronze, gold, history
 from strata.plans.lake import lake_path
 from strata.sources import calendar, layers
 
@@ -41,6 +42,7 @@ def _log(spark: SparkSession, log: str, stage: str, rows: int) -> None:
 def warehouse_run(spark: SparkSession, root: str, load_id: int = 10, lake: str | None = None,
                   report_time: dt.datetime | None = None) -> DataFrame:
     """Run load ``load_id`` through every layer; one row per stage with its rows."""
+    audit.enforce_schemas(spark, root)
     load = calendar.load_info(spark, root, load_id)
     log = lake_path(spark, root, "runs", f"load_id={load_id}", lake=lake)
     silver_base = lake_path(spark, root, "warehouse", "silver", lake=lake)
