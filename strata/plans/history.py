@@ -232,7 +232,13 @@ REPLAY_ORDER = ["updated_at", "load_id", "email", "ville", "segment", "nom", "pr
 
 def scd2_replay(spark: SparkSession, root: str) -> DataFrame:
     """Customer history rebuilt from every observed extract row, in time order."""
-    observations = tables.customer_extracts(spark, root).where(F.col("client_id").isNotNull())
+    # Repeated identical observations change nothing in the replay; they are
+    # collapsed first (reduced map-side), so a customer repeated very many
+    # times does not bring all its copies into one window task.
+    observations = (tables.customer_extracts(spark, root)
+                    .where(F.col("client_id").isNotNull())
+                    .select("client_id", *REPLAY_ORDER)
+                    .dropDuplicates(["client_id", *REPLAY_ORDER]))
     order = [F.col(c).asc_nulls_first() for c in REPLAY_ORDER]
     return scd2.replay(observations, order, F.to_date("updated_at"))
 
