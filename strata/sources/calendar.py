@@ -29,13 +29,39 @@ def _as_utc(value: dt.datetime) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+_CACHE: dict[tuple, list[Load]] = {}
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return ()
+    files = fs.listStatus(hadoop_path) if fs.getFileStatus(hadoop_path).isDirectory() \
+        else [fs.getFileStatus(hadoop_path)]
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime())
+                        for f in files))
+
+
 def read_loads(spark: SparkSession, root: str, up_to: int | None = None,
                max_loads: int = 100_000) -> list[Load]:
     """Loads in load order, optionally only those up to ``up_to``.
 
     ``horodatage`` is read as microseconds since the epoch so the instant does
-    not depend on the session time zone.
+    not depend on the session time zone.  The calendar is read again only
+    when its files change.
     """
+    path = tables.table_path(root, tables.LOADS)
+    key = (path, _file_state(spark, path), up_to, max_loads)
+    if key not in _CACHE:
+        _CACHE[key] = _read_loads(spark, root, up_to, max_loads)
+    return list(_CACHE[key])
+
+
+def _read_loads(spark: SparkSession, root: str, up_to: int | None,
+                max_loads: int) -> list[Load]:
     df = tables.loads(spark, root)
     if up_to is not None:
         df = df.where(F.col("load_id") <= F.lit(up_to))

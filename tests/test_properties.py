@@ -42,3 +42,29 @@ def test_merges_keep_history_rules(spark, loads):
     closed = normalise(spark_rows(dim.where("NOT est_courant")))
     later = scd2.merge(dim, spark.createDataFrame(loads[0], SCHEMA), days[-1] + dt.timedelta(1))
     assert set(closed) <= set(normalise(spark_rows(later.where("NOT est_courant"))))
+
+
+# Made-up observations: (key, day offset, tracked and untracked attributes).
+OBSERVATION = st.tuples(st.integers(1, 3), st.integers(0, 40), VALUES, VALUES, VALUES, VALUES,
+                        VALUES)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(OBSERVATION, min_size=1, max_size=5))
+def test_replay_equals_merging_observations_one_by_one(spark, observations):
+    from pyspark.sql import functions as F
+
+    start = dt.date(2024, 1, 1)
+    rows = [(k, dt.datetime.combine(start + dt.timedelta(days=d), dt.time(12)), i, n, p, e, v, s)
+            for i, (k, d, n, p, e, v, s) in enumerate(observations)]
+    schema = ("client_id long, updated_at timestamp_ntz, seq int, nom string, prenom string, "
+              "email string, ville string, segment string")
+    frame = spark.createDataFrame(rows, schema)
+    replayed = scd2.replay(frame, [F.col("updated_at").asc(), F.col("seq").asc()],
+                           F.to_date("updated_at"))
+    dim = scd2.empty_dimension(spark)
+    for k, ts, _, n, p, e, v, s in sorted(rows, key=lambda r: (r[1], r[2])):
+        snapshot = spark.createDataFrame([(k, n, p, e, v, s)], SCHEMA)
+        dim = scd2.merge(dim, snapshot, ts.date())
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+    assert normalise(spark_rows(replayed)) == normalise(spark_rows(dim))
