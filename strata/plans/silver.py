@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import text
@@ -51,21 +53,47 @@ def silver_customers(spark: SparkSession, root: str, load_id: int = 10,
     """Clean one load's customers into Silver and write it, with its quarantine.
 
     Rows without ``client_id`` go to ``quarantine/clients_sans_cle``; the
-    counts before and after cleaning go to ``silver/clients_comptes``.  All
-    three are written by one job: the counts are observed while writing.
+    counts before and after each cleaning step go to
+    ``silver/clients_comptes``.  The counts are observed while the Silver
+    table is written, so the extract is cleaned once; the quarantine is a
+    separate, filtered read of the keyless rows.  The counts table is written
+    last, so its presence means the load is complete.
     """
     base = lake_path(spark, root, "silver", lake=lake)
     target = f"{base}/clients/load_id={load_id}"
-    if not layers.is_committed(spark, target):
+    counts_path = f"{base}/clients_comptes/load_id={load_id}"
+    if not layers.is_committed(spark, counts_path):
         extract = tables.extract_of_load(spark, root, load_id)
         layers.write_table(cleaning.rows_without_key(extract),
                            f"{base}/quarantine/clients_sans_cle/load_id={load_id}")
-        layers.write_table(cleaning.clean_customers(extract), target)
-        layers.write_table(silver_counts(spark, root, load_id),
-                           f"{base}/clients_comptes/load_id={load_id}")
+        raw, deduped, kept = (Observation(f"{step}_{uuid.uuid4().hex}")
+                              for step in ("bronze", "dedup", "silver"))
+        observed = extract.observe(
+            raw, F.count(F.lit(1)).alias("lignes_bronze"),
+            F.count_if(F.col("client_id").isNull()).alias("rejets_cle"))
+        unique = cleaning.dedup_customers(observed).observe(
+            deduped, F.count(F.lit(1)).alias("lignes_dedup"))
+        clean = cleaning.keep_valid_emails(cleaning.standardise_names(unique)).observe(
+            kept, F.count(F.lit(1)).alias("lignes_silver"))
+        layers.write_table(clean, target)
+        n = {**raw.get, **deduped.get, **kept.get}
+        counts = spark.createDataFrame(
+            [(n["lignes_bronze"], n["rejets_cle"], n["lignes_dedup"],
+              n["lignes_dedup"] - n["lignes_silver"], n["lignes_silver"])],
+            "lignes_bronze long, rejets_cle long, lignes_dedup long, rejets_email long, "
+            "lignes_silver long")
+        layers.write_table(counts.coalesce(1), counts_path)
     return layers.read_table(spark, target)
 
 
+def stored_silver_counts(spark: SparkSession, root: str, load_id: int = 10,
+                         lake: str | None = None) -> DataFrame:
+    """The counts recorded when :func:`silver_customers` cleaned a load."""
+    silver_customers(spark, root, load_id, lake)
+    base = lake_path(spark, root, "silver", lake=lake)
+    return layers.read_table(spark, f"{base}/clients_comptes/load_id={load_id}")
+
+
 def silver_counts(spark: SparkSession, root: str, load_id: int = 10) -> DataFrame:
     """Rows of one extract before cleaning, after deduplication and in Silver.
 

@@ -97,3 +97,11 @@ def test_email_rule_small_cases(spark):
     df = spark.createDataFrame([(k,) for k in cases], "email string")
     got = {r["email"]: r["v"] for r in df.select("email", is_valid_email("email").alias("v")).collect()}
     assert got == cases
+
+
+def test_counts_observed_while_cleaning_equal_counted_ones(spark, medium_root, tmp_path):
+    from strata.plans import silver
+    from tests.compare import normalise, spark_rows
+    stored = silver.stored_silver_counts(spark, medium_root, 10, lake=str(tmp_path))
+    assert normalise(spark_rows(stored)) == normalise(spark_rows(
+        silver.silver_counts(spark, medium_root, 10)))
