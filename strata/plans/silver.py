@@ -13,7 +13,7 @@ from strata.plans.lake import lake_path
 from strata.sources import layers, tables
 
 
-def silver_sales_frame(spark: SparkSession, root: str) -> DataFrame:
+def clean_sales_from_feed(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales computed from the feed (lazy; nothing written)."""
     return cleaning.clean_sales(tables.sales(spark, root))
 
@@ -22,14 +22,24 @@ def silver_sales(spark: SparkSession, root: str, lake: str | None = None) -> Dat
     """Type and deduplicate the whole sales feed into the Silver sales table.
 
     Exactly one row per ``vente_id``: the latest correction wins.  The table
-    is written to ``silver/ventes`` of the lake and read back.
+    is written to ``silver/ventes`` of the lake once and read back.
     """
     path = lake_path(spark, root, "silver", "ventes", lake=lake)
     if not layers.is_committed(spark, path):
-        layers.write_table(silver_sales_frame(spark, root), path)
+        layers.write_table(clean_sales_from_feed(spark, root), path)
     return layers.read_table(spark, path)
 
 
+def silver_sales_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The stored Silver sales table, which Gold and the analytics read.
+
+    It is built from the feed the first time it is needed; later jobs read it
+    (with their filters and columns pushed into the scan) instead of
+    deduplicating the whole feed again.
+    """
+    return silver_sales(spark, root)
+
+
 def dedup_customers(spark: SparkSession, root: str, load_id: int = 10) -> DataFrame:
     """One whole row per customer of one load's extract, the latest update winning."""
     return cleaning.dedup_customers(tables.extract_of_load(spark, root, load_id))

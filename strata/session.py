@@ -86,13 +86,31 @@ def _code_fingerprint() -> str:
     return digest.hexdigest()[:8]
 
 
+def _source_signature(spark: SparkSession, source_root: str) -> str:
+    """Names, sizes and modification times of the entries under ``source_root``.
+
+    Metadata only: one listing of the folder, no data read.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ""
+    entries = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}"
+                     for st in fs.listStatus(path))
+    return "|".join(entries)
+
+
 def lake_root(spark: SparkSession, source_root: str) -> str:
     """Default folder for the layers built from the sources under ``source_root``.
 
-    It lies in the shared folder.  Each set of sources, and each version of the
-    code, gets its own lake, so runs over different inputs or by different
-    code never share tables, while a rerun of the same job finds the tables
-    its earlier attempt committed.
+    It lies in the shared folder.  Each set of sources (their location and the
+    state of their files) and each version of the code gets its own lake, so
+    runs over different or changed inputs, or by different code, never share
+    tables, while a rerun of the same job finds the tables its earlier attempt
+    committed.
     """
-    digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    located = source_root if "://" in source_root else os.path.abspath(source_root)
+    key = f"{located}#{_source_signature(spark, source_root)}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/lake-{digest}-{_code_fingerprint()}"
