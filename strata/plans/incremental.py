@@ -19,7 +19,10 @@ from strata.plans.lake import lake_path
 from strata.sources import calendar, slices, tables
 
 SLICE = "tranche"
-DEFAULT_SLICE_SIZE = 100_000
+# Sale keys per slice: about 200 MB of Parquet per slice, so a large feed
+# gives slices that are few enough to list and big enough to scan well.
+# Smaller slices make an update rewrite less, at the cost of more folders.
+DEFAULT_SLICE_SIZE = 4_000_000
 SILVER_SCHEMA = ("vente_id bigint, client_id bigint, produit_id bigint, date_vente timestamp_ntz, "
                  "quantite int, montant_total decimal(18,2), created_at timestamp_ntz, "
                  "recu_le timestamp, tranche long")
