@@ -190,7 +190,8 @@ def maintain_windows(feed: DataFrame, windows_table: str, checkpoint: str,
     sale's first arrival counts (see :func:`first_arrivals_of_batch`).
     """
     spark = feed.sparkSession
-    length, step = length_minutes * clock.MICROS_PER_MINUTE, step_minutes * clock.MICROS_PER_MINUTE
+    length = length_minutes * clock.MICROS_PER_MINUTE
+    step = step_minutes * clock.MICROS_PER_MINUTE
 
     def apply(batch: DataFrame, version: int) -> None:
         if first_arrivals is not None:
@@ -224,9 +225,11 @@ def _emit_closed(spark: SparkSession, batch: DataFrame, windows_table: str, clos
     first_arrival = batch.agg(F.min(clock.instant_micros("recu_le"))).first()[0]
     if first_arrival is None:
         return
+    # A row arriving exactly 48 hours after its window's end still counts, so
+    # a window is closed only when the earliest arrival is strictly later.
     cutoff = first_arrival - ALLOWED_LATENESS - length
     stored = slices.read_as_of(spark, windows_table, "mois", version - 1, WINDOW_SCHEMA)
-    newly = stored.where(F.col("debut_us") <= F.lit(cutoff))
+    newly = stored.where(F.col("debut_us") < F.lit(cutoff))
     if slices.layers.path_exists(spark, closed):
         earlier = (spark.read.schema(WINDOW_SCHEMA + ", lot int").parquet(closed)
                    .where(F.col("lot") < F.lit(version))
