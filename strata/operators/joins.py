@@ -5,9 +5,10 @@ counter account holds about a tenth of the sales, and any one key may hold
 far more).  A plain shuffle join sends every row of such a key to one task.
 Here the hot keys are found from a sample of the key column, bounded by
 construction (a key holding a share ``s`` of the rows: at most ``1 / s`` such
-keys), and their rows of the keyed table, which has a bounded number of rows
-per key, are broadcast; every other key takes the ordinary shuffle join.
-The two halves are disjoint and their union is the full join.
+keys).  Their fact rows are spread over ``salt`` buckets by a deterministic
+hash of the row, and their rows of the keyed table, which has a bounded
+number of rows per key, are copied once per bucket; every other key keeps
+bucket 0.  The join then runs on (key, bucket) in one pass over the facts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SAMPLE_FRACTION = 0.02
+DEFAULT_SALT_BUCKETS = 32
 
 
 def hot_keys(facts: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
@@ -40,30 +42,34 @@ def hot_keys(facts: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
 def join_splitting_hot_keys(facts: DataFrame, keyed: DataFrame, key: str,
                             how: str = "left", condition: Column | None = None,
                             hot: list | None = None,
-                            share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                            share: float = DEFAULT_HOT_SHARE,
+                            salt: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """``facts`` joined to ``keyed`` on ``key`` (plus an optional ``condition``).
 
     ``keyed`` must hold a bounded number of rows per key (one per key, or one
-    per version of a key).  ``how`` is ``inner`` or ``left``; the result has
-    the columns of both sides, ``key`` once.  ``condition`` may refer to
-    columns of both sides by name, which must then be distinct apart from
-    ``key``.
+    per version of a key): its hot keys' rows are copied ``salt`` times.
+    ``how`` is ``inner`` or ``left``; the result has the columns of both
+    sides, ``key`` once.  ``condition`` may refer to columns of both sides
+    by name, which must then be distinct apart from ``key``.
     """
     if how not in ("inner", "left"):
-        raise ValueError("only inner and left joins are split")
+        raise ValueError("only inner and left joins are salted")
     if hot is None:
         hot = hot_keys(facts, key, share)
-
-    def do_join(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.withColumnRenamed(key, "__rkey")
-        cond = left[key] == right["__rkey"]
-        if condition is not None:
-            cond = cond & condition
-        return left.join(right, cond, how).drop("__rkey")
-
+    right = keyed.withColumnRenamed(key, "__rkey")
+    cond = facts[key] == right["__rkey"]
+    if condition is not None:
+        cond = cond & condition
     if not hot:
-        return do_join(facts, keyed)
-    is_hot = F.col(key).isin(hot)
-    hot_part = do_join(facts.where(is_hot), F.broadcast(keyed.where(is_hot)))
-    cold_part = do_join(facts.where(~is_hot | F.col(key).isNull()), keyed.where(~is_hot))
-    return hot_part.unionByName(cold_part)
+        return facts.join(right, cond, how).drop("__rkey")
+    # The bucket of a fact row is a hash of the whole row: deterministic, so
+    # a retried task puts every row in the same bucket again.
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = facts.withColumn(
+        "__salt", F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(salt))).otherwise(0))
+    copies = F.when(F.col("__rkey").isin(hot), F.sequence(F.lit(0), F.lit(salt - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("__rsalt", F.explode(copies))
+    joined = salted_facts.join(
+        salted_right, cond & (salted_facts["__salt"] == salted_right["__rsalt"]), how)
+    return joined.drop("__rkey", "__salt", "__rsalt")
