@@ -61,7 +61,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """Write a layer table.
 
     With ``partition_by``, overwrite replaces only the partitions present in
-    ``df`` and keeps the others.  Overwriting a table that the plan itself
+    ``df`` and keeps the others, unless ``dynamic_partitions`` is false, in
+    which case the whole table is replaced (and marked committed as a whole).  Overwriting a table that the plan itself
     reads is refused, since Spark would delete the input before reading it.
     """
     if mode == "overwrite":
@@ -69,8 +70,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-        if dynamic_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("partitionOverwriteMode",
+                               "dynamic" if dynamic_partitions else "static")
     writer.save(path)
 
 
