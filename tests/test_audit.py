@@ -53,3 +53,11 @@ def test_stored_passed_and_rejected_sales_partition_silver(spark, medium_root, t
     total = silver_sales_frame(spark, medium_root).count()
     assert rejected.count() + passed.count() == total
     assert rejected.join(passed, "vente_id").count() == 0
+
+
+def test_audits_match_sql(spark, medium_root, duck_medium, odd_root, duck_odd):
+    from strata.plans import reference_sql
+    from tests.compare import assert_same
+    for name, job in (("schema_check", audit.schema_check), ("table_audit", audit.table_audit)):
+        assert_same(job(spark, medium_root), duck_medium, reference_sql(name))
+        assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
