@@ -88,3 +88,8 @@ def test_approx_top_products_matches_sql(spark, medium_root, duck_medium):
                 reference_sql("approx_top_products"))
 
 
+
+
+def test_load_report_matches_sql(spark, medium_root, duck_medium, tmp_path):
+    assert_same(warehouse.sales_report_of_load(spark, medium_root, 10, str(tmp_path)),
+                duck_medium, reference_sql("sales_report_of_load"))
