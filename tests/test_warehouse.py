@@ -93,3 +93,10 @@ def test_approx_top_products_matches_sql(spark, medium_root, duck_medium):
 def test_load_report_matches_sql(spark, medium_root, duck_medium, tmp_path):
     assert_same(warehouse.sales_report_of_load(spark, medium_root, 10, str(tmp_path)),
                 duck_medium, reference_sql("sales_report_of_load"))
+
+
+def test_warehouse_run_on_odd_rows_matches_sql(spark, odd_root, duck_odd, tmp_path):
+    assert_same(warehouse.warehouse_run(spark, odd_root, 10, str(tmp_path)), duck_odd,
+                reference_sql("warehouse_run"))
+    assert_same(warehouse.sales_report_of_load(spark, odd_root, 10, str(tmp_path)), duck_odd,
+                reference_sql("sales_report_of_load"))
