@@ -36,3 +36,10 @@ def test_sales_windows_are_partitioned(spark, small_root):
             assert "windowspecdefinition(" in line
             spec = line.split("windowspecdefinition(", 1)[1]
             assert not spec.startswith("specifiedwindowframe") and not spec.startswith(" ")
+
+
+def test_salted_join_scans_the_sales_once(spark, small_root):
+    plan = _plan(analytics.sales_with_customer_version(spark, small_root))
+    sales_scans = [line for line in plan.splitlines()
+                   if "FileScan parquet" in line and "montant_total" in line]
+    assert len(sales_scans) == 1
