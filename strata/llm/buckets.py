@@ -61,6 +61,35 @@ def measure_crowds(sizes: DataFrame, block_rows: int, bits: int = 28) -> Crowds:
     return Crowds(as_array(repeated_bitmap(sizes, "key", bits, counted="size"), bits), blocks)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str],
+                 rows: int = 2048) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of about ``rows`` rows that never cut a group, and where their groups begin and end.
+
+    The batches must be sorted by the integer columns ``keys``.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            held.append(batch.slice(start, rows))
+            table = pa.Table.from_batches(held)
+            cuts = _group_starts(table, keys)
+            if table.num_rows >= rows and len(cuts) > 2:
+                yield table.slice(0, cuts[-2]), cuts[:-1]
+                held = table.slice(cuts[-2]).combine_chunks().to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, _group_starts(table, keys)
+
+
+def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    new = np.zeros(table.num_rows, dtype=bool)
+    new[:1] = True
+    for key in keys:
+        values = table[key].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.append(np.flatnonzero(new), table.num_rows)
+
+
 def cells(key: int, crowd: int, owner: int) -> Iterator[tuple[int, int, int]]:
     """The cells in which a set meets the other sets of a bucket: (key, cell, own block).
 

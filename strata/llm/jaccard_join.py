@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.buckets import Crowds, cells, measure_crowds, overlaps, similar
+from strata.llm.buckets import Crowds, cells, measure_crowds, overlaps, similar, whole_groups
 from strata.llm.shingles import mix, shingle_sets
 from strata.operators.graph import link_components
 from strata.session import shared_dir
@@ -111,8 +111,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         if len(levels) == LEVELS or not levels[-1].sizes.any():
             break
         drawn = _next_level(texts, words, runs, levels)
-    met = _meetings(texts, words, runs, levels).groupBy("key", "cell").applyInArrow(
-        lambda key, table: compare(key, table, threshold), "name binary, root binary, links long").checkpoint()
+    met = (_meetings(texts, words, runs, levels).repartition("key", "cell").sortWithinPartitions("key", "cell")
+           .mapInArrow(lambda batches: compare_all(batches, threshold), "name binary, root binary, links long")
+           .checkpoint())
 
     classes = link_components(met, "name", "root")
     groups = named.where("name is not null").groupBy("name").agg(
@@ -176,29 +177,41 @@ def _meetings(texts: DataFrame, words: int, runs: int, levels: list[Crowds]) ->
         meet, "key long, cell long, block long, name binary, shingles binary, buckets binary")
 
 
-def compare(key: tuple[pa.Scalar, ...], table: pa.Table, threshold: float) -> pa.Table:
-    """Links among the sets of one cell: each set's root among them, and the links first seen here.
+def compare_all(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Compare the sets of each cell; the rows come sorted by bucket and cell."""
+    for table, cuts in whole_groups(batches, ["key", "cell"]):
+        rows = table.to_pylist()
+        found = [link for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)
+                 for link in compare(rows[start:end], threshold)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([link[k] for link in found], kind) for k, kind in enumerate((pa.binary(), pa.binary(), pa.int64()))],
+            names=["name", "root", "links"])
+
+
+def compare(cell: list[dict], threshold: float) -> list[tuple[bytes, bytes, int]]:
+    """Links among the sets of one cell: each linked set, its root among them, and its links.
 
     A pair that meets in several buckets is counted in the one with the smallest key.
     """
-    rows = {row["name"]: row for row in table.to_pylist()}  # copies may come from several tasks
+    rows = {row["name"]: row for row in cell}  # copies may come from several tasks
+    if len(rows) < 2:
+        return []
     names = sorted(rows)
     sets = [np.frombuffer(rows[n]["shingles"], dtype=np.uint32) for n in names]
-    blocks = np.array([rows[n]["block"] for n in names])
-    close = similar(sets, blocks, threshold)
+    close = similar(sets, np.array([rows[n]["block"] for n in names]), threshold)
+    found = np.flatnonzero(close.any(axis=1))
+    if not len(found):
+        return []
     roots = np.arange(len(names))
     while True:
-        nearest = np.minimum(roots, np.where(close, roots[None, :], len(names)).min(axis=1, initial=len(names)))
+        nearest = np.minimum(roots, np.where(close, roots[None, :], len(names)).min(axis=1))
         if (nearest == roots).all():
             break
         roots = nearest
-    here = np.int64(key[0].as_py()).view(np.uint64)
+    here = np.int64(cell[0]["key"]).view(np.uint64)
     buckets = [np.frombuffer(rows[n]["buckets"], dtype=np.uint64) for n in names]
     links = (close & (overlaps([b[b < here] for b in buckets]) == 0)).sum(axis=1)
-    found = np.flatnonzero(close.any(axis=1))
-    return pa.table({"name": pa.array([names[i] for i in found], pa.binary()),
-                     "root": pa.array([names[roots[i]] for i in found], pa.binary()),
-                     "links": pa.array(links[found], pa.int64())})
+    return [(names[i], names[roots[i]], int(links[i])) for i in found]
 
 
 def keep_one_of_each_class(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",

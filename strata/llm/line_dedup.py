@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.buckets import Crowds, cells, measure_crowds, overlaps
+from strata.llm.buckets import Crowds, cells, measure_crowds, overlaps, whole_groups
 from strata.llm.shingles import mix, shingle_sets
 from strata.session import shared_dir
 
@@ -109,7 +109,8 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
                 [pa.array(c, t) for c, t in zip(columns, fields.values(), strict=True)], names=list(fields))
 
     met = texts.mapInArrow(meet, "key long, cell long, block long, name binary, doc_id long, line int, place int, shingles binary")
-    near = met.groupBy("key", "cell").applyInArrow(lambda t: later_matches(t, threshold), "name binary").distinct()
+    near = (met.repartition("key", "cell").sortWithinPartitions("key", "cell")
+            .mapInArrow(lambda batches: find_later(batches, threshold), "name binary").distinct())
 
     named = texts.mapInArrow(name_lines, "doc_id long, line int, name binary").checkpoint()
     groups = (named.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -119,15 +120,24 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
             .where("exact or near").select("doc_id", "line", "exact"))
 
 
-def later_matches(table: pa.Table, threshold: float) -> pa.Table:
+def find_later(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Search each cell for later matches; the rows come sorted by bucket and cell."""
+    for table, cuts in whole_groups(batches, ["key", "cell"]):
+        rows = table.to_pylist()
+        found = {name for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)
+                 if end - start > 1 for name in later_matches(rows[start:end], threshold)}
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary())], names=["name"])
+
+
+def later_matches(cell: list[dict], threshold: float) -> list[bytes]:
     """The lines of one cell to which an earlier line of the cell is similar."""
     rows: dict[bytes, dict] = {}
-    for row in table.to_pylist():  # copies may come from several tasks
+    for row in cell:  # copies may come from several tasks
         if (old := rows.get(row["name"])) is None or (row["doc_id"], row["line"]) < (old["doc_id"], old["line"]):
             rows[row["name"]] = row
     order = sorted(rows.values(), key=lambda row: (row["doc_id"], row["line"]))
     if len(order) < 2:
-        return pa.table({"name": pa.array([], pa.binary())})
+        return []
     sets = [np.frombuffer(row["shingles"], dtype=np.uint32) for row in order]
     sizes = np.array([len(s) for s in sets], dtype=np.float32)
     places = np.array([row["place"] for row in order], dtype=np.float32)
@@ -148,7 +158,7 @@ def later_matches(table: pa.Table, threshold: float) -> pa.Table:
         common = overlaps([sets[i] for i in alive])
         part = np.ix_(alive, alive)
         matched[alive] = (possible[part] & (common >= needed[part])).any(axis=1)
-    return pa.table({"name": pa.array([order[i]["name"] for i in np.flatnonzero(matched)], pa.binary())})
+    return [order[i]["name"] for i in np.flatnonzero(matched)]
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",
