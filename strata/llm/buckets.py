@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.repeats import as_array, may_repeat, repeated_bitmap
 
-SLOTS = 1 << 22
+SLOTS = 1 << 20
 BLOCK_SLOTS = 1 << 15
 
 
@@ -38,7 +38,7 @@ class Crowds:
         return np.where(may_repeat(keys, self.shared), self.sizes[keys & np.uint64(SLOTS - 1)] + 1, 0)
 
 
-def measure_crowds(sizes: DataFrame, block_rows: int, bits: int = 28) -> Crowds:
+def measure_crowds(sizes: DataFrame, block_rows: int, bits: int = 26) -> Crowds:
     """Fold ``sizes`` (a long ``key`` and its ``size``, one row for each key) into :class:`Crowds`.
 
     The maps take ``2**bits / 8 + SLOTS`` bytes however many keys there are.

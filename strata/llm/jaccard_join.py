@@ -29,7 +29,8 @@ from strata.operators.graph import link_components
 from strata.session import shared_dir
 
 CHOSEN = 2.0  # shingles that a set chooses on average each time it is split
-LEVELS = 3  # splits at most
+LEVELS = 2  # splits at most
+KEY_BITS = 25  # of the map that tells shared buckets from lone ones
 BUCKET_ROWS = 512  # sets compared with each other in one task
 
 
@@ -107,7 +108,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     levels: list[Crowds] = []
     while True:
         sizes = drawn.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-        levels.append(measure_crowds(sizes, BUCKET_ROWS))
+        levels.append(measure_crowds(sizes, BUCKET_ROWS, KEY_BITS))
         if len(levels) == LEVELS or not levels[-1].sizes.any():
             break
         drawn = _next_level(texts, words, runs, levels)

@@ -1,12 +1,13 @@
 """Removal of lines that repeat or nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its five-word shingles.  All lines order their shingles in the same way, rarest
-first.  Two sets with a Jaccard similarity of t or more must then share a shingle among the first few
-of each, so only those few are looked up.  How far a shared shingle stands from the start, and how
-long the lines are, rules out most of the pairs that are left; the others are compared in full.
-
-Rarity is read from maps of fixed size (see :mod:`strata.llm.buckets`).  Any order that all lines share
-gives the same result, so shingles that the maps confuse do no harm.
+A line is the set of its five-word shingles.  All lines order their shingles in the same way, those with
+the rarest words first.  Two sets with a Jaccard similarity of t or more must then share a shingle among
+the first few of each, so only those few are looked up.  How far a shared shingle stands from the start,
+and how long the lines are, rules out most of the pairs that are left; the others are compared in full.
+
+Word counts and the shingles that different lines share are known to the tasks from maps of fixed size
+(see :mod:`strata.llm.buckets`).  Any order that all lines share gives the same result, so words that
+the maps confuse do no harm.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.buckets import Crowds, cells, measure_crowds, overlaps, whole_groups
-from strata.llm.shingles import mix, shingle_sets
+from strata.llm.buckets import cells, measure_crowds, overlaps, whole_groups
+from strata.llm.shingles import batches_of, hash_words, mix, shingle_sets
 from strata.session import shared_dir
 
+WORD_SLOTS = 1 << 20
 BLOCK_ROWS = 512  # lines compared with each other in one task
 
 
@@ -31,17 +33,30 @@ def name_of(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def prefix(shingles: np.ndarray, known: Crowds, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rarest shingles of a line that a similar line must share one of.
+def rarest(shingles: np.ndarray, threshold: float) -> np.ndarray:
+    """Keys of a line's rarest shingles, so many that any similar line shares one of them."""
+    size = len(shingles)
+    return mix(shingles[:size - math.ceil(threshold * size - 1e-9) + 1].astype(np.uint64))
 
-    Returns their keys, crowds and places in the order; those that no other line has are left out.
-    """
-    keys = mix(shingles.astype(np.uint64))
-    crowd = known.of(keys)
-    length = len(keys) - math.ceil(threshold * len(keys) - 1e-9) + 1
-    order = np.lexsort((keys, crowd))[:length]
-    places = np.flatnonzero(crowd[order] > 0)
-    return keys[order][places], crowd[order][places], places
+
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """The class of each slot of a word's hash: log2 of how often its words occur in all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(WORD_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for part in batches_of(batch["text"].to_pylist()):
+                hashes, _ = hash_words(part)
+                np.add.at(counts, hashes & np.uint64(WORD_SLOTS - 1), 1)
+        for start in range(0, WORD_SLOTS, 1 << 16):
+            at = start + np.flatnonzero(counts[start:start + (1 << 16)])
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["slot", "n"])
+
+    classes = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(
+        F.least(F.lit(15), F.floor(F.log2(F.sum("n")))).cast("byte").alias("class"))
+    out = np.zeros(WORD_SLOTS, dtype=np.uint8)
+    for row in classes.groupBy("class").agg(F.collect_list("slot").alias("slots")).where("class > 0").toLocalIterator():
+        out[row["slots"]] = row["class"]
+    return out
 
 
 def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",
@@ -58,36 +73,36 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
+    rarity = spark.sparkContext.broadcast(word_rarity(texts))
+
     def lines_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
         split = [text.split("\n") for text in batch.column(1).to_pylist()]
-        sets = shingle_sets([line for lines in split for line in lines], words)
+        sets = shingle_sets([line for lines in split for line in lines], words, rarity.value)
         for doc, lines in zip(batch.column(0).to_pylist(), split, strict=True):
             for at in range(len(lines)):
                 if len(shingles := next(sets)):
                     yield doc, at, shingles
 
     def name_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[bytes] = set()
         for batch in batches:
-            rows = [(doc, at, name_of(shingles)) for doc, at, shingles in lines_of(batch)]
-            columns = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)],
-                names=["doc_id", "line", "name"])
-
-    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
-        for batch in batches:
-            new = []
-            for _, _, shingles in lines_of(batch):
-                if (name := name_of(shingles)) not in seen:
-                    seen.add(name)
-                    new.append(shingles)
-            keys = mix(np.concatenate([*new, np.empty(0, np.uint32)]).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
-
-    sizes = texts.mapInArrow(count_shingles, "key long").groupBy("key").agg(
-        F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
-    known = spark.sparkContext.broadcast(measure_crowds(sizes, BLOCK_ROWS))
+            rows = []
+            for doc, at, shingles in lines_of(batch):
+                name = name_of(shingles)
+                first = None if name in sent else rarest(shingles, threshold).view(np.int64)
+                sent.add(name)
+                rows.append((doc, at, name, first))
+            columns = zip(*rows, strict=True) if rows else ((), (), (), ())
+            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                                             names=["doc_id", "line", "name", "first"])
+
+    named = texts.mapInArrow(name_lines, "doc_id long, line int, name binary, first array<long>").checkpoint()
+    drawn = named.select(F.xxhash64("name").alias("name"), F.explode("first").alias("key"))
+    # Shingles of one line and its copies only are no reason to compare anything.
+    sizes = (drawn.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("name").alias("low"), F.max("name").alias("high"))
+             .where("low != high").select("key", "size"))
+    known = spark.sparkContext.broadcast(measure_crowds(sizes.checkpoint(), BLOCK_ROWS))
     fields = {"key": pa.int64(), "cell": pa.int64(), "block": pa.int64(), "name": pa.binary(),
               "doc_id": pa.int64(), "line": pa.int32(), "place": pa.int32(), "shingles": pa.binary()}
 
@@ -101,8 +116,10 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
             rows = []
             for name, (doc, at, shingles) in first.items():
                 owner = int.from_bytes(name[:6], "little")
-                keys, crowd, places = prefix(shingles, known.value, threshold)
-                for key, blocks, place in zip(keys.view(np.int64).tolist(), crowd.tolist(), places.tolist(), strict=True):
+                keys = rarest(shingles, threshold)
+                crowd = known.value.of(keys)
+                for place in np.flatnonzero(crowd).tolist():
+                    key, blocks = int(keys.view(np.int64)[place]), int(crowd[place])
                     rows += [(*cell, name, doc, at, place, shingles.tobytes()) for cell in cells(key, blocks, owner)]
             columns = zip(*rows, strict=True) if rows else [()] * len(fields)
             yield pa.RecordBatch.from_arrays(
@@ -112,10 +129,9 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
     near = (met.repartition("key", "cell").sortWithinPartitions("key", "cell")
             .mapInArrow(lambda batches: find_later(batches, threshold), "name binary").distinct())
 
-    named = texts.mapInArrow(name_lines, "doc_id long, line int, name binary").checkpoint()
     groups = (named.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
               .join(near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near"))
-    return (named.join(groups, "name")
+    return (named.select("doc_id", "line", "name").join(groups, "name")
             .withColumn("exact", F.struct("doc_id", "line") != F.col("first"))
             .where("exact or near").select("doc_id", "line", "exact"))
 
@@ -179,5 +195,9 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5,
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
-    return drop_similar_lines(spark.read.parquet(f"{root}/documents.parquet"))
+    """For every document, which of its lines repeat or nearly repeat an earlier line of the corpus."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    found = similar_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    sizes = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"))
+    return sizes.join(found, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")

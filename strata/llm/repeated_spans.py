@@ -144,10 +144,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     levels: list[Crowds] = []
     while True:
         known = spark.sparkContext.broadcast(levels)
+        # One bit for each of 64 kinds of surroundings: many copies of a few kinds make no crowd.
         sizes = (texts.mapInArrow(_measure(known), "key long, around long").groupBy("key")
-                 .agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-                 .where("n > 1").select("key", F.when(F.col("low") == F.col("high"), 2).otherwise(F.col("n")).alias("size"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, int(around & 63))")).alias("kinds"))
+                 .where("n > 1").select("key", F.when(F.bit_count("kinds") > 60, F.col("n")).otherwise(2).alias("size"))
                  .checkpoint())
+        known.destroy()
         levels.append(measure_crowds(sizes, GROUP_ROWS))
         if len(levels) == len(growth()) or not levels[-1].sizes.any():
             break

@@ -68,23 +68,28 @@ def batches_of(texts: Sequence[str | None]) -> Iterator[list[str]]:
         yield batch
 
 
-def shingle_sets(texts: Sequence[str | None], words: int = 5) -> Iterator[np.ndarray]:
+def hash_words(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of some texts, and where each text's words begin and end."""
+    parts = [t.lower().encode("utf-8", "replace") for t in batch]
+    raw = np.frombuffer(b"\n".join([*parts, b""]), dtype=np.uint8)
+    begins = np.cumsum([0, *[len(p) + 1 for p in parts]])
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], IS_SPACE[raw]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    return stretch(prefix_sums(raw), starts, ends), np.searchsorted(starts, begins)
+
+
+def shingle_sets(texts: Sequence[str | None], words: int = 5, rarity: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """For each text, its distinct shingles of ``words`` words, sorted.
 
-    A text of fewer words is one shingle; a text without words has none.
+    A text of fewer words is one shingle; a text without words has none.  With ``rarity``, a class
+    from 0 (rare) to 15 for each slot of a word's hash, a shingle is as rare as its rarest word, and
+    rare shingles come first.
     """
     for batch in batches_of(texts):
-        parts = [t.lower().encode("utf-8", "replace") for t in batch]
-        raw = np.frombuffer(b"\n".join([*parts, b""]), dtype=np.uint8)
-        begins = np.cumsum([0, *[len(p) + 1 for p in parts]])
-        space = IS_SPACE[raw]
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
-        hashes = stretch(prefix_sums(raw), starts, ends)
-        first = np.searchsorted(starts, begins)
-        owner = np.repeat(np.arange(len(parts)), np.diff(first))
+        hashes, first = hash_words(batch)
+        owner = np.repeat(np.arange(len(batch)), np.diff(first))
         joined = np.zeros(len(hashes), dtype=np.uint64)
-        for k in range(words):
+        for k in range(min(words, len(hashes))):
             joined[:len(hashes) - k] += mix(hashes[k:] + np.uint64(k))
         whole = np.zeros(len(hashes), dtype=bool)
         whole[:max(len(hashes) - words + 1, 0)] = owner[words - 1:] == owner[:max(len(hashes) - words + 1, 0)]
@@ -93,7 +98,13 @@ def shingle_sets(texts: Sequence[str | None], words: int = 5) -> Iterator[np.nda
             joined[a] = sum(int(h) * (2 * i + 1) for i, h in enumerate(hashes[a:b])) % (1 << 64)
             whole[a] = True
         values = mix(joined[whole]) >> np.uint64(32)
+        if rarity is not None:
+            classes = rarity[hashes & np.uint64(len(rarity) - 1)]
+            least = classes.copy()
+            for k in range(1, min(words, len(hashes))):
+                np.minimum(least[:-k], np.where(owner[k:] == owner[:-k], classes[k:], 15), out=least[:-k])
+            values = values >> np.uint64(4) | least[whole].astype(np.uint64) << np.uint64(28)
         keyed = np.sort(owner[whole].astype(np.uint64) << np.uint64(32) | values)
         keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])[:len(keyed)]]
-        cuts = np.searchsorted(keyed, np.arange(1, len(parts), dtype=np.uint64) << np.uint64(32))
+        cuts = np.searchsorted(keyed, np.arange(1, len(batch), dtype=np.uint64) << np.uint64(32))
         yield from np.split(keyed.astype(np.uint32), cuts)
