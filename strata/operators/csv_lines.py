@@ -23,9 +23,9 @@ FIELD_COUNT = "champs"
 BAD_TYPE = "type"
 
 # Accepted spellings of each field type (the whole field must match).
-INTEGER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+MONEY_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_field(raw: Column, sql_type: str) -> tuple[Column, Column]:

@@ -173,7 +173,7 @@ def merge_classified(classified: DataFrame, closed: DataFrame,
     Fails (inside the job, before anything is committed) when a key has more
     than one current version or appears twice in the snapshot, when the
     snapshot holds a NULL key, or when the effective date is earlier than the
-    start of a version it would close.
+    start of a current version that the snapshot matches.
     """
     d = _date_literal(effective_date)
     in_src = F.col(_IN_SRC).isNotNull()
@@ -188,7 +188,7 @@ def merge_classified(classified: DataFrame, closed: DataFrame,
         .when(per_key > 1, F.raise_error(F.concat(
             F.lit("several current versions or repeated snapshot rows for key "),
             F.col(spec.key).cast("string"))))
-        .when(changed & (d < F.col(_CUR + VALID_FROM)), F.raise_error(F.concat(
+        .when(in_src & in_dim & (d < F.col(_CUR + VALID_FROM)), F.raise_error(F.concat(
             F.lit("effective date before the current version's start for key "),
             F.col(spec.key).cast("string")))))
 

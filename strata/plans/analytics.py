@@ -85,7 +85,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Silver sales and revenue against the Gold daily sums (one row)."""
+    """Silver sales and revenue against the Gold daily sums (one row); fails when they disagree."""
     from strata.plans.gold import gold_daily_sales
     silver = silver_sales_frame(spark, root).agg(
         F.count(F.lit(1)).alias("ventes_silver"),
@@ -97,14 +97,8 @@ def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     agree = (F.col("ventes_silver") == F.col("ventes_gold")) & \
         F.col("ca_silver").eqNullSafe(F.col("ca_gold"))
     return both.select("ventes_silver", "ventes_gold", "ca_silver", "ca_gold",
-                       agree.alias("accord"))
-
-
-def enforce_reconciliation(result: DataFrame) -> None:
-    """Fail the run when Gold does not agree with Silver."""
-    row = result.first()
-    if row is None or not row["accord"]:
-        raise RuntimeError(f"Gold does not agree with Silver sales: {row}")
+                       F.when(agree, F.lit(True)).otherwise(F.raise_error(F.lit(
+                           "Gold does not agree with Silver sales")).cast("boolean")).alias("accord"))
 
 
 # --- sales joined to customer versions and products ------------------------

@@ -76,9 +76,14 @@ def backfill_states(spark: SparkSession, root: str, base: str,
     by_key = Window.partitionBy("client_id").orderBy(*order)
     spec = scd2.CUSTOMERS
     previous = [F.lag(F.col(c)).over(by_key) for c in spec.tracked]
-    opened = (observations.withColumn("__opens", (F.row_number().over(by_key) == 1)
-                                      | scd2.differs([F.col(c) for c in spec.tracked], previous))
-              .where(F.col("__opens")))
+    marked = observations.withColumn("__opens", (F.row_number().over(by_key) == 1)
+                                     | scd2.differs([F.col(c) for c in spec.tracked], previous))
+    current_start = F.last(F.when(F.col("__opens"), F.col("date_effet")), ignorenulls=True).over(
+        by_key.rowsBetween(Window.unboundedPreceding, -1))
+    checked = marked.withColumn("__opens", F.when(F.col("date_effet") < current_start, F.raise_error(F.concat(
+        F.lit("effective date before the current version's start for key "),
+        F.col("client_id").cast("string"))).cast("boolean")).otherwise(F.col("__opens")))
+    opened = checked.where(F.col("__opens"))
     versions = opened.select(
         "client_id", *spec.attributes, F.col("date_effet").alias(scd2.VALID_FROM),
         F.col("load_id").alias("__from_load"),

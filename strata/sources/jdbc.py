@@ -103,5 +103,5 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
     statements = []
     if _table_exists(spark, url, table, properties):
         statements.append(f"DROP TABLE {table}")
-    statements.append(f"RENAME TABLE {staging} TO {table}")
+    statements.append(f"ALTER TABLE {staging} RENAME TO {table.rpartition('.')[2]}")
     _run_statements(spark, url, properties, statements)

@@ -1,5 +1,6 @@
 import pytest
 
+from strata.operators import csv_lines
 from strata.operators import csv_lines
 from strata.plans import extracts, reference_sql
 from tests.compare import assert_same
@@ -47,3 +48,9 @@ def test_small_lines(spark):
     assert {r["num_ligne"]: r["raison"] for r in bad.collect()} == {3: "type", 4: "champs", 8: "type"}
     row7 = [r for r in good.collect() if r["num_ligne"] == 7][0]
     assert str(row7["montant_total"]) == "-1.50" and row7["client_id"] is None
+
+
+def test_fields_ending_in_a_carriage_return_are_rejected(spark):
+    made_up = spark.createDataFrame([("1\r",), ("1",), ("1\n",)], "raw string")
+    value, ok = csv_lines.parse_field(made_up["raw"], "int")
+    assert [tuple(r) for r in made_up.select(value, ok).collect()] == [(None, False), (1, True), (None, False)]
