@@ -26,7 +26,7 @@ def count_words(text: Column) -> Column:
 
 
 def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, weights: Mapping[str, float]) -> DataFrame:
-    """Hand ``budget`` down a tree whose leaves have a ``capacity``; adds ``granted`` to each leaf.
+    """Hand ``budget`` down a tree whose leaves have a ``capacity``; adds ``node_path`` and ``granted`` to each leaf.
 
     Among siblings the budget is shared by weight, none gets more than its capacity, and what one
     leaves over goes to the others.  As no node is given more than its whole subtree can use, a
@@ -52,7 +52,7 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, weight
         granted = (nodes.where("weight > 0").withColumn("rest", (F.col("given") - full) / heavier)
                    .withColumn("level", level)
                    .select("node", F.least(F.col("capacity").cast("double"), F.col("level") * F.col("weight")).alias("granted")))
-    return leaves.join(granted.withColumnRenamed("node", "leaf"), path(len(levels)) == F.col("leaf"), "left").withColumn(
+    return leaves.join(granted.withColumnRenamed("node", "node_path"), path(len(levels)) == F.col("node_path"), "left").withColumn(
         "granted", F.coalesce("granted", F.lit(0.0)))
 
 
@@ -77,7 +77,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
     leaves = leaves.withColumn("capacity", F.col("available") * F.lit(max_epochs)).checkpoint()
     budget = (leaves.agg(F.sum("available")).first()[0] or 0) * budget_share
     shares = share_budget(leaves.drop("leaf"), list(levels), budget, weights).select(
-        "leaf", "start", "available", "granted")
+        F.col("node_path").alias("leaf"), "start", "available", "granted")
     epochs = F.when(F.col("available") > 0, F.floor(F.col("granted") / F.col("available"))).otherwise(0)
     left = F.col("granted") - F.col("epochs") * F.col("available")
     ends = F.col("before") - F.col("start") + F.col("tokens")
