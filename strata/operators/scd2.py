@@ -223,12 +223,23 @@ def merge(dim: DataFrame, src: DataFrame, effective_date: dt.date | Column,
     attributes changed get their current version closed at ``d - 1`` and the
     next version opened at ``d`` with all attributes from the snapshot;
     unchanged keys and keys absent from the snapshot keep their rows.
-    Merging the same snapshot again changes nothing.
+    Merging the same snapshot again changes nothing.  A key whose versions are
+    all closed makes the job fail.
     """
-    closed = dim.where(~F.col(IS_CURRENT))
+    closed = dim.where(~F.col(IS_CURRENT)).unionByName(_keys_without_current(dim, spec))
     return merge_classified(classify(src, dim, spec), closed, effective_date, spec)
 
 
+def _keys_without_current(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """No rows, or a failing job when some key of ``dim`` has no current version."""
+    per_key = dim.groupBy(spec.key).agg(F.max(IS_CURRENT).alias("__open"))
+    failing = per_key.where(F.when(~F.col("__open"), F.raise_error(F.concat(
+        F.lit("no current version for key "), F.col(spec.key).cast("string")))).isNotNull())
+    types = dict(dim.dtypes)
+    return failing.select(*[F.col(c) if c == spec.key else F.lit(None).cast(types[c]).alias(c)
+                            for c in dim.columns])
+
+
 def summary_metrics() -> list[Column]:
     """Counts of new, changed and unchanged snapshot keys over a classified frame."""
     status = F.col("statut")

@@ -2,7 +2,7 @@
 
 Silver sales are stored in slices of the sale key (``tranche`` = key range)
 with versions numbered by load; Gold days in slices by month.  A load reads
-the sales received since the previous load, picks one row per sale, and
+the sales received since the last load stored, picks one row per sale, and
 rewrites only the slices holding touched sales and the months holding
 touched days.  Silver keeps the arrival time of each row, which breaks ties
 between corrections with the same creation time.
@@ -49,6 +49,13 @@ def _received(spark: SparkSession, root: str, after: Column | None, upto: Column
     return rows
 
 
+def _received_since(spark: SparkSession, root: str, stored: int, load: calendar.Load) -> DataFrame:
+    """Sales received after load ``stored`` (0: from the start) and up to ``load``."""
+    after = (calendar.instant_literal(calendar.load_info(spark, root, stored).ran_at)
+             if stored else None)
+    return _received(spark, root, after, calendar.instant_literal(load.ran_at))
+
+
 def _instants(spark: SparkSession, root: str, load_id: int):
     loads = calendar.read_loads(spark, root, up_to=load_id)
     if not loads or loads[-1].load_id != load_id:
@@ -80,26 +87,27 @@ def upsert_silver(spark: SparkSession, root: str, load_id: int, table: str,
     """Bring the sliced Silver sales table to ``load_id``.
 
     With no earlier version stored, the state as of the previous load is
-    built in full first.  A load already committed is not applied again; one
-    stopped half-way is redone, rewriting the same slices with the same rows.
+    built in full first; otherwise every sale received since the last version
+    stored is applied, so loads may be skipped.  A load already committed is
+    not applied again; one stopped half-way is redone, rewriting the same
+    slices with the same rows.
     """
     previous, load = _instants(spark, root, load_id)
     done = slices.committed_versions(spark, table)
     if load_id in done:
         return
-    if previous is not None and not [v for v in done if v <= previous.load_id]:
+    if previous is not None and not slices.version_before(spark, table, load_id):
         base = _winners(_received(spark, root, None, calendar.instant_literal(previous.ran_at)))
         slices.write_version(_with_slice(base, slice_size), table, SLICE, previous.load_id)
         slices.mark_committed(spark, table, previous.load_id)
-    after = calendar.instant_literal(previous.ran_at) if previous is not None else None
-    apply_sales(spark, _received(spark, root, after, calendar.instant_literal(load.ran_at)),
+    apply_sales(spark, _received_since(spark, root, slices.version_before(spark, table, load_id), load),
                 table, load_id, slice_size)
 
 
 def silver_sales_upsert(spark: SparkSession, root: str, load_id: int = 10,
                         lake: str | None = None,
                         slice_size: int = DEFAULT_SLICE_SIZE) -> DataFrame:
-    """Silver sales after upserting the sales received since the previous load."""
+    """Silver sales after upserting the sales received since the last load stored."""
     table = lake_path(spark, root, "silver", "ventes_par_tranche", lake=lake)
     upsert_silver(spark, root, load_id, table, slice_size)
     return (slices.read_as_of(spark, table, SLICE, load_id, SILVER_SCHEMA)
@@ -129,16 +137,17 @@ def build_gold(spark: SparkSession, silver_table: str, gold_table: str, version:
 
 def adjust_gold(spark: SparkSession, keys: DataFrame, silver_table: str, gold_table: str,
                 version: int, slice_size: int = DEFAULT_SLICE_SIZE) -> None:
-    """Update the Gold days touched by the sales ``keys`` changed in Silver ``version``.
+    """Update the Gold days touched by the sales ``keys``, received since Gold's last version.
 
-    A touched day gets the figures of the new or corrected sales added and
+    That version must be one of Silver's too.  A touched day gets the figures of the new or corrected sales added and
     those of the rows they replaced taken away; only the months holding
     touched days are rewritten.  Days left without sales are kept with a
     zero count (so a month's slice is never empty) and are not shown.
     """
     keys = _with_slice(keys.select("vente_id").distinct(), slice_size)
     touched = {str(r[SLICE]) for r in keys.select(SLICE).distinct().collect()}
-    old_rows = slices.read_as_of(spark, silver_table, SLICE, version - 1, SILVER_SCHEMA,
+    base = slices.version_before(spark, gold_table, version)
+    old_rows = slices.read_as_of(spark, silver_table, SLICE, base, SILVER_SCHEMA,
                                  touched).join(keys, ["vente_id", SLICE], "left_semi")
     new_rows = slices.read_as_of(spark, silver_table, SLICE, version, SILVER_SCHEMA,
                                  touched).join(keys, ["vente_id", SLICE], "left_semi")
@@ -148,7 +157,7 @@ def adjust_gold(spark: SparkSession, keys: DataFrame, silver_table: str, gold_ta
     touched_months = [r[MONTH] for r in deltas.select(_month_of(F.col("date")).alias(MONTH))
                       .distinct().collect()]
     if touched_months:
-        current = slices.read_as_of(spark, gold_table, MONTH, version - 1, GOLD_SCHEMA,
+        current = slices.read_as_of(spark, gold_table, MONTH, base, GOLD_SCHEMA,
                                     set(touched_months))
         joined = current.join(deltas, current["date"].eqNullSafe(deltas["date"]), "full_outer")
         day = F.coalesce(current["date"], deltas["date"])
@@ -166,15 +175,16 @@ def adjust_gold(spark: SparkSession, keys: DataFrame, silver_table: str, gold_ta
 def refresh_gold(spark: SparkSession, root: str, load_id: int, silver_table: str,
                  gold_table: str, slice_size: int = DEFAULT_SLICE_SIZE) -> None:
     """Bring Silver and the sliced Gold daily table to ``load_id``."""
-    previous, load = _instants(spark, root, load_id)
+    _, load = _instants(spark, root, load_id)
     upsert_silver(spark, root, load_id, silver_table, slice_size)
-    done = slices.committed_versions(spark, gold_table)
-    if load_id in done:
+    if load_id in slices.committed_versions(spark, gold_table):
         return
-    if previous is not None and not [v for v in done if v <= previous.load_id]:
-        build_gold(spark, silver_table, gold_table, previous.load_id)
-    after = calendar.instant_literal(previous.ran_at) if previous is not None else None
-    keys = _received(spark, root, after, calendar.instant_literal(load.ran_at))
+    stored = slices.version_before(spark, gold_table, load_id)
+    if not stored:
+        stored = slices.version_before(spark, silver_table, load_id)
+        if stored:
+            build_gold(spark, silver_table, gold_table, stored)
+    keys = _received_since(spark, root, stored, load)
     adjust_gold(spark, keys, silver_table, gold_table, load_id, slice_size)
 
 

@@ -1,8 +1,7 @@
 """The load calendar: effective date and run instant of each numbered load.
 
-The calendar holds one row per load (a handful per year), so its values are
-read once on the driver and used as literals.  The read is bounded: it is
-limited to the loads asked for.
+The calendar holds one row per load (a handful per year, whatever the size of
+the loads), so its values are read once on the driver and used as literals.
 """
 
 from __future__ import annotations
@@ -45,8 +44,7 @@ def _file_state(spark: SparkSession, path: str) -> tuple:
                         for f in files))
 
 
-def read_loads(spark: SparkSession, root: str, up_to: int | None = None,
-               max_loads: int = 100_000) -> list[Load]:
+def read_loads(spark: SparkSession, root: str, up_to: int | None = None) -> list[Load]:
     """Loads in load order, optionally only those up to ``up_to``.
 
     ``horodatage`` is read as microseconds since the epoch so the instant does
@@ -54,37 +52,30 @@ def read_loads(spark: SparkSession, root: str, up_to: int | None = None,
     when its files change.
     """
     path = tables.table_path(root, tables.LOADS)
-    key = (path, _file_state(spark, path), up_to, max_loads)
+    key = (path, _file_state(spark, path), up_to)
     if key not in _CACHE:
-        _CACHE[key] = _read_loads(spark, root, up_to, max_loads)
+        _CACHE[key] = _read_loads(spark, root, up_to)
     return list(_CACHE[key])
 
 
-def _read_loads(spark: SparkSession, root: str, up_to: int | None,
-                max_loads: int) -> list[Load]:
+def _read_loads(spark: SparkSession, root: str, up_to: int | None) -> list[Load]:
     df = tables.loads(spark, root)
     if up_to is not None:
         df = df.where(F.col("load_id") <= F.lit(up_to))
     rows = (df.select("load_id", "date_effet",
                       F.unix_micros("horodatage").alias("micros"))
             .orderBy("load_id")
-            .limit(max_loads + 1)
             .collect())
-    if len(rows) > max_loads:
-        raise ValueError("load calendar larger than expected")
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return [Load(r["load_id"], r["date_effet"],
                  epoch + dt.timedelta(microseconds=r["micros"])) for r in rows]
 
 
-def loads_frame(spark: SparkSession, root: str, max_loads: int = 100_000):
+def loads_frame(spark: SparkSession, root: str):
     """The load calendar as a DataFrame (``load_id``, ``date_effet``, ``horodatage``).
 
-    It holds one row per load run, a few per year, and is checked against
-    ``max_loads`` before use, so it is safe to broadcast.
+    It holds one row per load run, a few per year, so it is safe to broadcast.
     """
-    if len(read_loads(spark, root, max_loads=max_loads)) > max_loads:
-        raise ValueError("load calendar larger than expected")
     return tables.loads(spark, root).select("load_id", "date_effet", "horodatage")
 
 

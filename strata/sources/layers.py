@@ -33,26 +33,19 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of committed sub-folders of ``path`` starting with ``prefix``."""
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix``."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) \
-                and is_committed(spark, f"{path.rstrip('/')}/{name}"):
-            names.append(name)
-    return sorted(names)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def _check_not_reading(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
-    for f in df.inputFiles():
-        bare = f.split("://", 1)[-1]
-        if bare.startswith(target.split("://", 1)[-1] + "/"):
-            raise ValueError(f"refusing to overwrite {path}: the plan reads it")
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of committed sub-folders of ``path`` starting with ``prefix``."""
+    return [name for name in child_folders(spark, path, prefix)
+            if is_committed(spark, f"{path.rstrip('/')}/{name}")]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -62,11 +55,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
     With ``partition_by``, overwrite replaces only the partitions present in
     ``df`` and keeps the others, unless ``dynamic_partitions`` is false, in
-    which case the whole table is replaced (and marked committed as a whole).  Overwriting a table that the plan itself
-    reads is refused, since Spark would delete the input before reading it.
+    which case the whole table is replaced (and marked committed as a whole).
     """
-    if mode == "overwrite":
-        _check_not_reading(df, path)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,16 +2,18 @@
 
 A table folder holds ``<slice>=<s>/version=<v>`` partitions.  An update
 writes new versions of the slices it touches, and nothing else; the state of
-the table as of version ``v`` is, for each slice, its greatest version not
-above ``v``.  A version is visible once its marker ``_versions/<v>`` exists,
-written after the data job committed, so a stopped update leaves the
-previous state readable and is simply run again (it rewrites the same
-partitions with the same rows).  Old versions stay readable too.
+the table as of version ``v`` is, for each slice, its greatest version among
+``v`` and the versions it was built upon.  A version is visible once its
+marker ``_versions/<v>-<base>`` exists, written after the data job committed,
+so a stopped update leaves the previous state readable and is simply run again
+(it rewrites the same partitions with the same rows).  Old versions stay
+readable too, and a version added later between two others changes neither.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.sources import layers
 
@@ -22,15 +24,27 @@ def _fs(spark: SparkSession, path: str):
     return layers._fs_path(spark, path)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _bases(spark: SparkSession, root: str) -> dict[int, int]:
+    """Each committed version with the version it was built upon (0: none)."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/_versions")
     if not fs.exists(p):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+        return {}
+    names = [s.getPath().getName().split("-") for s in fs.listStatus(p)]
+    return {int(version): int(base) for version, base in names}
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(_bases(spark, root))
+
+
+def version_before(spark: SparkSession, root: str, version: int) -> int:
+    """The last committed version below ``version``, 0 when there is none."""
+    return max((v for v in committed_versions(spark, root) if v < version), default=0)
 
 
 def mark_committed(spark: SparkSession, root: str, version: int) -> None:
-    fs, p = _fs(spark, f"{root.rstrip('/')}/_versions/{version}")
+    base = version_before(spark, root, version)
+    fs, p = _fs(spark, f"{root.rstrip('/')}/_versions/{version}-{base}")
     fs.create(p, True).close()
 
 
@@ -57,7 +71,12 @@ def read_as_of(spark: SparkSession, root: str, slice_col: str, version: int,
                schema: str, only_slices: set[str] | None = None) -> DataFrame:
     """The table as of ``version`` (committed versions only), optionally
     restricted to some slices.  Columns: the stored ones plus ``slice_col``."""
-    visible = set(v for v in committed_versions(spark, root) if v <= version)
+    bases = _bases(spark, root)
+    visible = set()
+    upto = max((v for v in bases if v <= version), default=0)
+    while upto:
+        visible.add(upto)
+        upto = bases[upto]
     paths = []
     for value, versions in sorted(slice_versions(spark, root, slice_col).items()):
         if only_slices is not None and value not in only_slices:
@@ -75,10 +94,10 @@ def write_version(df: DataFrame, root: str, slice_col: str, version: int) -> Non
     """Write the rows of ``df`` as version ``version`` of the slices they hold.
 
     Only those (slice, version) partitions are replaced.  ``df`` must not read
-    version ``version`` itself.
+    version ``version`` itself.  A slice is small by choice of ``slice_col``, so
+    its rows are brought together and written as one file.
     """
-    from pyspark.sql import functions as F
-    rows = df.withColumn(VERSION, F.lit(version).cast("int"))
+    rows = df.repartition(slice_col).withColumn(VERSION, F.lit(version).cast("int"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(slice_col, VERSION).parquet(root))
 
@@ -88,7 +107,6 @@ def add_into(spark: SparkSession, table: str, slice_col: str, deltas: DataFrame,
     """Add ``deltas`` (keys, measures and ``slice_col``) into the stored sums as
     ``version``: only the slices the deltas touch are rewritten.  Sums skip
     NULL measures, so a key whose measure was never set stays NULL."""
-    from pyspark.sql import functions as F
     touched = {str(r[slice_col]) for r in deltas.select(slice_col).distinct().collect()}
     if touched:
         current = read_as_of(spark, table, slice_col, version - 1, schema, touched)

@@ -31,10 +31,13 @@ from strata.sources import slices, tables
 SALES_SCHEMA = ", ".join(f"{c} {t}" for c, t in tables.EXPECTED_SCHEMAS[tables.SALES])
 
 
-def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The sales feed arriving as Parquet files in ``landing``, oldest first."""
-    return (spark.readStream.schema(SALES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+def read_feed(spark: SparkSession, landing: str) -> DataFrame:
+    """The sales feed arriving as Parquet files in ``landing``.
+
+    A micro-batch takes every file that has arrived since the one before, so a
+    delivery landed as many files is never split and batches follow arrival time.
+    """
+    return spark.readStream.schema(SALES_SCHEMA).parquet(landing)
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -82,7 +85,7 @@ def first_arrivals_of_batch(spark: SparkSession, batch: DataFrame, seen_table: s
                 .where(F.col("tranche").isin(touched) & (F.col("lot") < F.lit(version)))
                 .select("vente_id", "tranche"))
         winners = winners.join(seen, ["vente_id", "tranche"], "left_anti")
-    (winners.withColumn("lot", F.lit(version)).write.mode("overwrite")
+    (winners.repartition("tranche").withColumn("lot", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("tranche", "lot")
      .parquet(seen_table))
     return (spark.read.schema(SEEN_SCHEMA).parquet(seen_table)
@@ -187,48 +190,49 @@ def maintain_windows(feed: DataFrame, windows_table: str, checkpoint: str,
     once, in the batch after which no row can still count for it (the feed
     arrives in arrival order, so that is when the latest arrival passed the
     window's end plus 48 hours).  With ``first_arrivals`` set, only each
-    sale's first arrival counts (see :func:`first_arrivals_of_batch`).
+    sale's first arrival counts (see :func:`first_arrivals_of_batch`).  A
+    replayed batch rewrites what it wrote before.
     """
     spark = feed.sparkSession
     length = length_minutes * clock.MICROS_PER_MINUTE
     step = step_minutes * clock.MICROS_PER_MINUTE
 
-    def apply(batch: DataFrame, version: int) -> None:
-        if first_arrivals is not None:
-            batch = first_arrivals_of_batch(spark, batch, first_arrivals, version)
-        windowed = _window_rows(batch, length, step).persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        counted = batch if first_arrivals is None else \
+            first_arrivals_of_batch(spark, batch, first_arrivals, version)
+        windowed = _window_rows(counted, length, step).persist()
         try:
             if quarantine is not None:
                 late = windowed.where(F.col("__late")).select(*QUARANTINE_COLUMNS)
                 (late.withColumn("lot", F.lit(version)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("lot")
                  .parquet(quarantine))
-            if closed is not None:
-                _emit_closed(spark, batch, windows_table, closed, version, length)
             slices.add_into(spark, windows_table, "mois", _window_deltas(windowed),
                             ["debut_us"], ["nb_ventes", "ca_total"], version, WINDOW_SCHEMA)
         finally:
             windowed.unpersist()
+        if closed is not None:
+            _emit_closed(spark, batch, windows_table, closed, version, length)
 
-    run_available(feed.writeStream.foreachBatch(_per_batch(spark, windows_table, apply)),
-                  checkpoint)
+    run_available(feed.writeStream.foreachBatch(handle), checkpoint)
 
 
 def _emit_closed(spark: SparkSession, batch: DataFrame, windows_table: str, closed: str,
                  version: int, length: int) -> None:
-    """Write the windows that closed before this batch's rows were added.
+    """Write the windows that this batch closed.
 
-    Windows whose closing time lies before this batch's earliest arrival can
-    receive nothing more; those not written by an earlier batch are written
-    now, from the table as it stood after the previous batch.
+    Later batches hold later arrivals only, so a window whose closing time lies
+    before this batch's latest arrival receives nothing more.  Those not written
+    by an earlier batch are written now.
     """
-    first_arrival = batch.agg(F.min(clock.instant_micros("recu_le"))).first()[0]
-    if first_arrival is None:
+    last_arrival = batch.agg(F.max(clock.instant_micros("recu_le"))).first()[0]
+    if last_arrival is None:
         return
     # A row arriving exactly 48 hours after its window's end still counts, so
-    # a window is closed only when the earliest arrival is strictly later.
-    cutoff = first_arrival - ALLOWED_LATENESS - length
-    stored = slices.read_as_of(spark, windows_table, "mois", version - 1, WINDOW_SCHEMA)
+    # a window is closed only when the latest arrival is strictly later.
+    cutoff = last_arrival - ALLOWED_LATENESS - length
+    stored = slices.read_as_of(spark, windows_table, "mois", version, WINDOW_SCHEMA)
     newly = stored.where(F.col("debut_us") < F.lit(cutoff))
     if slices.layers.path_exists(spark, closed):
         earlier = (spark.read.schema(WINDOW_SCHEMA + ", lot int").parquet(closed)
@@ -241,8 +245,17 @@ def _emit_closed(spark: SparkSession, batch: DataFrame, windows_table: str, clos
 
 def windows_frame(spark: SparkSession, windows_table: str, length_minutes: int) -> DataFrame:
     """Stored windows as rows: start, end, sales and revenue."""
-    stored = slices.read_as_of(spark, windows_table, "mois",
-                               slices.latest_version(spark, windows_table), WINDOW_SCHEMA)
+    return _as_rows(slices.read_as_of(spark, windows_table, "mois",
+                                      slices.latest_version(spark, windows_table), WINDOW_SCHEMA),
+                    length_minutes)
+
+
+def closed_windows(spark: SparkSession, closed: str, length_minutes: int) -> DataFrame:
+    """The windows written on closing by :func:`maintain_windows`, as the same rows."""
+    return _as_rows(spark.read.schema(WINDOW_SCHEMA + ", lot int").parquet(closed), length_minutes)
+
+
+def _as_rows(stored: DataFrame, length_minutes: int) -> DataFrame:
     start = clock.micros_to_wall_clock(F.col("debut_us"))
     end = clock.micros_to_wall_clock(F.col("debut_us") + F.lit(length_minutes
                                                               * clock.MICROS_PER_MINUTE))

@@ -177,3 +177,11 @@ def test_merge_steps_add_up(spark, medium_root):
         assert history.scd2_next_version(spark, medium_root, load_id).count() == changed
     assert history.customer_extract(spark, medium_root).columns == [
         "client_id", "nom", "prenom", "email", "ville", "segment"]
+
+
+def test_merge_fails_for_a_key_with_closed_versions_only(spark):
+    dim = _dim_rows(spark, [("k1", 1, "A", "a", None, None, None, D1, D2, False, 1)])
+    for src in (_src(spark, [(1, "A", "a", None, None, None)]),
+                _src(spark, [(2, "B", "b", None, None, None)])):
+        with pytest.raises(PySparkException, match="no current version for key 1"):
+            scd2.merge(dim, src, D2).collect()

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from strata.plans import incremental, reference_sql
@@ -31,3 +33,27 @@ def test_load_by_load_equals_full_build(spark, medium_root, tmp_path):
     whole = incremental.silver_sales_upsert(spark, medium_root, 10, lake=str(tmp_path / "other"),
                                             slice_size=2000)
     assert normalise(spark_rows(silver)) == normalise(spark_rows(whole))
+
+
+def test_skipped_and_late_loads_equal_a_fresh_build(spark, medium_root, tmp_path):
+    lake = str(tmp_path / "lake")
+
+    def state(load_id, folder):
+        gold = incremental.incremental_gold_refresh(spark, medium_root, load_id, lake=folder,
+                                                    slice_size=2000)
+        silver = incremental.silver_sales_upsert(spark, medium_root, load_id, lake=folder,
+                                                 slice_size=2000)
+        return normalise(spark_rows(gold)), normalise(spark_rows(silver))
+
+    for load_id in (5, 10, 7):
+        assert state(load_id, lake) == state(load_id, str(tmp_path / f"fresh-{load_id}"))
+    # Load 7, added afterwards, leaves the state of load 10 as it was.
+    assert state(10, lake) == state(10, str(tmp_path / "fresh-10"))
+
+
+def test_each_slice_of_a_version_is_one_file(spark, medium_root, tmp_path):
+    lake = str(tmp_path / "lake")
+    incremental.silver_sales_upsert(spark, medium_root, 10, lake=lake, slice_size=2000)
+    per_folder = [sum(f.endswith(".parquet") for f in files)
+                  for folder, _, files in os.walk(lake) if "version=" in folder]
+    assert len(per_folder) > 2 and set(per_folder) == {1}
