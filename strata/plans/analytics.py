@@ -3,8 +3,8 @@ calendars, rollups, rankings, cohorts, sessions and identity groups.
 
 Grouped figures use hash aggregates with a partial phase, so the hot counter
 account and the best-selling products are reduced map-side.  Joins of sales
-to customer-level or product-level tables split the hot keys off to a
-broadcast of their (bounded) rows; see :mod:`strata.operators.joins`.
+to customer-level or product-level tables spread the hot keys over several
+tasks; see :mod:`strata.operators.joins`.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
     sales = silver_sales_frame(spark, root).select("vente_id", "client_id", "produit_id")
     clients = _known_keys(tables.customer_extracts(spark, root), "client_id", "__c")
     products = _known_keys(tables.catalogue(spark, root), "produit_id", "__p")
-    flagged = joins.join_splitting_hot_keys(sales, clients, "client_id")
-    flagged = joins.join_splitting_hot_keys(flagged, products, "produit_id")
+    hot = joins.hot_keys(sales, "produit_id")
+    flagged = joins.join_splitting_hot_keys(sales, clients, "client_id", "vente_id")
+    flagged = joins.join_splitting_hot_keys(flagged, products, "produit_id", "vente_id", hot=hot)
     unknown_client = F.col("client_id").isNotNull() & F.col("__c").isNull()
     unknown_product = F.col("produit_id").isNotNull() & F.col("__p").isNull()
     return (flagged.where(unknown_client | unknown_product)
@@ -107,15 +108,14 @@ def attach_customer_version(sales: DataFrame, dim: DataFrame) -> DataFrame:
     """Each sale with the customer version valid on its sale date (or NULLs).
 
     An equi-join on the customer key with the validity interval as a join
-    condition; the hot customer keys are joined against a broadcast of their
-    few versions.
+    condition; see :mod:`strata.operators.joins` for the hot customer keys.
     """
     versions = dim.select("client_id", "client_key", "segment", "ville",
                           F.col("date_debut").alias("__from"), F.col("date_fin").alias("__to"))
     sale_day = F.to_date("date_vente")
     valid = ((F.col("__from") <= sale_day)
              & (F.col("__to").isNull() | (sale_day <= F.col("__to"))))
-    return joins.join_splitting_hot_keys(sales, versions, "client_id", "left", valid) \
+    return joins.join_splitting_hot_keys(sales, versions, "client_id", "vente_id", "left", valid) \
         .drop("__from", "__to")
 
 
@@ -144,27 +144,30 @@ def monthly_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
              F.sum("montant_total").cast(MONEY_SUM).alias("ca_total"))
 
 
-def _with_category(sales: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    products = tables.catalogue(spark, root).select("produit_id", "categorie")
-    return joins.join_splitting_hot_keys(sales, products, "produit_id", "left")
-
-
 def category_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Daily sales, units and revenue per product category."""
-    sales = _with_category(_dated_sales(spark, root), spark, root)
-    return sales.groupBy(F.to_date("date_vente").alias("date"), "categorie").agg(
-        F.count(F.lit(1)).alias("nb_ventes"),
-        F.sum("quantite").cast("long").alias("unites"),
-        F.sum("montant_total").cast(MONEY_SUM).alias("ca_total"))
+    """Daily sales, units and revenue per product category.
+
+    Sales are summed per product and day first, so the catalogue is joined to
+    few rows and no product is hot.
+    """
+    per_product = _dated_sales(spark, root).groupBy(
+        F.to_date("date_vente").alias("date"), "produit_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantite").alias("unites"),
+        F.sum("montant_total").alias("ca"))
+    products = tables.catalogue(spark, root).select("produit_id", "categorie")
+    return per_product.join(products, "produit_id", "left").groupBy("date", "categorie").agg(
+        F.sum("n").alias("nb_ventes"), F.sum("unites").cast("long").alias("unites"),
+        F.sum("ca").cast(MONEY_SUM).alias("ca_total"))
 
 
 def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue by year, month and day with subtotals and a grand total."""
-    sales = _dated_sales(spark, root)
-    rolled = sales.rollup(F.year("date_vente").alias("annee"), F.month("date_vente").alias("mois"),
-                          F.dayofmonth("date_vente").alias("jour")).agg(
-        F.count(F.lit(1)).alias("nb_ventes"),
-        F.sum("montant_total").cast(MONEY_SUM).alias("ca_total"),
+    """Revenue by year, month and day with subtotals and a grand total, from the daily sums."""
+    days = _dated_sales(spark, root).groupBy(F.to_date("date_vente").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("montant_total").alias("ca"))
+    rolled = days.rollup(F.year("date").alias("annee"), F.month("date").alias("mois"),
+                         F.dayofmonth("date").alias("jour")).agg(
+        F.sum("n").alias("nb_ventes"),
+        F.sum("ca").cast(MONEY_SUM).alias("ca_total"),
         F.grouping_id().alias("__gid"))
     level = (F.lit(3) - F.bit_count(F.col("__gid"))).cast("int")
     return rolled.select(F.col("annee").cast("int"), F.col("mois").cast("int"),
@@ -176,11 +179,13 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     sales = silver_sales_frame(spark, root).select("vente_id", "client_id", "produit_id",
                                                    "date_vente", "montant_total")
     versioned = attach_customer_version(sales, scd2_history(spark, root))
-    with_cat = _with_category(versioned, spark, root)
-    cubed = with_cat.cube("categorie", "segment").agg(
+    per_product = versioned.groupBy("produit_id", "segment").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("montant_total").alias("ca"))
+    products = tables.catalogue(spark, root).select("produit_id", "categorie")
+    cubed = per_product.join(products, "produit_id", "left").cube("categorie", "segment").agg(
         F.grouping("categorie").alias("__gc"), F.grouping("segment").alias("__gs"),
-        F.count(F.lit(1)).alias("nb_ventes"),
-        F.sum("montant_total").cast(MONEY_SUM).alias("ca_total"))
+        F.sum("n").alias("nb_ventes"),
+        F.sum("ca").cast(MONEY_SUM).alias("ca_total"))
     return cubed.select("categorie", "segment", (F.col("__gc") == 1).alias("tous_categorie"),
                         (F.col("__gs") == 1).alias("tous_segment"), "nb_ventes", "ca_total")
 
