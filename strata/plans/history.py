@@ -317,3 +317,22 @@ def scd2_next_version(spark: SparkSession, root: str, load_id: int = 9,
     after = dimension_after(spark, root, load_id, lake)
     return (after.where(F.col(scd2.IS_CURRENT) & (F.col(scd2.VERSION) > 1))
             .join(before, "client_key", "left_anti"))
+
+
+def load_diff(spark: SparkSession, root: str, first: int = 8, second: int = 9) -> DataFrame:
+    """Customers that appeared, vanished or changed between two loads' extracts,
+    with the names of the attributes that differ."""
+    names = scd2.CUSTOMERS.attributes
+    old = deduplicated_extract(spark, root, first).select(
+        "client_id", F.struct(*names).alias("avant"))
+    new = deduplicated_extract(spark, root, second).select(
+        "client_id", F.struct(*names).alias("apres"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"avant.{n}").eqNullSafe(F.col(f"apres.{n}")), F.lit(n)) for n in names]))
+    both = F.col("avant").isNotNull() & F.col("apres").isNotNull()
+    compared = old.join(new, "client_id", "full_outer").select(
+        "client_id",
+        F.when(F.col("avant").isNull(), F.lit("ajout"))
+        .when(F.col("apres").isNull(), F.lit("suppression")).otherwise(F.lit("modification")).alias("type"),
+        F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("colonnes"))
+    return compared.where((F.col("type") != "modification") | (F.size("colonnes") > 0))

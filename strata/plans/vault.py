@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.hashing import business_key_hash
 from strata.operators import cleaning, vault
+from strata.operators.dedup import first_per_key
 from strata.plans.lake import lake_path
 from strata.sources import calendar, layers, tables
 
@@ -138,3 +140,20 @@ def vault_sat_client(spark: SparkSession, root: str, lake: str | None = None) ->
         load_customer_satellite(spark, root, load, path)
     return layers.read_table(spark, path).select(
         "hk_client", "load_date", "hash_diff", *CUSTOMER_ATTRIBUTES, "record_source")
+
+
+def vault_sat_vente(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Sale satellite: each state of a sale (its original and every correction), once.
+
+    A state is told by its creation time; its first delivery gives the values.
+    """
+    path = lake_path(spark, root, "vault", "sat_vente", lake=lake)
+    states = first_per_key(tables.sales(spark, root), ["vente_id", "created_at"],
+                           [F.col("recu_le").asc_nulls_last()])
+    rows = states.select(
+        business_key_hash("vente_id").alias("hk_vente"), "created_at",
+        F.col("recu_le").alias(vault.LOAD_DATE), "date_vente", "quantite", "montant_total",
+        F.lit(tables.SALES).alias(vault.RECORD_SOURCE))
+    _append(vault.append_new_keys(_stored(spark, path), rows, ["hk_vente", "created_at"])
+            .select(*rows.columns), path)
+    return layers.read_table(spark, path)

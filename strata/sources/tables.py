@@ -17,6 +17,7 @@ CUSTOMER_EXTRACTS = "extraits_clients"
 CATALOGUE = "catalogue_produits"
 CSV_LINES = "lignes_csv"
 LOADS = "chargements"
+LOYALTY = "segments_fidelite"
 
 SOURCE_TABLES = (SALES, CUSTOMER_EXTRACTS, CATALOGUE, CSV_LINES, LOADS)
 
@@ -103,3 +104,8 @@ def loads(spark: SparkSession, root: str) -> DataFrame:
 def extract_of_load(spark: SparkSession, root: str, load_id: int) -> DataFrame:
     """The customer extract taken at one load (filter pushed into the scan)."""
     return customer_extracts(spark, root).where(F.col("load_id") == F.lit(load_id))
+
+
+def loyalty_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Loyalty segments granted to customers by staff."""
+    return read_source(spark, root, LOYALTY)

@@ -17,6 +17,7 @@ JOBS_WITH_SQL = [
     ("scd2_load_summary", history.scd2_load_summary),
     ("scd2_change_reason", history.scd2_change_reason),
     ("scd2_replay", history.scd2_replay),
+    ("load_diff", history.load_diff),
 ]
 
 

@@ -16,6 +16,8 @@ JOBS_WITH_SQL = [
     ("vault_hub_produit", vault.vault_hub_produit),
     ("vault_link_vente", vault.vault_link_vente),
     ("vault_sat_client", vault.vault_sat_client),
+    ("vault_sat_vente", vault.vault_sat_vente),
+    ("suspicious_amounts", audit.suspicious_amounts),
 ]
 
 
@@ -33,7 +35,7 @@ def test_vault_loads_add_nothing_when_repeated(spark, medium_root, tmp_path):
     from tests.compare import normalise, spark_rows
     lake = str(tmp_path / "lake")
     for job in (vault.vault_hub_client, vault.vault_sat_client, vault.vault_hub_vente,
-                vault.vault_link_vente, vault.vault_hub_produit):
+                vault.vault_link_vente, vault.vault_hub_produit, vault.vault_sat_vente):
         first = normalise(spark_rows(job(spark, medium_root, lake=lake)))
         assert normalise(spark_rows(job(spark, medium_root, lake=lake))) == first
 
