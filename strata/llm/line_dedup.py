@@ -12,31 +12,60 @@ the maps confuse do no harm.
 
 from __future__ import annotations
 
-import hashlib
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.buckets import cells, measure_crowds, overlaps, whole_groups
-from strata.llm.shingles import batches_of, hash_words, mix, shingle_sets
+from strata.llm.buckets import Crowds, measure_crowds, whole_groups
+from strata.llm.shingles import batches_of, hash_words, mix, shingle_arrays
 from strata.session import shared_dir
 
-WORD_SLOTS = 1 << 20
+WORD_SLOTS = 1 << 18
 BLOCK_ROWS = 512  # lines compared with each other in one task
+COMPARED = 1 << 20  # shingles looked up at a time
 
 
-def name_of(shingles: np.ndarray) -> bytes:
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one range after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def rarest(shingles: np.ndarray, threshold: float) -> np.ndarray:
-    """Keys of a line's rarest shingles, so many that any similar line shares one of them."""
-    size = len(shingles)
-    return mix(shingles[:size - math.ceil(threshold * size - 1e-9) + 1].astype(np.uint64))
+@dataclass
+class Lines:
+    """Some lines that have words, with their shingle sets in one array."""
+
+    docs: np.ndarray
+    places: np.ndarray
+    names: np.ndarray
+    shingles: np.ndarray
+    starts: np.ndarray
+
+    def rarest(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Where each line's rarest shingles begin and how many any similar line must share one of.
+
+        There are none for a line so short that only an equal one is similar enough.
+        """
+        sizes = np.diff(self.starts)
+        first = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
+        return self.starts[:-1], np.where(sizes >= threshold * (sizes + 1) - 1e-9, first, 0)
+
+
+def read_lines(batch: pa.RecordBatch, words: int, rarity: np.ndarray) -> Iterator[Lines]:
+    """The lines of a batch of documents (id and text), some at a time."""
+    split = [text.split("\n") for text in batch.column(1).to_pylist()]
+    counts = np.array([len(lines) for lines in split], dtype=np.int64)
+    docs = np.repeat(batch.column(0).to_numpy(), counts)
+    places = counted_ranges(np.zeros(len(split), dtype=np.int64), counts).astype(np.int32)
+    done = 0
+    for part in batches_of([line for lines in split for line in lines]):
+        shingles, starts, names = shingle_arrays(part, words, rarity)
+        full = np.flatnonzero(np.diff(starts))
+        yield Lines(docs[done + full], places[done + full], names[full], shingles, np.append(starts[full], starts[-1]))
+        done += len(part)
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:
@@ -75,59 +104,38 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
 
     rarity = spark.sparkContext.broadcast(word_rarity(texts))
 
-    def lines_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-        split = [text.split("\n") for text in batch.column(1).to_pylist()]
-        sets = shingle_sets([line for lines in split for line in lines], words, rarity.value)
-        for doc, lines in zip(batch.column(0).to_pylist(), split, strict=True):
-            for at in range(len(lines)):
-                if len(shingles := next(sets)):
-                    yield doc, at, shingles
-
     def name_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
+        sent: set[int] = set()
         for batch in batches:
-            rows = []
-            for doc, at, shingles in lines_of(batch):
-                name = name_of(shingles)
-                first = None if name in sent else rarest(shingles, threshold).view(np.int64)
-                sent.add(name)
-                rows.append((doc, at, name, first))
-            columns = zip(*rows, strict=True) if rows else ((), (), (), ())
-            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                             names=["doc_id", "line", "name", "first"])
-
-    named = texts.mapInArrow(name_lines, "doc_id long, line int, name binary, first array<long>").checkpoint()
-    drawn = named.select(F.xxhash64("name").alias("name"), F.explode("first").alias("key"))
+            for lines in read_lines(batch, words, rarity.value):
+                distinct, at = np.unique(lines.names, return_index=True)
+                new = np.zeros(len(lines.names), dtype=bool)
+                new[at] = [name not in sent for name in distinct.tolist()]
+                sent.update(distinct.tolist())
+                starts, counts = lines.rarest(threshold)
+                counts = np.where(new, counts, 0)
+                keys = mix(lines.shingles[counted_ranges(starts, counts)].astype(np.uint64)).view(np.int64)
+                first = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.docs), pa.array(lines.places), pa.array(lines.names), first],
+                    names=["doc_id", "line", "name", "first"])
+
+    named = texts.mapInArrow(name_lines, "doc_id long, line int, name long, first array<long>").checkpoint()
+    drawn = named.select("name", F.explode("first").alias("key"))
     # Shingles of one line and its copies only are no reason to compare anything.
     sizes = (drawn.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("name").alias("low"), F.max("name").alias("high"))
              .where("low != high").select("key", "size"))
     known = spark.sparkContext.broadcast(measure_crowds(sizes.checkpoint(), BLOCK_ROWS))
-    fields = {"key": pa.int64(), "cell": pa.int64(), "block": pa.int64(), "name": pa.binary(),
-              "doc_id": pa.int64(), "line": pa.int32(), "place": pa.int32(), "shingles": pa.binary()}
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest: dict[int, tuple[int, int]] = {}
         for batch in batches:
-            first: dict[bytes, tuple[int, int, np.ndarray]] = {}
-            for doc, at, shingles in lines_of(batch):
-                name = name_of(shingles)
-                if name not in first or (doc, at) < first[name][:2]:
-                    first[name] = doc, at, shingles
-            rows = []
-            for name, (doc, at, shingles) in first.items():
-                owner = int.from_bytes(name[:6], "little")
-                keys = rarest(shingles, threshold)
-                crowd = known.value.of(keys)
-                for place in np.flatnonzero(crowd).tolist():
-                    key, blocks = int(keys.view(np.int64)[place]), int(crowd[place])
-                    rows += [(*cell, name, doc, at, place, shingles.tobytes()) for cell in cells(key, blocks, owner)]
-            columns = zip(*rows, strict=True) if rows else [()] * len(fields)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, fields.values(), strict=True)], names=list(fields))
-
-    met = texts.mapInArrow(meet, "key long, cell long, block long, name binary, doc_id long, line int, place int, shingles binary")
+            for lines in read_lines(batch, words, rarity.value):
+                yield meetings(lines, threshold, known.value, earliest)
+
+    met = texts.mapInArrow(meet, "key long, cell long, block long, name long, doc_id long, line int, place int, rest binary")
     near = (met.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(lambda batches: find_later(batches, threshold), "name binary").distinct())
+            .mapInArrow(lambda batches: find_later(batches, threshold), "name long").distinct())
 
     groups = (named.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
               .join(near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near"))
@@ -136,45 +144,87 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
             .where("exact or near").select("doc_id", "line", "exact"))
 
 
+def meetings(lines: Lines, threshold: float, known: Crowds, earliest: dict[int, tuple[int, int]]) -> pa.RecordBatch:
+    """One row for every line and cell in which it meets others, with its shingles from the shared one on.
+
+    Of equal lines only the earliest matters; ``earliest`` remembers it, so that a later one is not sent again.
+    """
+    starts, counts = lines.rarest(threshold)
+    line = np.repeat(np.arange(len(counts)), counts)
+    at = counted_ranges(starts, counts)
+    keys = mix(lines.shingles[at].astype(np.uint64))
+    crowd = known.of(keys).astype(np.int64)
+    sent = np.zeros(len(counts), dtype=bool)
+    for i in np.unique(line[crowd > 0]).tolist():
+        name, where = int(lines.names[i]), (int(lines.docs[i]), int(lines.places[i]))
+        if name not in earliest or where < earliest[name]:
+            earliest[name] = where
+            sent[i] = True
+    shared = np.flatnonzero((crowd > 0) & sent[line])
+    # A crowded bucket is dealt into blocks; a line meets each block in a cell of its own.
+    blocks = 1 << (crowd[shared] - 1)
+    other = counted_ranges(np.zeros(len(blocks), dtype=np.int64), blocks)
+    shared, blocks = np.repeat(shared, blocks), np.repeat(blocks, blocks)
+    line = line[shared]
+    own = lines.names[line] % blocks
+    raw = lines.shingles.tobytes()
+    rest = [raw[a:b] for a, b in zip((at[shared] * 4).tolist(), (lines.starts[line + 1] * 4).tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[shared].view(np.int64)), pa.array(np.minimum(own, other) * blocks + np.maximum(own, other)),
+         pa.array(own), pa.array(lines.names[line]), pa.array(lines.docs[line]), pa.array(lines.places[line]),
+         pa.array((at[shared] - starts[line]).astype(np.int32)), pa.array(rest, pa.binary())],
+        names=["key", "cell", "block", "name", "doc_id", "line", "place", "rest"])
+
+
 def find_later(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Search each cell for later matches; the rows come sorted by bucket and cell."""
     for table, cuts in whole_groups(batches, ["key", "cell"]):
-        rows = table.to_pylist()
-        found = {name for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)
-                 if end - start > 1 for name in later_matches(rows[start:end], threshold)}
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary())], names=["name"])
-
-
-def later_matches(cell: list[dict], threshold: float) -> list[bytes]:
-    """The lines of one cell to which an earlier line of the cell is similar."""
-    rows: dict[bytes, dict] = {}
-    for row in cell:  # copies may come from several tasks
-        if (old := rows.get(row["name"])) is None or (row["doc_id"], row["line"]) < (old["doc_id"], old["line"]):
-            rows[row["name"]] = row
-    order = sorted(rows.values(), key=lambda row: (row["doc_id"], row["line"]))
-    if len(order) < 2:
-        return []
-    sets = [np.frombuffer(row["shingles"], dtype=np.uint32) for row in order]
-    sizes = np.array([len(s) for s in sets], dtype=np.float32)
-    places = np.array([row["place"] for row in order], dtype=np.float32)
-    blocks = np.array([row["block"] for row in order])
-    needed = threshold / (1 + threshold) * (sizes[:, None] + sizes[None, :]) - 1e-3
-    # What both lines have from the shared shingle on bounds their overlap; before it they share
-    # at most the shorter stretch.
-    before = np.minimum(places[:, None], places[None, :])
-    rest = np.minimum((sizes - places)[:, None], (sizes - places)[None, :])
-    possible = (before + rest >= needed) & (np.minimum(sizes[:, None], sizes[None, :]) >=
-                                            threshold * np.maximum(sizes[:, None], sizes[None, :]) - 1e-3)
-    if len(set(blocks.tolist())) > 1:
-        possible &= blocks[:, None] != blocks[None, :]
-    possible = np.tril(possible, -1)
-    alive = np.flatnonzero(possible.any(axis=0) | possible.any(axis=1))
-    matched = np.zeros(len(order), dtype=bool)
-    if len(alive):
-        common = overlaps([sets[i] for i in alive])
-        part = np.ix_(alive, alive)
-        matched[alive] = (possible[part] & (common >= needed[part])).any(axis=1)
-    return [order[i]["name"] for i in np.flatnonzero(matched)]
+        yield pa.RecordBatch.from_arrays([pa.array(later_matches(table, cuts, threshold))], names=["name"])
+
+
+def later_matches(table: pa.Table, cuts: np.ndarray, threshold: float) -> np.ndarray:
+    """Names of the lines to which an earlier line of their cell is similar; ``cuts`` says where cells begin.
+
+    Similar lines meet at every shingle that is among the first of both.  At the first that they share, the
+    stretches from there on hold all they have in common.
+    """
+    cell = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    names, docs, lines = (table[c].to_numpy() for c in ("name", "doc_id", "line"))
+    order = np.lexsort((lines, docs, names, cell))
+    again = (names[order][1:] == names[order][:-1]) & (cell[order][1:] == cell[order][:-1])
+    order = order[np.append(True, ~again)]  # copies may come from several tasks
+    order = order[np.lexsort((lines[order], docs[order], cell[order]))]
+
+    names, cell = names[order], cell[order]
+    places, blocks = table["place"].to_numpy()[order], table["block"].to_numpy()[order]
+    sets = table["rest"].take(pa.array(order)).to_pylist()
+    rest = np.array([len(s) // 4 for s in sets])
+    starts, sizes = np.cumsum(rest) - rest, places + rest
+    rows = np.arange(len(sets))
+    shingles = np.frombuffer(b"".join(sets), dtype=np.uint32).astype(np.int64)
+    keyed = np.repeat(rows, rest) << 32 | shingles
+    begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    mixed = np.repeat(np.minimum.reduceat(blocks, begins) != np.maximum.reduceat(blocks, begins),
+                      np.diff(np.append(begins, len(rows))))
+
+    matched = np.zeros(len(rows), dtype=bool)
+    tried = np.searchsorted(cell, cell)  # the first line of the cell; each line is compared with those from here to itself
+    left = rows[tried < rows]
+    step = 1
+    while len(left):
+        counts = np.minimum(step, left - tried[left])
+        late, early = np.repeat(left, counts), counted_ranges(tried[left], counts)
+        tried[left] += counts
+        needed = threshold / (1 + threshold) * (sizes[late] + sizes[early]) - 1e-3
+        possible = (np.minimum(rest[late], rest[early]) >= needed) & (~mixed[late] | (blocks[late] != blocks[early]))
+        late, early, needed = late[possible], early[possible], needed[possible]
+        pair = np.repeat(np.arange(len(late)), rest[late])
+        wanted = early[pair] << 32 | shingles[counted_ranges(starts[late], rest[late])]
+        found = keyed[np.minimum(np.searchsorted(keyed, wanted), len(keyed) - 1)] == wanted
+        matched[late[np.bincount(pair, found, len(late)) >= needed]] = True
+        left = left[~matched[left] & (tried[left] < left)]
+        step = max(1, min(2 * step, COMPARED // max(int(rest[left].sum()), 1)))
+    return np.unique(names[matched])
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",

@@ -78,6 +78,42 @@ def hash_words(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return stretch(prefix_sums(raw), starts, ends), np.searchsorted(starts, begins)
 
 
+def shingle_arrays(batch: list[str], words: int = 5,
+                   rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingle sets of some texts in one array: all shingles, where each text's begin, and a name for each set.
+
+    There is one more beginning than texts, the end of the last.  Equal sets have equal names; names are
+    64 bits wide and made from unshortened hashes, so they tell even the shortest texts of a corpus apart.
+    """
+    hashes, first = hash_words(batch)
+    owner = np.repeat(np.arange(len(batch)), np.diff(first))
+    joined = np.zeros(len(hashes), dtype=np.uint64)
+    for k in range(min(words, len(hashes))):
+        joined[:len(hashes) - k] += mix(hashes[k:] + np.uint64(k))
+    whole = np.zeros(len(hashes), dtype=bool)
+    whole[:max(len(hashes) - words + 1, 0)] = owner[words - 1:] == owner[:max(len(hashes) - words + 1, 0)]
+    for doc in np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < words)):
+        a, b = first[doc], first[doc + 1]
+        joined[a] = sum(int(h) * (2 * i + 1) for i, h in enumerate(hashes[a:b])) % (1 << 64)
+        whole[a] = True
+    wide = mix(joined[whole])
+    values = wide >> np.uint64(32)
+    if rarity is not None:
+        classes = rarity[hashes & np.uint64(len(rarity) - 1)]
+        least = classes.copy()
+        for k in range(1, min(words, len(hashes))):
+            np.minimum(least[:-k], np.where(owner[k:] == owner[:-k], classes[k:], 15), out=least[:-k])
+        values = values >> np.uint64(4) | least[whole].astype(np.uint64) << np.uint64(28)
+    keyed = owner[whole].astype(np.uint64) << np.uint64(32) | values
+    order = np.argsort(keyed)
+    keyed = keyed[order]
+    new = np.append(True, keyed[1:] != keyed[:-1])[:len(keyed)]
+    keyed = keyed[new]
+    starts = np.searchsorted(keyed, np.arange(len(batch) + 1, dtype=np.uint64) << np.uint64(32))
+    sums = np.append(np.uint64(0), np.cumsum(mix(wide[order][new])))
+    return keyed.astype(np.uint32), starts, mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
+
+
 def shingle_sets(texts: Sequence[str | None], words: int = 5, rarity: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """For each text, its distinct shingles of ``words`` words, sorted.
 
@@ -86,25 +122,13 @@ def shingle_sets(texts: Sequence[str | None], words: int = 5, rarity: np.ndarray
     rare shingles come first.
     """
     for batch in batches_of(texts):
-        hashes, first = hash_words(batch)
-        owner = np.repeat(np.arange(len(batch)), np.diff(first))
-        joined = np.zeros(len(hashes), dtype=np.uint64)
-        for k in range(min(words, len(hashes))):
-            joined[:len(hashes) - k] += mix(hashes[k:] + np.uint64(k))
-        whole = np.zeros(len(hashes), dtype=bool)
-        whole[:max(len(hashes) - words + 1, 0)] = owner[words - 1:] == owner[:max(len(hashes) - words + 1, 0)]
-        for doc in np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < words)):
-            a, b = first[doc], first[doc + 1]
-            joined[a] = sum(int(h) * (2 * i + 1) for i, h in enumerate(hashes[a:b])) % (1 << 64)
-            whole[a] = True
-        values = mix(joined[whole]) >> np.uint64(32)
-        if rarity is not None:
-            classes = rarity[hashes & np.uint64(len(rarity) - 1)]
-            least = classes.copy()
-            for k in range(1, min(words, len(hashes))):
-                np.minimum(least[:-k], np.where(owner[k:] == owner[:-k], classes[k:], 15), out=least[:-k])
-            values = values >> np.uint64(4) | least[whole].astype(np.uint64) << np.uint64(28)
-        keyed = np.sort(owner[whole].astype(np.uint64) << np.uint64(32) | values)
-        keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])[:len(keyed)]]
-        cuts = np.searchsorted(keyed, np.arange(1, len(batch), dtype=np.uint64) << np.uint64(32))
-        yield from np.split(keyed.astype(np.uint32), cuts)
+        values, starts, _ = shingle_arrays(batch, words, rarity)
+        yield from np.split(values, starts[1:-1])
+
+
+def named_sets(texts: Sequence[str | None], words: int = 5) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The sets of :func:`shingle_sets`, each with its name; an empty set has none."""
+    for batch in batches_of(texts):
+        values, starts, names = shingle_arrays(batch, words)
+        for name, shingles in zip(names.tolist(), np.split(values, starts[1:-1]), strict=True):
+            yield (name if len(shingles) else None), shingles
