@@ -14,7 +14,6 @@ of near copies do, are dealt in blocks over many tasks.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.buckets import Crowds, cells, measure_crowds, overlaps, similar, whole_groups
-from strata.llm.shingles import mix, shingle_sets
+from strata.llm.shingles import mix, named_sets
 from strata.operators.graph import link_components
 from strata.session import shared_dir
 
@@ -70,8 +69,9 @@ def walk(shingles: np.ndarray, runs: int, levels: list[Crowds]) -> tuple[np.ndar
     return settled, np.ones(len(settled), dtype=np.uint8), paths
 
 
-def name_of(shingles: np.ndarray) -> bytes | None:
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+def may_match(shingles: np.ndarray, threshold: float) -> bool:
+    """Whether any other set can be similar; to a very small one only an equal set is, which its name tells."""
+    return len(shingles) >= threshold * (len(shingles) + 1) - 1e-9
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, words: int = 5,
@@ -96,14 +96,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         roots = mix(np.arange(1, runs + 1, dtype=np.uint64))
         for batch in batches:
             names, keys = [], []
-            for shingles in shingle_sets(batch.column(1).to_pylist(), words):
-                names.append(name_of(shingles))
-                keys.append(split(shingles, roots).view(np.int64))
+            for name, shingles in named_sets(batch.column(1).to_pylist(), words):
+                names.append(name)
+                keys.append(split(shingles, roots if may_match(shingles, threshold) else roots[:0]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "name", "keys"])
 
-    named = texts.mapInArrow(start, f"doc_id {kind}, name binary, keys array<long>").checkpoint()
+    named = texts.mapInArrow(start, f"doc_id {kind}, name long, keys array<long>").checkpoint()
     drawn = named.where("name is not null").select("name", F.explode("keys").alias("key"))
     levels: list[Crowds] = []
     while True:
@@ -111,9 +111,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         levels.append(measure_crowds(sizes, BUCKET_ROWS, KEY_BITS))
         if len(levels) == LEVELS or not levels[-1].sizes.any():
             break
-        drawn = _next_level(texts, words, runs, levels)
-    met = (_meetings(texts, words, runs, levels).repartition("key", "cell").sortWithinPartitions("key", "cell")
-           .mapInArrow(lambda batches: compare_all(batches, threshold), "name binary, root binary, links long")
+        drawn = _next_level(texts, threshold, words, runs, levels)
+    met = (_meetings(texts, threshold, words, runs, levels).repartition("key", "cell").sortWithinPartitions("key", "cell")
+           .mapInArrow(lambda batches: compare_all(batches, threshold), "name long, root long, links long")
            .checkpoint())
 
     classes = link_components(met, "name", "root")
@@ -131,51 +131,52 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     return named.where("name is not null").select("doc_id", "name").join(verdicts, "name").drop("name").union(alone)
 
 
-def _next_level(texts: DataFrame, words: int, runs: int, levels: list[Crowds]) -> DataFrame:
+def _next_level(texts: DataFrame, threshold: float, words: int, runs: int, levels: list[Crowds]) -> DataFrame:
     """``name`` and ``key`` of the sets in buckets that are split once more."""
     known = texts.sparkSession.sparkContext.broadcast(levels)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = set()
-            for shingles in shingle_sets(batch.column(0).to_pylist(), words):
-                *_, crowded = walk(shingles, runs, known.value)
-                if len(crowded):
-                    rows.update((name_of(shingles), key) for key in split(shingles, crowded).view(np.int64).tolist())
+            for name, shingles in named_sets(batch.column(0).to_pylist(), words):
+                if may_match(shingles, threshold):
+                    *_, crowded = walk(shingles, runs, known.value)
+                    rows.update((name, key) for key in split(shingles, crowded).view(np.int64).tolist())
             names, keys = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(keys, pa.int64())],
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(keys, pa.int64())],
                                              names=["name", "key"])
 
-    return texts.select("text").mapInArrow(descend, "name binary, key long")
+    return texts.select("text").mapInArrow(descend, "name long, key long")
 
 
-def _meetings(texts: DataFrame, words: int, runs: int, levels: list[Crowds]) -> DataFrame:
+def _meetings(texts: DataFrame, threshold: float, words: int, runs: int, levels: list[Crowds]) -> DataFrame:
     """One row for every set and cell in which it meets others, with the set and all its buckets."""
     known = texts.sparkSession.sparkContext.broadcast(levels)
-    fields = {"key": pa.int64(), "cell": pa.int64(), "block": pa.int64(), "name": pa.binary(),
+    fields = {"key": pa.int64(), "cell": pa.int64(), "block": pa.int64(), "name": pa.int64(),
               "shingles": pa.binary(), "buckets": pa.binary()}
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
+        sent: set[int] = set()
         for batch in batches:
             rows = []
-            for shingles in shingle_sets(batch.column(0).to_pylist(), words):
+            for name, shingles in named_sets(batch.column(0).to_pylist(), words):
+                if name in sent or not may_match(shingles, threshold):
+                    continue
                 settled, crowd, crowded = walk(shingles, runs, known.value)
                 buckets = np.concatenate([settled, crowded])
-                if not len(buckets) or (name := name_of(shingles)) in sent:
+                if not len(buckets):
                     continue
                 sent.add(name)
                 crowd = np.concatenate([crowd, known.value[-1].of(crowded)]).tolist()
-                owner = int.from_bytes(name[:6], "little")
                 held = shingles.tobytes(), np.sort(buckets).tobytes()
                 for key, blocks in zip(buckets.view(np.int64).tolist(), crowd, strict=True):
-                    rows += [(*cell, name, *held) for cell in cells(key, blocks, owner)]
+                    rows += [(*cell, name, *held) for cell in cells(key, blocks, name)]
             columns = zip(*rows, strict=True) if rows else [()] * len(fields)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, fields.values(), strict=True)], names=list(fields))
 
     return texts.select("text").mapInArrow(
-        meet, "key long, cell long, block long, name binary, shingles binary, buckets binary")
+        meet, "key long, cell long, block long, name long, shingles binary, buckets binary")
 
 
 def compare_all(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -185,11 +186,11 @@ def compare_all(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
         found = [link for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)
                  for link in compare(rows[start:end], threshold)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([link[k] for link in found], kind) for k, kind in enumerate((pa.binary(), pa.binary(), pa.int64()))],
+            [pa.array([link[k] for link in found], pa.int64()) for k in range(3)],
             names=["name", "root", "links"])
 
 
-def compare(cell: list[dict], threshold: float) -> list[tuple[bytes, bytes, int]]:
+def compare(cell: list[dict], threshold: float) -> list[tuple[int, int, int]]:
     """Links among the sets of one cell: each linked set, its root among them, and its links.
 
     A pair that meets in several buckets is counted in the one with the smallest key.
