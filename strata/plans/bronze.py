@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.lineage import bronze_name, with_lineage
+from strata.plans import audit
 from strata.plans.lake import lake_path
 from strata.sources import calendar, layers, tables
 
@@ -51,11 +52,9 @@ def ingest_table(spark: SparkSession, root: str, source_table: str, load: calend
     """Copy one source table of a load into Bronze; return the rows written.
 
     The source is read once: rows are counted by an observation while the
-    write runs.  A load already committed is not rewritten.
+    write runs.  A load stored before is replaced; other loads stay as they are.
     """
     target = bronze_path(spark, root, bronze_name(source_table), load.load_id, lake)
-    if layers.is_committed(spark, target):
-        return layers.read_table(spark, target).count()
     observed = Observation(f"bronze_{source_table}_{load.load_id}_{uuid.uuid4().hex}")
     rows = with_lineage(source_rows(spark, root, source_table, load), source_table,
                         calendar.instant_literal(load.ran_at))
@@ -89,8 +88,7 @@ def ingest_customer_loads(spark: SparkSession, root: str, loads: list[calendar.L
         if not layers.path_exists(spark, folder):
             empty = rows.drop("load_id", "horodatage").limit(0)
             layers.write_table(with_lineage(empty, CUSTOMERS_SOURCE, F.lit(None)), folder)
-        fs, marker = layers._fs_path(spark, f"{folder}/_SUCCESS")
-        fs.create(marker, True).close()
+        layers.commit(spark, folder)
 
 
 def bronze_ingest(spark: SparkSession, root: str, load_id: int = 10,
@@ -98,8 +96,10 @@ def bronze_ingest(spark: SparkSession, root: str, load_id: int = 10,
     """Copy the three source tables of one load into Bronze, with lineage columns.
 
     Returns one row per source table with the Bronze table name, the load and
-    the number of rows written.
+    the number of rows written.  Nothing is written when a source table lacks
+    its expected columns.
     """
+    audit.enforce_schemas(spark, root)
     load = calendar.load_info(spark, root, load_id)
     written = [(s, bronze_name(s), load.load_id, ingest_table(spark, root, s, load, lake))
                for s in SOURCES]

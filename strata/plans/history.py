@@ -47,11 +47,14 @@ def _load_done(spark: SparkSession, base: str, load_id: int) -> bool:
 
 def merge_load(spark: SparkSession, root: str, load: calendar.Load, base: str,
                previous_load_id: int) -> None:
-    """Merge one load's extract into the previous state and write the new state."""
+    """Merge one load's extract into the previous state; the new state is committed once checked."""
     previous = _read_state(spark, base, previous_load_id)
     source = deduplicated_extract(spark, root, load.load_id)
     state = scd2.merge(previous, source, load.effective_date)
-    layers.write_table(state, _state_path(base, load.load_id))
+    target = _state_path(base, load.load_id)
+    layers.write_uncommitted(state, target)
+    enforce_integrity(scd2.integrity_counts(layers.read_table(spark, target)))
+    layers.commit(spark, target)
 
 
 def backfill_states(spark: SparkSession, root: str, base: str,
@@ -104,9 +107,11 @@ def backfill_states(spark: SparkSession, root: str, base: str,
     for load_id in ids:
         state = _state_path(base, load_id)
         if not layers.path_exists(spark, state):
-            layers.write_table(scd2.empty_dimension(spark), state)
-        fs, marker = layers._fs_path(spark, f"{state}/_SUCCESS")
-        fs.create(marker, True).close()
+            layers.write_uncommitted(scd2.empty_dimension(spark), state)
+    # The last state holds every version; the others are its beginnings.
+    enforce_integrity(scd2.integrity_counts(_read_state(spark, base, ids[-1])))
+    for load_id in ids:
+        layers.commit(spark, _state_path(base, load_id))
 
 
 def build_history(spark: SparkSession, root: str, up_to: int | None = None,

@@ -65,6 +65,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
+def write_uncommitted(df: DataFrame, path: str) -> None:
+    """Write a layer table that counts as unfinished until :func:`commit`, so it can be checked first."""
+    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+
+
+def commit(spark: SparkSession, path: str) -> None:
+    """Mark a table folder as fully written."""
+    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
 def write_counted(df: DataFrame, path: str, **options) -> int:
     """Write a layer table and return the rows written, counted during the write."""
     from pyspark.sql import Observation

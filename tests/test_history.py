@@ -186,3 +186,12 @@ def test_merge_fails_for_a_key_with_closed_versions_only(spark):
                 _src(spark, [(2, "B", "b", None, None, None)])):
         with pytest.raises(PySparkException, match="no current version for key 1"):
             scd2.merge(dim, src, D2).collect()
+
+
+def test_a_state_that_breaks_a_rule_is_not_committed(spark, medium_root, tmp_path, monkeypatch):
+    broken = _dim_rows(spark, [("k", 1, "A", "a", None, None, None, D2, D1, False, 1)])
+    monkeypatch.setattr(scd2, "merge", lambda *_: broken)
+    load = history.calendar.load_info(spark, medium_root, 1)
+    with pytest.raises(RuntimeError, match="violates"):
+        history.merge_load(spark, medium_root, load, str(tmp_path), 0)
+    assert not history._load_done(spark, str(tmp_path), 1)

@@ -1,6 +1,7 @@
 import pytest
 
 from strata.plans import audit, bronze, reference_sql, vault
+from strata.sources import tables
 from tests.compare import assert_same
 
 JOBS_WITH_SQL = [
@@ -53,3 +54,26 @@ def test_satellite_load_by_load_equals_backfill(spark, medium_root, tmp_path):
         "hk_client", "load_date", "hash_diff", *vault.CUSTOMER_ATTRIBUTES, "record_source")
     assert normalise(spark_rows(one_by_one)) == backfilled
     assert vault_ops.HASH_DIFF == "hash_diff"
+
+
+def test_bronze_replaces_a_load_that_is_run_again(spark, small_root, medium_root, tmp_path):
+    lake = str(tmp_path / "lake")
+    rows = lambda frame: {r["source_table"]: r["lignes"] for r in frame.collect()}
+    stored = lambda load: bronze.as_of_load(spark, medium_root, "ventes", load, lake).count()
+    earlier = rows(bronze.bronze_ingest(spark, medium_root, 9, lake))["ventes_source"]
+    first = rows(bronze.bronze_ingest(spark, medium_root, 10, lake))["ventes_source"]
+    # The same load from other sources stands for one whose sources were mended.
+    again = bronze.source_rows(spark, small_root, bronze.SALES_SOURCE, bronze.calendar.load_info(spark, small_root, 10)).count()
+    assert bronze.ingest_table(spark, small_root, bronze.SALES_SOURCE,
+                               bronze.calendar.load_info(spark, small_root, 10), lake) == again != first
+    assert (stored(9), stored(10)) == (earlier, again)
+
+
+def test_schemas_may_differ_in_column_order_only(spark, small_root, tmp_path):
+    for name in tables.SOURCE_TABLES:
+        source = tables.read_source(spark, small_root, name)
+        source.select(*reversed(source.columns)).write.parquet(tables.table_path(str(tmp_path / "turned"), name))
+        source.drop(source.columns[-1]).write.parquet(tables.table_path(str(tmp_path / "short"), name))
+    audit.enforce_schemas(spark, str(tmp_path / "turned"))
+    with pytest.raises(RuntimeError, match="expected schema"):
+        bronze.bronze_ingest(spark, str(tmp_path / "short"), 10, str(tmp_path / "lake"))
