@@ -29,7 +29,7 @@ from strata.session import shared_dir
 
 CHOSEN = 2.0  # shingles that a set chooses on average each time it is split
 LEVELS = 2  # splits at most
-KEY_BITS = 25  # of the map that tells shared buckets from lone ones
+KEY_BITS = 27  # of the map that tells shared buckets from lone ones
 BUCKET_ROWS = 512  # sets compared with each other in one task
 
 
