@@ -3,7 +3,7 @@
 Rules name a host and the start of a path and hold for all subdomains; the longest that fits
 decides.  Other urls are searched for all terms at once with an Aho-Corasick automaton.  A term only
 counts where it stands by itself, between characters that are neither letters nor digits.  One strict
-term rejects a url, and so do several different soft ones.
+term rejects a url, and so do two different soft ones or a single site term in the host.
 """
 
 from __future__ import annotations
@@ -25,9 +25,17 @@ RULES = {
     "com/de/": BLOCK,
 }
 
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "sexcam", "escorts", "warez", "keygen")
-SOFT_TERMS = ("adult", "sex", "nude", "dating", "casino", "poker", "betting", "slots", "jackpot", "viagra",
-              "pills", "payday", "loans", "crack", "torrent", "free", "cheap", "bonus")
+#: Forms of one word are separated by ``|``.
+STRICT_TERMS = ("porn|porno|pornography", "xxx", "hentai", "camgirl|camgirls", "sexcam|sexcams", "escorts",
+                "warez", "keygen|keygens", "sportsbook|sportsbooks", "viagra", "cialis", "levitra")
+#: In a host they name what the whole site is about; in a path they may be the subject of an article.
+SITE_TERMS = ("adult|adults", "spam|spammer|spammers", "ads|adserver|adservers")
+SOFT_TERMS = (
+    *SITE_TERMS, "sex|sexy", "nude|nudes", "erotic|erotica", "dating", "escort", "webcam|webcams",
+    "casino|casinos", "gambling", "bet|bets|betting", "poker", "roulette", "blackjack", "slot|slots",
+    "jackpot|jackpots", "lottery|lotto", "win|wins|winner|winners", "bonus|bonuses", "pill|pills",
+    "pharmacy|pharma", "payday", "loan|loans", "crack|cracks|cracked", "torrent|torrents",
+    "free", "cheap|cheapest", "banner|banners", "popup|popups", "clickbait", "affiliate|affiliates")
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -50,13 +58,17 @@ def longest_rule(host: str, path: str, rules: Mapping[str, Sequence[str]]) -> st
 
 
 class Vocabulary:
-    """Strict and soft terms, found together in one pass over a url."""
+    """Strict and soft terms, found together in one pass over a url.
+
+    A term may be several forms of a word, separated by ``|``, which count once.
+    """
 
     def __init__(self, strict: Sequence[str], soft: Sequence[str], soft_limit: int):
         self.found = ahocorasick.Automaton()
         for terms, weight in ((soft, 1), (strict, soft_limit)):
             for term in terms:
-                self.found.add_word(term.lower(), (term.lower(), weight))
+                for form in filter(None, term.lower().split("|")):
+                    self.found.add_word(form, (len(form), term, weight))
         self.found.make_automaton()
         self.limit = soft_limit
 
@@ -65,18 +77,19 @@ class Vocabulary:
         if not len(self.found):
             return False
         text = f" {url.lower()} "
-        hits = {hit for end, hit in self.found.iter(text)
-                if not text[end + 1].isalnum() and not text[end - len(hit[0])].isalnum()}
+        hits = {(term, weight) for end, (size, term, weight) in self.found.iter(text)
+                if not text[end + 1].isalnum() and not text[end - size].isalnum()}
         return sum(weight for _, weight in hits) >= self.limit
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 3, id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+               soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 2, id_col: str = "page_id",
+               url_col: str = "url", site: Sequence[str] = SITE_TERMS) -> DataFrame:
     """Verdict on every row's url: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` maps ``host/path`` to a verdict; ``rule`` is the one that decided, or NULL where the
-    vocabulary did.  A NULL url has an empty host and path and is allowed.  Other columns are not read.
+    vocabulary did.  It rejects a url with a ``strict`` term, with ``soft_limit`` different ``soft``
+    ones, or with a ``site`` term in its host.  A NULL url has an empty host and path and is allowed.  Other columns are not read.
     """
     by_host: dict[str, list[str]] = {}
     for rule in rules:
@@ -85,13 +98,14 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, strict: Seque
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(strict, soft, soft_limit)
+        vocabulary, sites = Vocabulary(strict, soft, soft_limit), Vocabulary(site, (), 1)
         for batch in batches:
             out = []
             for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
                 rule = longest_rule(host, path, by_host)
-                verdict = rules[rule] if rule else BLOCK if vocabulary.rejects(url or "") else ALLOW
+                unwanted = not rule and (vocabulary.rejects(url or "") or sites.rejects(host))
+                verdict = rules[rule] if rule else BLOCK if unwanted else ALLOW
                 out.append((host, path, rule, verdict))
             columns = [pa.array([row[k] for row in out], pa.string()) for k in range(4)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns],

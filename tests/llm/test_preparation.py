@@ -41,13 +41,23 @@ def test_shards_are_contiguous_and_even(spark):
 def test_url_rules_and_terms(spark):
     urls = {"https://A.Example.org/es/1": ("example.org/es/", "block"), "http://example.org/en/19": ("example.org/en/1", "block"),
             "http://x.org/a": ("org/", "allow"), "http://x.org": (None, "allow"), "http://b.com/de/?q=/fr/": ("com/de/", "block"),
-            "http://x.net/xxx-y": (None, "block"), "http://xxxy.net/": (None, "allow"), "http://x.net/free-casino": (None, "allow"),
+            "http://x.net/xxx-y": (None, "block"), "http://xxxy.net/": (None, "allow"), "http://x.net/free-casino": (None, "block"),
             "http://x.net/free-casino/bonus": (None, "block"), "no url": (None, "allow"), None: (None, "allow")}
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages).collect()}
     assert found == dict(enumerate(urls.values()))
 
 
+def test_two_soft_terms_or_one_site_term_reject(spark):
+    unwanted = ["http://casino-win.net/de/1", "http://m.free-bets.net/", "http://x.net/cheap/pills", "http://adult-a.net/", "http://b.spam-c.net/",
+                "http://ads-d.net/1.html"]
+    ordinary = ["http://x.net/free-software?ref=x", "http://x.net/loans/student-loan", "http://x.net/young-adult-books", "http://x.net/stop-spam",
+                "http://news.net/casino-royale", "http://windows.net/freedom/alphabets", "http://shop.ad/en/12?utm_source=feed"]
+    pages = spark.createDataFrame(list(enumerate(unwanted + ordinary)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages).collect()}
+    assert found == dict(enumerate(["block"] * len(unwanted) + ["allow"] * len(ordinary)))
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 100), ("b", "z", 100)], "top string, leaf string, capacity long")
     shared = mixing.share_budget(leaves, ["top", "leaf"], 100.0, {"a": 1.0, "b": 1.0})
