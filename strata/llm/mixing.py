@@ -57,7 +57,8 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, weight
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, float], budget_share: float = 0.8,
-        max_epochs: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        max_epochs: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+        key_col: str | None = None) -> DataFrame:
     """How often each document enters the mix.
 
     ``levels`` names the tree's levels from the root and says how to compute them.  The budget is
@@ -67,11 +68,16 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
 
     NULLs in a level are a node of their own, ``?``; texts without words cost nothing and are taken
     with their source, unless it is granted nothing.
+
+    Where ids repeat or are NULL, ``key_col`` names a column that tells the rows apart; ``doc_id`` then
+    holds that key.  The seeded order still follows the ids, and the keys of rows without one.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), *[c.cast("string").alias(n) for n, c in levels.items()],
+    key = F.col(key_col or id_col)
+    draw = F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), key))
+    rows = docs.select(key.alias("doc_id"), draw.alias("draw"), *[c.cast("string").alias(n) for n, c in levels.items()],
                        count_words(F.col(text_col)).alias("tokens"))
     leaf = F.concat_ws("/", *[F.coalesce(F.col(n), F.lit("?")) for n in levels])
-    rows = rows.withColumn("leaf", leaf).withColumn("draw", F.xxhash64(F.lit(seed), F.col("doc_id")))
+    rows = rows.withColumn("leaf", leaf)
     drawn = with_running_total(rows, ["leaf", "draw", "doc_id"], "tokens")
     leaves = drawn.groupBy("leaf", *levels).agg(F.sum("tokens").alias("available"), F.min("before").alias("start"))
     leaves = leaves.withColumn("capacity", F.col("available") * F.lit(max_epochs)).checkpoint()
@@ -88,11 +94,11 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
 
 
 def mixed_documents(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, float],
-                    id_col: str = "doc_id", **options) -> DataFrame:
+                    id_col: str = "doc_id", key_col: str | None = None, **options) -> DataFrame:
     """``docs`` with each row as often as :func:`mix` says; the columns stay as they are."""
-    taken = mix(docs, levels, weights, id_col=id_col, **options).where("copies > 0").select(
+    taken = mix(docs, levels, weights, id_col=id_col, key_col=key_col, **options).where("copies > 0").select(
         F.col("doc_id").alias("__taken"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("__copy"))
-    return docs.join(taken, docs[id_col] == taken["__taken"]).select(*[docs[c] for c in docs.columns])
+    return docs.join(taken, docs[key_col or id_col] == taken["__taken"]).select(*[docs[c] for c in docs.columns])
 
 
 def corpus_levels() -> dict[str, Column]:

@@ -113,6 +113,18 @@ def fit(labelled: DataFrame, label: str = "label", shrink: float = 0.1) -> Discr
     return Discriminant(means, np.linalg.cholesky(covariance), float(np.log(counts[1] / counts[0])))
 
 
+def _measured(docs: DataFrame, id_col: str, text_col: str, held_out_fifth: int) -> DataFrame:
+    """The statistics of every row, and whether it is held out."""
+    return document_statistics(docs, id_col, text_col).withColumn("held_out", F.coalesce(
+        F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == held_out_fifth, F.lit(False)))
+
+
+def _learn(measured: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> Discriminant | None:
+    """The discriminant of all labelled rows that are not held out."""
+    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).distinct()
+    return fit(measured.where("not held_out").join(known, "doc_id"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "quality", held_out_fifth: int = 0, threshold: float = 0.3) -> DataFrame:
     """Score every document for quality, learning from all labelled rows outside the held-out fold.
@@ -124,10 +136,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     0.5.
     """
     shared_dir(docs.sparkSession)
-    measured = document_statistics(docs, id_col, text_col).withColumn("held_out", F.coalesce(
-        F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == held_out_fifth, F.lit(False))).checkpoint()
-    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).distinct()
-    model = fit(measured.where("not held_out").join(known, "doc_id"))
+    measured = _measured(docs, id_col, text_col, held_out_fifth).checkpoint()
+    model = _learn(measured, labels, id_col, label_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,6 +152,23 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return measured.mapInArrow(judge, f"doc_id {kind}, held_out boolean, score double, predicted int")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "quality", held_out_fifth: int = 0, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` for which :func:`score_documents` predicts 1, with all their columns.
+
+    Each row is judged where it is read, by its text, so ids may repeat or be NULL.
+    """
+    model = _learn(_measured(docs, id_col, text_col, held_out_fifth), labels, id_col, label_col)
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        values = np.array([statistics(t.as_py()) for t in texts], dtype=float).reshape(len(texts), len(FEATURES))
+        score = model.score(values) if model else np.full(len(values), 0.5)
+        return pa.array(score >= threshold)
+
+    return docs.where(good(F.col(text_col).cast("string")))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     return score_documents(spark.read.parquet(f"{root}/documents.parquet"),
