@@ -61,8 +61,9 @@ def dealt_halves(words: DataFrame, block_rows: int) -> DataFrame:
     """``words`` (``word``, ``n``) once for each bucket and cell in which they meet others.
 
     Adds ``size`` (length of the longer word of the pairs sought), ``half``, ``key`` (a hash of the half),
-    ``cell`` and ``block``.  A word of length L looks for equal or shorter ones as the longer word and for
-    longer ones in the buckets of L + 1.  Words alone in a bucket are left out.
+    ``cell``, ``block`` and ``across``: whether the cell is for pairs across two blocks.  A word of length L
+    looks for equal or shorter ones as the longer word and for longer ones in the buckets of L + 1.  Words
+    alone in a bucket are left out.
     """
     length = F.char_length("word")
 
@@ -83,7 +84,7 @@ def dealt_halves(words: DataFrame, block_rows: int) -> DataFrame:
             .withColumn("block", F.pmod(F.xxhash64(F.lit(7), "word"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
             .withColumn("cell", F.least(own, "other") * blocks + F.greatest(own, "other"))
-            .select("word", "n", *keys, "cell", "block"))
+            .select("word", "n", *keys, "cell", "block", (own != F.col("other")).alias("across")))
 
 
 def near_pairs(codes: np.ndarray, ends: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -98,18 +99,16 @@ def near_pairs(codes: np.ndarray, ends: np.ndarray, left: np.ndarray, right: np.
     return start + end >= codes.shape[1] - 1, start
 
 
-def pairs_of_width(words: list[str], width: int, group: np.ndarray, block: np.ndarray,
+def pairs_of_width(words: list[str], width: int, group: np.ndarray, block: np.ndarray, across: np.ndarray,
                    half: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows one edit apart whose longer word has ``width`` code points.
 
-    Rows of one ``group`` lie together and are compared with each other; if the group holds two blocks, only
-    across them, as pairs within a block have a cell of their own.
+    Rows of one ``group`` lie together and are compared with each other; where ``across`` is set, only with
+    those of the other ``block``, as pairs within a block have a cell of their own.
     """
     codes = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
     ends = np.where(codes[:, -1:] == 0, np.roll(codes, 1, axis=1), codes)
     long = codes[:, -1] != 0
-    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    mixed = (np.maximum.reduceat(block, starts) != np.minimum.reduceat(block, starts))[group - group[0]]
     left = np.arange(len(words))
     for step in range(1, len(words)):
         left = left[left + step < len(words)]
@@ -118,7 +117,7 @@ def pairs_of_width(words: list[str], width: int, group: np.ndarray, block: np.nd
             return
         for part in np.array_split(left, -(-len(left) * width // COMPARED)):
             other = part + step
-            fit = (long[part] | long[other]) & (~mixed[part] | (block[part] != block[other]))
+            fit = (long[part] | long[other]) & (~across[part] | (block[part] != block[other]))
             part, other = part[fit], other[fit]
             close, start = near_pairs(codes, ends, part, other)
             # A pair that shares both halves counts in the bucket of the first.
@@ -137,11 +136,11 @@ def near_words(words: DataFrame, block_rows: int = 1024) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, keys):
             words, n = table["word"].to_pylist(), table["n"].to_numpy()
-            size, half, block = (table[name].to_numpy() for name in ("size", "half", "block"))
+            size, half, block, across = (table[name].to_numpy() for name in ("size", "half", "block", "across"))
             group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
             for width in np.unique(size):  # rows are sorted by size
                 at = slice(*np.searchsorted(size, [width, width + 1]))
-                for pair in pairs_of_width(words[at], int(width), group[at], block[at], half[at]):
+                for pair in pairs_of_width(words[at], int(width), group[at], block[at], across[at], half[at]):
                     for mine, theirs in (pair, pair[::-1]):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([words[at.start + i] for i in mine], pa.string()),
