@@ -26,36 +26,12 @@ RECORD_SOURCE = "record_source"
 HASH_DIFF = "hash_diff"
 
 
-def hub_candidates(src: DataFrame, key: str, hash_key: str, loaded_at: Column,
-                   record_source: Column) -> DataFrame:
-    """One row per non-NULL key of ``src``: hash key, earliest load time, source.
-
-    ``record_source`` is evaluated on the row with the earliest load time.
-    """
-    firsts = (src.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.min_by(F.struct(loaded_at.alias("t"), record_source.alias("s")),
-                            loaded_at).alias("__first")))
-    return firsts.select(business_key_hash(key).alias(hash_key), key,
-                         F.col("__first.t").alias(LOAD_DATE),
-                         F.col("__first.s").alias(RECORD_SOURCE))
-
-
-def append_new_keys(stored: DataFrame | None, candidates: DataFrame,
+def append_new_keys(stored: DataFrame, candidates: DataFrame,
                     keys: Sequence[str]) -> DataFrame:
     """Rows of ``candidates`` whose keys are not stored yet (what to append)."""
-    if stored is None:
-        return candidates
     return candidates.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def load_hub(stored: DataFrame | None, src: DataFrame, key: str, hash_key: str,
-             loaded_at: Column, record_source: Column) -> DataFrame:
-    """New hub rows from ``src``: keys not yet in ``stored``."""
-    return append_new_keys(stored, hub_candidates(src, key, hash_key, loaded_at,
-                                                  record_source), [key])
-
-
 def link_candidates(src: DataFrame, keys: Sequence[tuple[str, str]], link_key: str,
                     loaded_at: Column, record_source: str) -> DataFrame:
     """One row per distinct combination of non-NULL keys, with every hash key.
@@ -75,42 +51,22 @@ def link_candidates(src: DataFrame, keys: Sequence[tuple[str, str]], link_key: s
 
 def satellite_rows(src: DataFrame, key: str, hash_key: str,
                    attributes: Sequence[str], loaded_at: Column,
-                   record_source: str) -> DataFrame:
+                   record_source: str, extra: Sequence[str] = ()) -> DataFrame:
     """Satellite-shaped rows of a snapshot: hash key, load time, hash diff, attributes."""
     return src.select(business_key_hash(key).alias(hash_key), loaded_at.alias(LOAD_DATE),
                       hash_diff(*attributes).alias(HASH_DIFF), *attributes,
-                      F.lit(record_source).alias(RECORD_SOURCE))
-
-
-def load_satellite(stored: DataFrame | None, snapshot_rows: DataFrame, hash_key: str
-                   ) -> DataFrame:
-    """Rows of a snapshot to append: keys new to the satellite, or whose hash
-    diff differs from the key's latest stored row."""
-    if stored is None:
-        return snapshot_rows
-    latest = (stored.withColumn("__pos", F.row_number().over(
-        Window.partitionBy(hash_key).orderBy(F.col(LOAD_DATE).desc())))
-        .where(F.col("__pos") == 1)
-        .select(hash_key, F.col(HASH_DIFF).alias("__latest")))
-    joined = snapshot_rows.join(latest, hash_key, "left")
-    return (joined.where(F.col("__latest").isNull()
-                         | (F.col("__latest") != F.col(HASH_DIFF)))
-            .drop("__latest"))
-
-
-def satellite_history(snapshots: DataFrame, key: str, hash_key: str,
-                      attributes: Sequence[str], order: Column, loaded_at: Column,
-                      record_source: str) -> DataFrame:
-    """The satellite obtained by loading many snapshots in ``order``, in one pass.
-
-    Equal to loading them one by one: a row is kept when its hash diff
-    differs from the key's previous snapshot row (the latest satellite row
-    has the same attributes as that one) or when it is the key's first.
+                      F.lit(record_source).alias(RECORD_SOURCE), *extra)
+
+
+def changed_rows(stored: DataFrame, snapshots: DataFrame, hash_key: str, order: str) -> DataFrame:
+    """Rows to append to a satellite from one snapshot or several, told apart by ``order``.
+
+    A row is kept when it is its key's first, or when its hash diff differs from
+    the key's row before it: that of the snapshot before, or the latest one stored.
+    Every stored row must come before the snapshots in ``order``.
     """
-    rows = snapshots.select(key, order.alias("__order"), loaded_at.alias("__at"),
-                            *attributes, hash_diff(*attributes).alias(HASH_DIFF))
-    by_key = Window.partitionBy(key).orderBy("__order")
-    kept = (rows.withColumn("__prev", F.lag(HASH_DIFF).over(by_key))
-            .where(F.col("__prev").isNull() | (F.col("__prev") != F.col(HASH_DIFF))))
-    return kept.select(business_key_hash(key).alias(hash_key), F.col("__at").alias(LOAD_DATE),
-                       HASH_DIFF, *attributes, F.lit(record_source).alias(RECORD_SOURCE))
+    latest = stored.groupBy(hash_key).agg(F.max_by(HASH_DIFF, order).alias("__before"))
+    rows = snapshots.join(latest, hash_key, "left")
+    previous = F.coalesce(F.lag(HASH_DIFF).over(Window.partitionBy(hash_key).orderBy(order)), F.col("__before"))
+    return (rows.withColumn("__before", previous)
+            .where(F.col("__before").isNull() | (F.col("__before") != F.col(HASH_DIFF))).drop("__before"))

@@ -11,6 +11,7 @@ WITH silver AS (
   SELECT produit_id, cents FROM judged
   QUALIFY row_number() OVER (PARTITION BY produit_id ORDER BY cents)
           = (count(*) OVER (PARTITION BY produit_id) + 1) // 2
+          AND count(*) OVER (PARTITION BY produit_id) > 1
 )
 SELECT vente_id, produit_id, quantite, montant_total,
        CAST(CAST(m.cents AS DECIMAL(36,0)) / 100 AS DECIMAL(18,2)) AS prix_median

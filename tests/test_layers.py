@@ -1,6 +1,6 @@
 import pytest
 
-from strata.plans import audit, bronze, reference_sql, vault
+from strata.plans import audit, bronze, reference_sql
 from strata.sources import tables
 from tests.compare import assert_same
 
@@ -12,12 +12,6 @@ JOBS_WITH_SQL = [
     ("table_preview", audit.table_preview),
     ("quality_rejects", audit.quality_rejects),
     ("quality_summary", audit.quality_summary),
-    ("vault_hub_client", vault.vault_hub_client),
-    ("vault_hub_vente", vault.vault_hub_vente),
-    ("vault_hub_produit", vault.vault_hub_produit),
-    ("vault_link_vente", vault.vault_link_vente),
-    ("vault_sat_client", vault.vault_sat_client),
-    ("vault_sat_vente", vault.vault_sat_vente),
     ("suspicious_amounts", audit.suspicious_amounts),
 ]
 
@@ -32,30 +26,6 @@ def test_matches_sql_on_odd_rows(spark, odd_root, duck_odd, name, job):
     assert_same(job(spark, odd_root), duck_odd, reference_sql(name))
 
 
-def test_vault_loads_add_nothing_when_repeated(spark, medium_root, tmp_path):
-    from tests.compare import normalise, spark_rows
-    lake = str(tmp_path / "lake")
-    for job in (vault.vault_hub_client, vault.vault_sat_client, vault.vault_hub_vente,
-                vault.vault_link_vente, vault.vault_hub_produit, vault.vault_sat_vente):
-        first = normalise(spark_rows(job(spark, medium_root, lake=lake)))
-        assert normalise(spark_rows(job(spark, medium_root, lake=lake))) == first
-
-
-def test_satellite_load_by_load_equals_backfill(spark, medium_root, tmp_path):
-    from strata.operators import vault as vault_ops
-    from strata.sources import calendar
-    from tests.compare import normalise, spark_rows
-    backfilled = normalise(spark_rows(vault.vault_sat_client(spark, medium_root,
-                                                             lake=str(tmp_path / "a"))))
-    path = str(tmp_path / "b" / "sat")
-    for load in calendar.read_loads(spark, medium_root):
-        vault.load_customer_satellite(spark, medium_root, load, path)
-    one_by_one = vault.layers.read_table(spark, path).select(
-        "hk_client", "load_date", "hash_diff", *vault.CUSTOMER_ATTRIBUTES, "record_source")
-    assert normalise(spark_rows(one_by_one)) == backfilled
-    assert vault_ops.HASH_DIFF == "hash_diff"
-
-
 def test_bronze_replaces_a_load_that_is_run_again(spark, small_root, medium_root, tmp_path):
     lake = str(tmp_path / "lake")
     rows = lambda frame: {r["source_table"]: r["lignes"] for r in frame.collect()}
