@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from strata.functions import clock, text
 from strata.operators import aggregates, graph, joins, ranking, sessions
 from strata.plans.history import scd2_history
-from strata.plans.silver import silver_sales_frame
+from strata.plans.silver import silver_sales
 from strata.sources import tables
 
 MONEY_SUM = "decimal(28,2)"
 
 
 def _dated_sales(spark: SparkSession, root: str) -> DataFrame:
-    return silver_sales_frame(spark, root).where(F.col("date_vente").isNotNull())
+    return silver_sales(spark, root).where(F.col("date_vente").isNotNull())
 
 
 def _month(c: str = "date_vente"):
@@ -39,7 +39,7 @@ def _known_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales whose set customer or product key is unknown elsewhere."""
-    sales = silver_sales_frame(spark, root).select("vente_id", "client_id", "produit_id")
+    sales = silver_sales(spark, root).select("vente_id", "client_id", "produit_id")
     clients = _known_keys(tables.customer_extracts(spark, root), "client_id", "__c")
     products = _known_keys(tables.catalogue(spark, root), "produit_id", "__p")
     hot = joins.hot_keys(sales, "produit_id")
@@ -88,7 +88,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales and revenue against the Gold daily sums (one row); fails when they disagree."""
     from strata.plans.gold import gold_daily_sales
-    silver = silver_sales_frame(spark, root).agg(
+    silver = silver_sales(spark, root).agg(
         F.count(F.lit(1)).alias("ventes_silver"),
         F.sum("montant_total").cast("decimal(38,2)").alias("ca_silver"))
     gold = gold_daily_sales(spark, root).agg(
@@ -121,7 +121,7 @@ def attach_customer_version(sales: DataFrame, dim: DataFrame) -> DataFrame:
 
 def sales_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
     """Each Silver sale with the segment and city its customer had that day."""
-    sales = silver_sales_frame(spark, root).select("vente_id", "client_id", "date_vente",
+    sales = silver_sales(spark, root).select("vente_id", "client_id", "date_vente",
                                                    "montant_total")
     return attach_customer_version(sales, scd2_history(spark, root)).select(
         "vente_id", "client_id", "date_vente", "montant_total", "client_key", "segment", "ville")
@@ -176,7 +176,7 @@ def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     """Revenue over product category and customer segment with every subtotal."""
-    sales = silver_sales_frame(spark, root).select("vente_id", "client_id", "produit_id",
+    sales = silver_sales(spark, root).select("vente_id", "client_id", "produit_id",
                                                    "date_vente", "montant_total")
     versioned = attach_customer_version(sales, scd2_history(spark, root))
     per_product = versioned.groupBy("produit_id", "segment").agg(
@@ -208,7 +208,7 @@ def monthly_pivot_by_year(spark: SparkSession, root: str,
 
 def top_products_per_category(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` products with the highest revenue in each category."""
-    sales = silver_sales_frame(spark, root).where(F.col("produit_id").isNotNull())
+    sales = silver_sales(spark, root).where(F.col("produit_id").isNotNull())
     per_product = sales.groupBy("produit_id").agg(
         F.sum("montant_total").cast(MONEY_SUM).alias("ca_total"))
     products = tables.catalogue(spark, root).where(F.col("categorie").isNotNull()) \
@@ -222,7 +222,7 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 3) -> Dat
 
 def top_customers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the highest revenue (a bounded top-k)."""
-    sales = silver_sales_frame(spark, root).where(F.col("client_id").isNotNull())
+    sales = silver_sales(spark, root).where(F.col("client_id").isNotNull())
     per_client = sales.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("nb_ventes"),
         F.sum("montant_total").cast(MONEY_SUM).alias("ca_total"))
@@ -236,7 +236,7 @@ def top_customers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def daily_sales_filled(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar day from the first to the last sale date, gaps as zero."""
-    daily = aggregates.gold_daily(silver_sales_frame(spark, root))
+    daily = aggregates.gold_daily(silver_sales(spark, root))
     return aggregates.fill_calendar(daily, {"nb_ventes": "bigint", "ca_total": MONEY_SUM})
 
 
@@ -348,7 +348,7 @@ def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def product_returns(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines, returns, returned units and return rate per product."""
-    sales = silver_sales_frame(spark, root).where(
+    sales = silver_sales(spark, root).where(
         F.col("produit_id").isNotNull() & F.col("quantite").isNotNull()
         & (F.col("quantite") != 0))
     q = F.col("quantite")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.silver import silver_sales_frame
+from strata.plans.silver import silver_sales
 
 DISTINCT_RELATIVE_ERROR = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_customers(spark: SparkSession, root: str,
                            relative_error: float = DISTINCT_RELATIVE_ERROR) -> DataFrame:
     """Estimated distinct buying customers and exact sales per day."""
-    sales = silver_sales_frame(spark, root).where(F.col("date_vente").isNotNull())
+    sales = silver_sales(spark, root).where(F.col("date_vente").isNotNull())
     return sales.groupBy(F.to_date("date_vente").alias("date")).agg(
         F.approx_count_distinct("client_id", relative_error).alias("clients_approx"),
         F.count(F.lit(1)).alias("ventes"))
@@ -31,7 +31,7 @@ def approx_daily_customers(spark: SparkSession, root: str,
 def approx_amount_quantiles(spark: SparkSession, root: str,
                             accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of sale amounts per month."""
-    sales = silver_sales_frame(spark, root).where(
+    sales = silver_sales(spark, root).where(
         F.col("date_vente").isNotNull() & F.col("montant_total").isNotNull())
     q = F.percentile_approx("montant_total", [0.5, 0.9, 0.99], accuracy)
     grouped = sales.groupBy(F.date_format("date_vente", "yyyy-MM").alias("mois")).agg(
@@ -42,7 +42,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str,
 
 def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Products carrying at least ``share`` of all sales with a product."""
-    sales = silver_sales_frame(spark, root).where(F.col("produit_id").isNotNull())
+    sales = silver_sales(spark, root).where(F.col("produit_id").isNotNull())
     counts = sales.groupBy("produit_id").agg(F.count(F.lit(1)).alias("ventes_approx"))
     total = counts.agg(F.sum("ventes_approx")).first()[0] or 0
     return counts.where(F.col("ventes_approx") >= F.lit(total) * F.lit(share))

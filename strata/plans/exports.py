@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.hashing import business_key_hash
 from strata.plans.lake import lake_path
-from strata.plans.silver import silver_sales_frame
+from strata.plans.silver import silver_sales
 from strata.sources import tables
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -44,6 +44,6 @@ def bi_extract(spark: SparkSession, root: str, fraction: float = 0.01,
                lake: str | None = None) -> DataFrame:
     """A repeatable sample of Silver sales written as a CSV extract and read back."""
     path = lake_path(spark, root, "exports", f"ventes_echantillon_{fraction}", lake=lake)
-    sample = silver_sales_frame(spark, root).where(in_sample("vente_id", fraction))
+    sample = silver_sales(spark, root, lake).where(in_sample("vente_id", fraction))
     export_csv(sample, path)
     return read_export(spark, path, SILVER_SALES_SCHEMA)

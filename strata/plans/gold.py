@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import aggregates
+from strata.plans import lots
 from strata.plans.lake import lake_path
-from strata.plans.silver import silver_sales_frame
+from strata.plans.silver import sales_table, silver_sales
 from strata.sources import layers
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales, revenue and mean basket (as a DOUBLE) from Silver sales."""
-    return aggregates.daily_with_exact_mean(silver_sales_frame(spark, root))
+    return aggregates.daily_with_exact_mean(silver_sales(spark, root))
 
 
 def write_gold_daily(daily: DataFrame, path: str) -> None:
@@ -24,16 +25,16 @@ def write_gold_daily(daily: DataFrame, path: str) -> None:
 
 
 def gold_daily_sales(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Build and store the Gold daily sales table from Silver sales."""
+    """The stored Gold daily sales table, with the days refreshed that new deliveries touched."""
     path = lake_path(spark, root, "gold", "ventes_quotidiennes", lake=lake)
-    if not layers.is_committed(spark, path):
-        write_gold_daily(aggregates.gold_daily(silver_sales_frame(spark, root)), path)
-    return layers.read_table(spark, path).orderBy(F.col("date").asc_nulls_first())
+    sales, lot = sales_table(spark, root, lake)
+    lots.refresh_gold(spark, sales, path, lot)
+    return lots.read_gold(spark, path, lot)
 
 
 def sales_totals(spark: SparkSession, root: str) -> DataFrame:
     """Overall totals with the unweighted and the weighted mean basket, unrounded."""
-    t = aggregates.totals(aggregates.daily_figures(silver_sales_frame(spark, root)))
+    t = aggregates.totals(aggregates.daily_figures(silver_sales(spark, root)))
     return t.select("total_ventes", "ca_global",
                     F.col("panier_moyen_global").cast("double").alias("panier_moyen_global"),
                     F.col("panier_moyen_pondere").cast("double").alias("panier_moyen_pondere"))
@@ -41,7 +42,7 @@ def sales_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def top_days(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` days with the highest revenue, best first."""
-    best = aggregates.top_days(aggregates.gold_daily(silver_sales_frame(spark, root)), k)
+    best = aggregates.top_days(aggregates.gold_daily(silver_sales(spark, root)), k)
     return best.select("rang", "date", "nb_ventes", "ca_total", "panier_moyen")
 
 
@@ -75,5 +76,5 @@ def report_from_figures(figures: DataFrame, report_time: dt.datetime) -> DataFra
 def sales_report(spark: SparkSession, root: str,
                  report_time: dt.datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """Sales report for the whole feed, stamped with ``report_time``."""
-    return report_from_figures(aggregates.daily_figures(silver_sales_frame(spark, root)),
+    return report_from_figures(aggregates.daily_figures(silver_sales(spark, root)),
                                report_time)

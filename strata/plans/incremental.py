@@ -1,208 +1,64 @@
 """Incremental loads: Silver sales upserted and Gold days refreshed load by load.
 
-Silver sales are stored in slices of the sale key (``tranche`` = key range)
-with versions numbered by load; Gold days in slices by month.  A load reads
-the sales received since the last load stored, picks one row per sale, and
-rewrites only the slices holding touched sales and the months holding
-touched days.  Silver keeps the arrival time of each row, which breaks ties
-between corrections with the same creation time.
+Each load reads only the sales received since the load before and stores only the sales and days it changes,
+as a lot numbered like the load (:mod:`strata.plans.lots`).  The first load asked for starts from everything
+received before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import aggregates
-from strata.operators.dedup import first_per_key
+from strata.plans import lots
 from strata.plans.lake import lake_path
-from strata.sources import calendar, slices, tables
+from strata.sources import calendar, tables
 
-SLICE = "tranche"
-# Sale keys per slice: about 200 MB of Parquet per slice, so a large feed
-# gives slices that are few enough to list and big enough to scan well.
-# Smaller slices make an update rewrite less, at the cost of more folders.
-DEFAULT_SLICE_SIZE = 4_000_000
-SILVER_SCHEMA = ("vente_id bigint, client_id bigint, produit_id bigint, date_vente timestamp_ntz, "
-                 "quantite int, montant_total decimal(18,2), created_at timestamp_ntz, "
-                 "recu_le timestamp, tranche long")
-GOLD_SCHEMA = ("date date, nb_ventes bigint, ca_total decimal(28,2), nb_montants bigint, "
-               "mois string")
-MONTH = "mois"
-NULL_MONTH = "aucun"  # slice of the sales without a date
 
+def received(spark: SparkSession, root: str, up_to: calendar.Load, after: calendar.Load | None = None) -> DataFrame:
+    """Feed rows that a load finds, leaving out what the load ``after`` found already."""
+    rows = tables.sales(spark, root).where(F.col("recu_le") <= calendar.instant_literal(up_to.ran_at))
+    return rows if after is None else rows.where(F.col("recu_le") > calendar.instant_literal(after.ran_at))
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """One row per sale: greatest creation time, then earliest arrival."""
-    return first_per_key(rows, ["vente_id"], [F.col("created_at").desc_nulls_last(),
-                                              F.col("recu_le").asc_nulls_last()])
 
-
-def _with_slice(rows: DataFrame, slice_size: int) -> DataFrame:
-    return rows.withColumn(SLICE, F.floor(F.col("vente_id") / F.lit(slice_size)).cast("long"))
-
-
-def _received(spark: SparkSession, root: str, after: Column | None, upto: Column) -> DataFrame:
-    rows = tables.sales(spark, root).where(F.col("recu_le") <= upto)
-    if after is not None:
-        rows = rows.where(F.col("recu_le") > after)
-    return rows
-
-
-def _received_since(spark: SparkSession, root: str, stored: int, load: calendar.Load) -> DataFrame:
-    """Sales received after load ``stored`` (0: from the start) and up to ``load``."""
-    after = (calendar.instant_literal(calendar.load_info(spark, root, stored).ran_at)
-             if stored else None)
-    return _received(spark, root, after, calendar.instant_literal(load.ran_at))
-
-
-def _instants(spark: SparkSession, root: str, load_id: int):
+def upsert_silver(spark: SparkSession, root: str, load_id: int, table: str) -> bool:
+    """Apply every load up to ``load_id`` that the table lacks; false if the table begins with a later load."""
+    calendar.load_info(spark, root, load_id)
     loads = calendar.read_loads(spark, root, up_to=load_id)
-    if not loads or loads[-1].load_id != load_id:
-        raise ValueError(f"load {load_id} is not in the load calendar")
-    previous = loads[-2] if len(loads) > 1 else None
-    return previous, loads[-1]
-
-
-def apply_sales(spark: SparkSession, batch: DataFrame, table: str, version: int,
-                slice_size: int = DEFAULT_SLICE_SIZE) -> list[str]:
-    """Merge feed rows into the sliced Silver table as ``version``; return touched slices.
-
-    Each touched slice is rewritten from its state before ``version`` and the
-    batch rows, one row per sale winning.  Applying the same rows again
-    changes nothing.
-    """
-    batch = _with_slice(batch.select(*[c for c in tables.SALE_COLUMNS]), slice_size)
-    touched = [str(r[SLICE]) for r in batch.select(SLICE).distinct().collect()]
-    if touched:
-        before = slices.read_as_of(spark, table, SLICE, version - 1, SILVER_SCHEMA, set(touched))
-        merged = _winners(before.unionByName(batch.select(*before.columns)))
-        slices.write_version(merged, table, SLICE, version)
-    slices.mark_committed(spark, table, version)
-    return touched
-
-
-def upsert_silver(spark: SparkSession, root: str, load_id: int, table: str,
-                  slice_size: int = DEFAULT_SLICE_SIZE) -> None:
-    """Bring the sliced Silver sales table to ``load_id``.
-
-    With no earlier version stored, the state as of the previous load is
-    built in full first; otherwise every sale received since the last version
-    stored is applied, so loads may be skipped.  A load already committed is
-    not applied again; one stopped half-way is redone, rewriting the same
-    slices with the same rows.
-    """
-    previous, load = _instants(spark, root, load_id)
-    done = slices.committed_versions(spark, table)
-    if load_id in done:
-        return
-    if previous is not None and not slices.version_before(spark, table, load_id):
-        base = _winners(_received(spark, root, None, calendar.instant_literal(previous.ran_at)))
-        slices.write_version(_with_slice(base, slice_size), table, SLICE, previous.load_id)
-        slices.mark_committed(spark, table, previous.load_id)
-    apply_sales(spark, _received_since(spark, root, slices.version_before(spark, table, load_id), load),
-                table, load_id, slice_size)
-
-
-def silver_sales_upsert(spark: SparkSession, root: str, load_id: int = 10,
-                        lake: str | None = None,
-                        slice_size: int = DEFAULT_SLICE_SIZE) -> DataFrame:
-    """Silver sales after upserting the sales received since the last load stored."""
-    table = lake_path(spark, root, "silver", "ventes_par_tranche", lake=lake)
-    upsert_silver(spark, root, load_id, table, slice_size)
-    return (slices.read_as_of(spark, table, SLICE, load_id, SILVER_SCHEMA)
-            .select(*tables.SILVER_SALE_COLUMNS))
-
-
-def _month_of(date: Column) -> Column:
-    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(NULL_MONTH))
-
-
-def _day_contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Per day, the signed count, amount sum and amount count of ``rows``."""
-    return rows.groupBy(F.to_date("date_vente").alias("date")).agg(
-        (F.count(F.lit(1)) * sign).alias("d_n"),
-        (F.coalesce(F.sum("montant_total"), F.lit(0)) * sign).alias("d_ca"),
-        (F.count("montant_total") * sign).alias("d_m"))
-
-
-def build_gold(spark: SparkSession, silver_table: str, gold_table: str, version: int) -> None:
-    """Write the whole sliced Gold table from the Silver state as of ``version``."""
-    silver = slices.read_as_of(spark, silver_table, SLICE, version, SILVER_SCHEMA)
-    full = aggregates.daily_figures(silver).select(
-        "date", "nb_ventes", "ca_total", "nb_montants", _month_of(F.col("date")).alias(MONTH))
-    slices.write_version(full, gold_table, MONTH, version)
-    slices.mark_committed(spark, gold_table, version)
-
-
-def adjust_gold(spark: SparkSession, keys: DataFrame, silver_table: str, gold_table: str,
-                version: int, slice_size: int = DEFAULT_SLICE_SIZE) -> None:
-    """Update the Gold days touched by the sales ``keys``, received since Gold's last version.
-
-    That version must be one of Silver's too.  A touched day gets the figures of the new or corrected sales added and
-    those of the rows they replaced taken away; only the months holding
-    touched days are rewritten.  Days left without sales are kept with a
-    zero count (so a month's slice is never empty) and are not shown.
+    stored = lots.stored_lots(spark, table)
+    if not stored and len(loads) > 1:
+        lots.apply_sales(spark, received(spark, root, loads[-2]), table, loads[-2].load_id)
+        stored = [loads[-2].load_id]
+    if stored and load_id < stored[0]:
+        return False
+    for before, load in zip([None, *loads], loads, strict=False):
+        if load.load_id not in stored and load.load_id > min(stored, default=0):
+            lots.apply_sales(spark, received(spark, root, load, before), table, load.load_id)
+    return True
+
+
+def silver_sales_upsert(spark: SparkSession, root: str, load_id: int = 10, lake: str | None = None) -> DataFrame:
+    """Silver sales after upserting the sales received since the last load stored.
+
+    A load before the first one stored is worked out from the feed.
     """
-    keys = _with_slice(keys.select("vente_id").distinct(), slice_size)
-    touched = {str(r[SLICE]) for r in keys.select(SLICE).distinct().collect()}
-    base = slices.version_before(spark, gold_table, version)
-    old_rows = slices.read_as_of(spark, silver_table, SLICE, base, SILVER_SCHEMA,
-                                 touched).join(keys, ["vente_id", SLICE], "left_semi")
-    new_rows = slices.read_as_of(spark, silver_table, SLICE, version, SILVER_SCHEMA,
-                                 touched).join(keys, ["vente_id", SLICE], "left_semi")
-    deltas = (_day_contributions(new_rows, 1).unionByName(_day_contributions(old_rows, -1))
-              .groupBy("date").agg(F.sum("d_n").alias("d_n"), F.sum("d_ca").alias("d_ca"),
-                                   F.sum("d_m").alias("d_m")))
-    touched_months = [r[MONTH] for r in deltas.select(_month_of(F.col("date")).alias(MONTH))
-                      .distinct().collect()]
-    if touched_months:
-        current = slices.read_as_of(spark, gold_table, MONTH, base, GOLD_SCHEMA,
-                                    set(touched_months))
-        joined = current.join(deltas, current["date"].eqNullSafe(deltas["date"]), "full_outer")
-        day = F.coalesce(current["date"], deltas["date"])
-        n = F.coalesce(F.col("nb_ventes"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0))
-        m = F.coalesce(F.col("nb_montants"), F.lit(0)) + F.coalesce(F.col("d_m"), F.lit(0))
-        ca = F.coalesce(F.col("ca_total"), F.lit(0)) + F.coalesce(F.col("d_ca"), F.lit(0))
-        updated = joined.select(
-            day.alias("date"), n.cast("bigint").alias("nb_ventes"),
-            F.when(m > 0, ca).cast("decimal(28,2)").alias("ca_total"),
-            m.cast("bigint").alias("nb_montants"), _month_of(day).alias(MONTH))
-        slices.write_version(updated, gold_table, MONTH, version)
-    slices.mark_committed(spark, gold_table, version)
-
-
-def refresh_gold(spark: SparkSession, root: str, load_id: int, silver_table: str,
-                 gold_table: str, slice_size: int = DEFAULT_SLICE_SIZE) -> None:
-    """Bring Silver and the sliced Gold daily table to ``load_id``."""
-    _, load = _instants(spark, root, load_id)
-    upsert_silver(spark, root, load_id, silver_table, slice_size)
-    if load_id in slices.committed_versions(spark, gold_table):
-        return
-    stored = slices.version_before(spark, gold_table, load_id)
-    if not stored:
-        stored = slices.version_before(spark, silver_table, load_id)
-        if stored:
-            build_gold(spark, silver_table, gold_table, stored)
-    keys = _received_since(spark, root, stored, load)
-    adjust_gold(spark, keys, silver_table, gold_table, load_id, slice_size)
-
-
-def read_gold(spark: SparkSession, gold_table: str, version: int) -> DataFrame:
-    """The Gold daily table as of ``version``, days with sales only, by date."""
-    stored = slices.read_as_of(spark, gold_table, MONTH, version, GOLD_SCHEMA)
-    return (stored.where(F.col("nb_ventes") > 0)
-            .select("date", "nb_ventes", "ca_total",
-                    aggregates.mean_from_sum(F.col("ca_total"), F.col("nb_montants"))
-                    .alias("panier_moyen"))
-            .orderBy(F.col("date").asc_nulls_first()))
+    table = lake_path(spark, root, "silver", "ventes_par_chargement", lake=lake)
+    if upsert_silver(spark, root, load_id, table):
+        sales = lots.sales_as_of(spark, table, load_id)
+    else:
+        sales = lots.winners(received(spark, root, calendar.load_info(spark, root, load_id)))
+    return sales.select(*tables.SILVER_SALE_COLUMNS)
 
 
-def incremental_gold_refresh(spark: SparkSession, root: str, load_id: int = 10,
-                             lake: str | None = None,
-                             slice_size: int = DEFAULT_SLICE_SIZE) -> DataFrame:
+def incremental_gold_refresh(spark: SparkSession, root: str, load_id: int = 10, lake: str | None = None) -> DataFrame:
     """Gold daily sales after refreshing only the days touched by a load."""
-    silver_table = lake_path(spark, root, "silver", "ventes_par_tranche", lake=lake)
-    gold_table = lake_path(spark, root, "gold", "ventes_quotidiennes_par_mois", lake=lake)
-    refresh_gold(spark, root, load_id, silver_table, gold_table, slice_size)
-    return read_gold(spark, gold_table, load_id)
+    sales_table = lake_path(spark, root, "silver", "ventes_par_chargement", lake=lake)
+    gold_table = lake_path(spark, root, "gold", "ventes_quotidiennes_par_chargement", lake=lake)
+    if not upsert_silver(spark, root, load_id, sales_table):
+        sales = lots.winners(received(spark, root, calendar.load_info(spark, root, load_id)))
+        return aggregates.gold_daily(sales).orderBy(F.col("date").asc_nulls_first())
+    for lot in lots.stored_lots(spark, sales_table):
+        if lot <= load_id:
+            lots.refresh_gold(spark, sales_table, gold_table, lot)
+    return lots.read_gold(spark, gold_table, load_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.similarity import most_similar_sets
-from strata.plans.silver import silver_sales_frame
+from strata.plans.silver import silver_sales
 
 WALK_IN_ACCOUNT = 1  # shared by all shoppers without an account, so it says nothing about taste
 
@@ -16,7 +16,7 @@ def products_bought_together(spark: SparkSession, root: str, k: int = 5) -> Data
 
     Buyers are distinct customers; ``similarite`` is the share of the buyers of either product who bought both.
     """
-    buyers = silver_sales_frame(spark, root).where(F.col("client_id") != WALK_IN_ACCOUNT)
+    buyers = silver_sales(spark, root).where(F.col("client_id") != WALK_IN_ACCOUNT)
     return most_similar_sets(buyers, "produit_id", "client_id", k).select(
         F.col("item").alias("produit_id"), F.col("rank").alias("rang"), F.col("other").alias("produit_associe"),
         F.col("common").alias("communs"), F.col("similarity").alias("similarite"))

@@ -2,42 +2,49 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import text
 from strata.operators import aggregates, cleaning
+from strata.plans import lots
 from strata.plans.lake import lake_path
 from strata.sources import layers, tables
 
 
-def clean_sales_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Silver sales computed from the feed (lazy; nothing written)."""
-    return cleaning.clean_sales(tables.sales(spark, root))
+#: Feed files that each sales table was last found up to date with, to spare repeated looks.
+_SEEN_FILES: dict[str, tuple] = {}
 
 
-def silver_sales(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Type and deduplicate the whole sales feed into the Silver sales table.
+def sales_table(spark: SparkSession, root: str, lake: str | None = None) -> tuple[str, int]:
+    """The stored Silver sales, brought up to date with the feed, and their last lot.
 
-    Exactly one row per ``vente_id``: the latest correction wins.  The table
-    is written to ``silver/ventes`` of the lake once and read back.
+    Lots are numbered by the latest arrival they hold, in microseconds, so what arrived since is a filter
+    on the feed's arrival time.
     """
-    path = lake_path(spark, root, "silver", "ventes", lake=lake)
-    if not layers.is_committed(spark, path):
-        layers.write_table(clean_sales_from_feed(spark, root), path)
-    return layers.read_table(spark, path)
+    table = lake_path(spark, root, "silver", "ventes", lake=lake)
+    done = max(lots.stored_lots(spark, table), default=None)
+    files = layers.file_state(spark, tables.table_path(root, tables.SALES))
+    if done is None or _SEEN_FILES.get(table) != files:
+        arrived = tables.sales(spark, root)
+        if done is not None:
+            arrived = arrived.where(F.col("recu_le") > F.timestamp_micros(F.lit(done)))
+        latest = arrived.agg(F.max(F.unix_micros("recu_le"))).first()[0]
+        if done is None or latest is not None:
+            done = latest or 0
+            lots.apply_sales(spark, arrived, table, done)
+        _SEEN_FILES[table] = files
+    return table, done
 
 
-def silver_sales_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The stored Silver sales table, which Gold and the analytics read.
+def silver_sales(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Type and deduplicate the whole sales feed into the Silver sales table.
 
-    It is built from the feed the first time it is needed; later jobs read it
-    (with their filters and columns pushed into the scan) instead of
-    deduplicating the whole feed again.
+    Exactly one row per ``vente_id``: the latest correction wins.  What the feed delivered since the last
+    time is merged into the stored table first; Gold and the analytics read that table, with their filters
+    and columns pushed into the scan.
     """
-    return silver_sales(spark, root)
+    return lots.sales_as_of(spark, *sales_table(spark, root, lake)).select(*tables.SILVER_SALE_COLUMNS)
 
 
 def dedup_customers(spark: SparkSession, root: str, load_id: int = 10) -> DataFrame:
@@ -64,10 +71,9 @@ def silver_customers(spark: SparkSession, root: str, load_id: int = 10,
 
     Rows without ``client_id`` go to ``quarantine/clients_sans_cle``; the
     counts before and after each cleaning step go to
-    ``silver/clients_comptes``.  The counts are observed while the Silver
-    table is written, so the extract is cleaned once; the quarantine is a
-    separate, filtered read of the keyless rows.  The counts table is written
-    last, so its presence means the load is complete.
+    ``silver/clients_comptes``.  All counts are taken from stored rows, so tasks that
+    ran twice cannot change them.  The counts table is written last, so its presence
+    means the load is complete.
     """
     base = lake_path(spark, root, "silver", lake=lake)
     target = f"{base}/clients/load_id={load_id}"
@@ -76,22 +82,14 @@ def silver_customers(spark: SparkSession, root: str, load_id: int = 10,
         extract = tables.extract_of_load(spark, root, load_id)
         layers.write_table(cleaning.rows_without_key(extract),
                            f"{base}/quarantine/clients_sans_cle/load_id={load_id}")
-        raw, deduped, kept = (Observation(f"{step}_{uuid.uuid4().hex}")
-                              for step in ("bronze", "dedup", "silver"))
-        observed = extract.observe(
-            raw, F.count(F.lit(1)).alias("lignes_bronze"),
-            F.count_if(F.col("client_id").isNull()).alias("rejets_cle"))
-        unique = cleaning.dedup_customers(observed).observe(
-            deduped, F.count(F.lit(1)).alias("lignes_dedup"))
-        clean = cleaning.keep_valid_emails(cleaning.standardise_names(unique)).observe(
-            kept, F.count(F.lit(1)).alias("lignes_silver"))
-        layers.write_table(clean, target)
-        n = {**raw.get, **deduped.get, **kept.get}
-        counts = spark.createDataFrame(
-            [(n["lignes_bronze"], n["rejets_cle"], n["lignes_dedup"],
-              n["lignes_dedup"] - n["lignes_silver"], n["lignes_silver"])],
-            "lignes_bronze long, rejets_cle long, lignes_dedup long, rejets_email long, "
-            "lignes_silver long")
+        layers.write_table(cleaning.clean_customers(extract), target)
+        raw = extract.agg(F.count(F.lit(1)).alias("lignes_bronze"),
+                          F.count_if(F.col("client_id").isNull()).alias("rejets_cle"),
+                          F.count_distinct("client_id").alias("lignes_dedup"))
+        kept = layers.read_table(spark, target).agg(F.count(F.lit(1)).alias("lignes_silver"))
+        counts = aggregates.side_by_side(raw, kept).select(
+            "lignes_bronze", "rejets_cle", "lignes_dedup",
+            (F.col("lignes_dedup") - F.col("lignes_silver")).alias("rejets_email"), "lignes_silver")
         layers.write_table(counts.coalesce(1), counts_path)
     return layers.read_table(spark, target)
 

@@ -104,13 +104,20 @@ def _source_signature(spark: SparkSession, source_root: str) -> str:
 def lake_root(spark: SparkSession, source_root: str) -> str:
     """Default folder for the layers built from the sources under ``source_root``.
 
-    It lies in the shared folder.  Each set of sources (their location and the
+    The setting ``spark.strata.lake`` names a lasting place: there the layers stay
+    over deliveries and releases, and jobs add what has arrived since.
+
+    Without it the lake lies in the shared folder.  Each set of sources (their location and the
     state of their files) and each version of the code gets its own lake, so
     runs over different or changed inputs, or by different code, never share
     tables, while a rerun of the same job finds the tables its earlier attempt
     committed.
     """
     located = source_root if "://" in source_root else os.path.abspath(source_root)
+    lasting = spark.conf.get("spark.strata.lake", None)
+    if lasting:
+        shared_dir(spark)
+        return f"{lasting.rstrip('/')}/{hashlib.sha1(located.encode()).hexdigest()[:12]}"
     key = f"{located}#{_source_signature(spark, source_root)}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/lake-{digest}-{_code_fingerprint()}"

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources import tables
+from strata.sources import layers, tables
 
 
 @dataclass(frozen=True)
@@ -31,19 +31,6 @@ def _as_utc(value: dt.datetime) -> dt.datetime:
 _CACHE: dict[tuple, list[Load]] = {}
 
 
-def _file_state(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return ()
-    files = fs.listStatus(hadoop_path) if fs.getFileStatus(hadoop_path).isDirectory() \
-        else [fs.getFileStatus(hadoop_path)]
-    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime())
-                        for f in files))
-
-
 def read_loads(spark: SparkSession, root: str, up_to: int | None = None) -> list[Load]:
     """Loads in load order, optionally only those up to ``up_to``.
 
@@ -52,7 +39,7 @@ def read_loads(spark: SparkSession, root: str, up_to: int | None = None) -> list
     when its files change.
     """
     path = tables.table_path(root, tables.LOADS)
-    key = (path, _file_state(spark, path), up_to)
+    key = (path, layers.file_state(spark, path), up_to)
     if key not in _CACHE:
         _CACHE[key] = _read_loads(spark, root, up_to)
     return list(_CACHE[key])

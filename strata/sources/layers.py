@@ -33,6 +33,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files of a table (one listing, nothing read)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    files = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix``."""
     fs, p = _fs_path(spark, path)

@@ -7,26 +7,23 @@ committed micro-batch; outputs are written so that a replayed micro-batch
 rewrites exactly what it wrote before:
 
 * the Bronze copy uses the file sink, whose log commits each batch once;
-* first-arrival deduplication keeps each passed-on sale in a table sliced by
-  key range, written once per micro-batch, and drops later arrivals by an
-  anti join on the slices a batch touches;
-* the daily table and the revenue windows are sliced, versioned tables
-  (:mod:`strata.sources.slices`) updated by ``foreachBatch``, one version
-  per micro-batch, so a replayed batch rewrites the same version.
+* every other job stores what a micro-batch adds as a partition of its own
+  (``lot=<n>``), which a replayed batch writes again with the same rows:
+  sales passed on for the first time, corrected sales and the days they
+  touch (:mod:`strata.plans.lots`), and what a batch adds to each window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import clock
 from strata.operators.dedup import first_per_key
 from strata.operators.lineage import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEM, SOURCE_TABLE
-from strata.plans import incremental
-from strata.sources import slices, tables
+from strata.plans import lots
+from strata.plans.lots import LOT
+from strata.sources import layers, tables
 
 SALES_SCHEMA = ", ".join(f"{c} {t}" for c, t in tables.EXPECTED_SCHEMAS[tables.SALES])
 
@@ -58,39 +55,22 @@ def ingest_bronze(feed: DataFrame, target: str, checkpoint: str,
                   .outputMode("append"), checkpoint)
 
 
-SEEN_SCHEMA = SALES_SCHEMA + ", tranche bigint, lot int"
+SEEN_SCHEMA = f"{SALES_SCHEMA}, {LOT} bigint"
 
 
-def first_arrivals_of_batch(spark: SparkSession, batch: DataFrame, seen_table: str,
-                            version: int,
-                            slice_size: int = incremental.DEFAULT_SLICE_SIZE) -> DataFrame:
+def first_arrivals_of_batch(spark: SparkSession, batch: DataFrame, seen_table: str, lot: int) -> DataFrame:
     """Store and return the sales of ``batch`` arriving for the first time.
 
     Within the batch each sale's earliest arrival (then earliest creation)
-    is kept; sales already passed on by an earlier batch are dropped by an
-    anti join against the stored first arrivals of the key slices the batch
-    touches.  The batch's rows are stored as lot ``version`` (a replayed
-    batch rewrites the same lot), so seen keys are kept for the whole stream
-    and across restarts.
+    is kept; sales passed on by an earlier batch are dropped by an anti join
+    on their keys, which are kept for the whole stream and across restarts.
     """
-    winners = first_per_key(batch, ["vente_id"], [F.col("recu_le").asc_nulls_last(),
-                                                  F.col("created_at").asc_nulls_last()])
-    winners = winners.withColumn(
-        "tranche", F.floor(F.col("vente_id") / F.lit(slice_size)).cast("long"))
-    touched = [r["tranche"] for r in winners.select("tranche").distinct().collect()]
-    if not touched:
-        return spark.createDataFrame([], SALES_SCHEMA)
-    if slices.layers.path_exists(spark, seen_table):
-        seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_table)
-                .where(F.col("tranche").isin(touched) & (F.col("lot") < F.lit(version)))
-                .select("vente_id", "tranche"))
-        winners = winners.join(seen, ["vente_id", "tranche"], "left_anti")
-    (winners.repartition("tranche").withColumn("lot", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("tranche", "lot")
-     .parquet(seen_table))
-    return (spark.read.schema(SEEN_SCHEMA).parquet(seen_table)
-            .where(F.col("tranche").isin(touched) & (F.col("lot") == F.lit(version)))
-            .select(*tables.SALE_COLUMNS))
+    first = first_per_key(batch.select(*tables.SALE_COLUMNS), ["vente_id"],
+                          [F.col("recu_le").asc_nulls_last(), F.col("created_at").asc_nulls_last()])
+    seen = lots.read_lots(spark, seen_table, SEEN_SCHEMA, lot - 1).select("vente_id")
+    target = f"{seen_table}/{LOT}={lot}"
+    layers.write_table(first.join(seen, "vente_id", "left_anti").select(*tables.SALE_COLUMNS), target)
+    return spark.read.schema(SALES_SCHEMA).parquet(target)
 
 
 def deduplicate(feed: DataFrame, target: str, checkpoint: str) -> None:
@@ -107,19 +87,7 @@ def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(SEEN_SCHEMA).parquet(target).select(*tables.SALE_COLUMNS)
 
 
-def _per_batch(spark: SparkSession, marker_table: str,
-               apply: Callable[[DataFrame, int], None]):
-    """foreachBatch function applying ``apply(batch, version)`` once per batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in slices.committed_versions(spark, marker_table):
-            return
-        apply(batch, version)
-    return handle
-
-
-def maintain_daily(feed: DataFrame, silver_table: str, gold_table: str, checkpoint: str,
-                   slice_size: int = incremental.DEFAULT_SLICE_SIZE) -> None:
+def maintain_daily(feed: DataFrame, sales_table: str, gold_table: str, checkpoint: str) -> None:
     """Keep Silver sales and the Gold daily table up to date from the feed.
 
     Each micro-batch is merged into Silver (a correction replaces its sale)
@@ -127,26 +95,26 @@ def maintain_daily(feed: DataFrame, silver_table: str, gold_table: str, checkpoi
     """
     spark = feed.sparkSession
 
-    def apply(batch: DataFrame, version: int) -> None:
-        if version not in slices.committed_versions(spark, silver_table):
-            incremental.apply_sales(spark, batch, silver_table, version, slice_size)
-        incremental.adjust_gold(spark, batch, silver_table, gold_table, version, slice_size)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lot = batch_id + 1
+        if lot not in lots.stored_lots(spark, sales_table):
+            lots.apply_sales(spark, batch, sales_table, lot)
+        lots.refresh_gold(spark, sales_table, gold_table, lot)
 
-    run_available(feed.writeStream.foreachBatch(_per_batch(spark, gold_table, apply)),
-                  checkpoint)
+    run_available(feed.writeStream.foreachBatch(handle), checkpoint)
 
 
 def daily_table(spark: SparkSession, gold_table: str) -> DataFrame:
-    return incremental.read_gold(spark, gold_table, slices.latest_version(spark, gold_table))
+    return lots.read_gold(spark, gold_table, max(lots.stored_lots(spark, gold_table), default=0))
 
 
 # --- revenue windows ---------------------------------------------------------
 
 HOUR = clock.MICROS_PER_HOUR
-WINDOW_SCHEMA = "debut_us bigint, nb_ventes bigint, ca_total decimal(28,2), mois string"
+WINDOW_SCHEMA = f"debut_us bigint, nb_ventes bigint, ca_total decimal(28,2), {LOT} bigint"
 QUARANTINE_COLUMNS = ["vente_id", "date_vente", "montant_total", "recu_le", "fin_us"]
 QUARANTINE_SCHEMA = ("vente_id bigint, date_vente timestamp_ntz, montant_total decimal(18,2), "
-                     "recu_le timestamp, fin_us bigint, lot int")
+                     f"recu_le timestamp, fin_us bigint, {LOT} bigint")
 ALLOWED_LATENESS = 48 * HOUR
 
 
@@ -165,17 +133,17 @@ def _window_rows(rows: DataFrame, length: int, step: int) -> DataFrame:
         "__late": clock.instant_micros("recu_le") > end + F.lit(ALLOWED_LATENESS)})
 
 
-def _month_of(micros):
-    return F.date_format(F.date_from_unix_date(F.floor(micros / F.lit(clock.MICROS_PER_DAY))
-                                               .cast("int")), "yyyy-MM")
+def _added_to_windows(windowed: DataFrame) -> DataFrame:
+    """What the rows that are not late add to each window."""
+    return windowed.where(~F.col("__late")).groupBy("debut_us").agg(
+        F.count(F.lit(1)).alias("nb_ventes"),
+        F.sum("montant_total").cast("decimal(28,2)").alias("ca_total"))
 
 
-def _window_deltas(windowed: DataFrame) -> DataFrame:
-    counted = windowed.where(~F.col("__late"))
-    return counted.groupBy("debut_us").agg(
-        F.count(F.lit(1)).alias("nb_ventes"),
-        F.sum("montant_total").cast("decimal(28,2)").alias("ca_total")) \
-        .withColumn("mois", _month_of(F.col("debut_us")))
+def windows_as_of(spark: SparkSession, windows_table: str, lot: int) -> DataFrame:
+    """Every window with what the batches up to ``lot`` added to it; revenue stays NULL without amounts."""
+    return lots.read_lots(spark, windows_table, WINDOW_SCHEMA, lot).groupBy("debut_us").agg(
+        F.sum("nb_ventes").alias("nb_ventes"), F.sum("ca_total").cast("decimal(28,2)").alias("ca_total"))
 
 
 def maintain_windows(feed: DataFrame, windows_table: str, checkpoint: str,
@@ -198,28 +166,25 @@ def maintain_windows(feed: DataFrame, windows_table: str, checkpoint: str,
     step = step_minutes * clock.MICROS_PER_MINUTE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        lot = batch_id + 1
         counted = batch if first_arrivals is None else \
-            first_arrivals_of_batch(spark, batch, first_arrivals, version)
+            first_arrivals_of_batch(spark, batch, first_arrivals, lot)
         windowed = _window_rows(counted, length, step).persist()
         try:
             if quarantine is not None:
-                late = windowed.where(F.col("__late")).select(*QUARANTINE_COLUMNS)
-                (late.withColumn("lot", F.lit(version)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("lot")
-                 .parquet(quarantine))
-            slices.add_into(spark, windows_table, "mois", _window_deltas(windowed),
-                            ["debut_us"], ["nb_ventes", "ca_total"], version, WINDOW_SCHEMA)
+                layers.write_table(windowed.where(F.col("__late")).select(*QUARANTINE_COLUMNS),
+                                   f"{quarantine}/{LOT}={lot}")
+            layers.write_table(_added_to_windows(windowed), f"{windows_table}/{LOT}={lot}")
         finally:
             windowed.unpersist()
         if closed is not None:
-            _emit_closed(spark, batch, windows_table, closed, version, length)
+            _emit_closed(spark, batch, windows_table, closed, lot, length)
 
     run_available(feed.writeStream.foreachBatch(handle), checkpoint)
 
 
 def _emit_closed(spark: SparkSession, batch: DataFrame, windows_table: str, closed: str,
-                 version: int, length: int) -> None:
+                 lot: int, length: int) -> None:
     """Write the windows that this batch closed.
 
     Later batches hold later arrivals only, so a window whose closing time lies
@@ -232,27 +197,20 @@ def _emit_closed(spark: SparkSession, batch: DataFrame, windows_table: str, clos
     # A row arriving exactly 48 hours after its window's end still counts, so
     # a window is closed only when the latest arrival is strictly later.
     cutoff = last_arrival - ALLOWED_LATENESS - length
-    stored = slices.read_as_of(spark, windows_table, "mois", version, WINDOW_SCHEMA)
-    newly = stored.where(F.col("debut_us") < F.lit(cutoff))
-    if slices.layers.path_exists(spark, closed):
-        earlier = (spark.read.schema(WINDOW_SCHEMA + ", lot int").parquet(closed)
-                   .where(F.col("lot") < F.lit(version))
-                   .select("debut_us"))
-        newly = newly.join(earlier, "debut_us", "left_anti")
-    (newly.withColumn("lot", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("lot").parquet(closed))
+    earlier = lots.read_lots(spark, closed, WINDOW_SCHEMA, lot - 1).select("debut_us")
+    newly = windows_as_of(spark, windows_table, lot).where(F.col("debut_us") < F.lit(cutoff))
+    layers.write_table(newly.join(earlier, "debut_us", "left_anti"), f"{closed}/{LOT}={lot}")
 
 
 def windows_frame(spark: SparkSession, windows_table: str, length_minutes: int) -> DataFrame:
     """Stored windows as rows: start, end, sales and revenue."""
-    return _as_rows(slices.read_as_of(spark, windows_table, "mois",
-                                      slices.latest_version(spark, windows_table), WINDOW_SCHEMA),
-                    length_minutes)
+    last = max(lots.stored_lots(spark, windows_table), default=0)
+    return _as_rows(windows_as_of(spark, windows_table, last), length_minutes)
 
 
 def closed_windows(spark: SparkSession, closed: str, length_minutes: int) -> DataFrame:
     """The windows written on closing by :func:`maintain_windows`, as the same rows."""
-    return _as_rows(spark.read.schema(WINDOW_SCHEMA + ", lot int").parquet(closed), length_minutes)
+    return _as_rows(spark.read.schema(WINDOW_SCHEMA).parquet(closed), length_minutes)
 
 
 def _as_rows(stored: DataFrame, length_minutes: int) -> DataFrame:

@@ -41,16 +41,16 @@ def test_schema_check_reports_every_mismatch(spark):
 
 def test_quality_split_is_whole(spark, medium_root):
     passed, rejected = audit.split_sales(spark, medium_root)
-    from strata.plans.silver import silver_sales_frame
-    assert passed.count() + rejected.count() == silver_sales_frame(spark, medium_root).count()
+    from strata.plans.silver import silver_sales
+    assert passed.count() + rejected.count() == silver_sales(spark, medium_root).count()
 
 
 def test_stored_passed_and_rejected_sales_partition_silver(spark, medium_root, tmp_path):
-    from strata.plans.silver import silver_sales_frame
+    from strata.plans.silver import silver_sales
     lake = str(tmp_path)
     rejected = audit.quality_rejects(spark, medium_root, lake)
     passed = audit.passed_sales(spark, medium_root, lake)
-    total = silver_sales_frame(spark, medium_root).count()
+    total = silver_sales(spark, medium_root).count()
     assert rejected.count() + passed.count() == total
     assert rejected.join(passed, "vente_id").count() == 0
 

@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from strata.plans import incremental, reference_sql
@@ -18,20 +16,17 @@ def test_matches_sql(spark, request, scale, name, job):
 
 
 def test_load_by_load_equals_full_build(spark, medium_root, tmp_path):
-    # Small slices so that several slices exist and loads touch only some.
     lake = str(tmp_path / "lake")
     for load_id in range(1, 11):
         gold = normalise(spark_rows(incremental.incremental_gold_refresh(
-            spark, medium_root, load_id, lake=lake, slice_size=2000)))
-    again = incremental.incremental_gold_refresh(spark, medium_root, 10, lake=lake,
-                                                 slice_size=2000)
+            spark, medium_root, load_id, lake=lake)))
+    again = incremental.incremental_gold_refresh(spark, medium_root, 10, lake=lake)
     assert gold == normalise(spark_rows(again))
     fresh = incremental.incremental_gold_refresh(spark, medium_root, 10,
-                                                 lake=str(tmp_path / "other"), slice_size=2000)
+                                                 lake=str(tmp_path / "other"))
     assert gold == normalise(spark_rows(fresh))
-    silver = incremental.silver_sales_upsert(spark, medium_root, 10, lake=lake, slice_size=2000)
-    whole = incremental.silver_sales_upsert(spark, medium_root, 10, lake=str(tmp_path / "other"),
-                                            slice_size=2000)
+    silver = incremental.silver_sales_upsert(spark, medium_root, 10, lake=lake)
+    whole = incremental.silver_sales_upsert(spark, medium_root, 10, lake=str(tmp_path / "other"))
     assert normalise(spark_rows(silver)) == normalise(spark_rows(whole))
 
 
@@ -39,10 +34,8 @@ def test_skipped_and_late_loads_equal_a_fresh_build(spark, medium_root, tmp_path
     lake = str(tmp_path / "lake")
 
     def state(load_id, folder):
-        gold = incremental.incremental_gold_refresh(spark, medium_root, load_id, lake=folder,
-                                                    slice_size=2000)
-        silver = incremental.silver_sales_upsert(spark, medium_root, load_id, lake=folder,
-                                                 slice_size=2000)
+        gold = incremental.incremental_gold_refresh(spark, medium_root, load_id, lake=folder)
+        silver = incremental.silver_sales_upsert(spark, medium_root, load_id, lake=folder)
         return normalise(spark_rows(gold)), normalise(spark_rows(silver))
 
     for load_id in (5, 10, 7):
@@ -51,9 +44,41 @@ def test_skipped_and_late_loads_equal_a_fresh_build(spark, medium_root, tmp_path
     assert state(10, lake) == state(10, str(tmp_path / "fresh-10"))
 
 
-def test_each_slice_of_a_version_is_one_file(spark, medium_root, tmp_path):
-    lake = str(tmp_path / "lake")
-    incremental.silver_sales_upsert(spark, medium_root, 10, lake=lake, slice_size=2000)
-    per_folder = [sum(f.endswith(".parquet") for f in files)
-                  for folder, _, files in os.walk(lake) if "version=" in folder]
-    assert len(per_folder) > 2 and set(per_folder) == {1}
+def test_a_new_delivery_updates_stored_tables(spark, medium_root, tmp_path):
+    """The feed grows by one delivery: Silver and Gold of the same lake follow, storing only what changed."""
+    from pyspark.sql import functions as F
+
+    from strata.plans import audit, gold, silver
+    from strata.sources import layers, tables
+    root, lake = str(tmp_path / "sources"), str(tmp_path / "lake")
+    for name in tables.SOURCE_TABLES:
+        tables.read_source(spark, medium_root, name).write.parquet(tables.table_path(root, name)) \
+            if name != tables.SALES else None
+    feed = tables.sales(spark, medium_root)
+    late = F.col("recu_le") > "2025-12-01"
+    path = tables.table_path(root, tables.SALES)
+
+    def state(folder):
+        return [normalise(spark_rows(job(spark, root, lake=folder)))
+                for job in (silver.silver_sales, gold.gold_daily_sales, audit.passed_sales)]
+
+    feed.where(~late).write.parquet(path)
+    before = state(lake)
+    feed.where(late).write.mode("append").parquet(path)
+    after = state(lake)
+    assert after != before and after == state(str(tmp_path / "fresh")) == state(lake)
+    days = [layers.read_table(spark, f"{lake}/gold/ventes_quotidiennes").where(F.col("lot") == lot).count()
+            for lot in silver.lots.stored_lots(spark, f"{lake}/gold/ventes_quotidiennes")]
+    assert len(days) == 2 and days[1] < days[0] / 2
+
+
+def test_a_configured_lake_outlasts_changes_of_its_sources(spark, small_root, tmp_path):
+    from strata.session import lake_root
+    spark.conf.set("spark.strata.lake", str(tmp_path))
+    try:
+        spark.range(1).write.parquet(str(tmp_path / "sources" / "a.parquet"))
+        before = lake_root(spark, str(tmp_path / "sources"))
+        spark.range(1).write.parquet(str(tmp_path / "sources" / "b.parquet"))
+        assert lake_root(spark, str(tmp_path / "sources")) == before != lake_root(spark, small_root)
+    finally:
+        spark.conf.unset("spark.strata.lake")

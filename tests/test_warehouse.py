@@ -66,8 +66,8 @@ def test_approx_daily_customers_within_bounds(spark, medium_root):
 
 def test_approx_quantiles_rank_bound(spark, medium_root):
     from pyspark.sql import functions as F
-    from strata.plans.silver import silver_sales_frame
-    sales = silver_sales_frame(spark, medium_root).where(
+    from strata.plans.silver import silver_sales
+    sales = silver_sales(spark, medium_root).where(
         F.col("date_vente").isNotNull() & F.col("montant_total").isNotNull())
     amounts = {}
     for r in sales.select(F.date_format("date_vente", "yyyy-MM").alias("m"),
