@@ -104,18 +104,19 @@ def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 # --- sales joined to customer versions and products ------------------------
 
-def attach_customer_version(sales: DataFrame, dim: DataFrame) -> DataFrame:
+def attach_customer_version(sales: DataFrame, dim: DataFrame, hot: dict | None = None) -> DataFrame:
     """Each sale with the customer version valid on its sale date (or NULLs).
 
     An equi-join on the customer key with the validity interval as a join
-    condition; see :mod:`strata.operators.joins` for the hot customer keys.
+    condition; see :mod:`strata.operators.joins` for the hot customer keys,
+    which ``hot`` takes when ``sales`` is not a stored table.
     """
     versions = dim.select("client_id", "client_key", "segment", "ville",
                           F.col("date_debut").alias("__from"), F.col("date_fin").alias("__to"))
     sale_day = F.to_date("date_vente")
     valid = ((F.col("__from") <= sale_day)
              & (F.col("__to").isNull() | (sale_day <= F.col("__to"))))
-    return joins.join_splitting_hot_keys(sales, versions, "client_id", "vente_id", "left", valid) \
+    return joins.join_splitting_hot_keys(sales, versions, "client_id", "vente_id", "left", valid, hot) \
         .drop("__from", "__to")
 
 

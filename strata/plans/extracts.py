@@ -32,6 +32,11 @@ def parse_kind(spark: SparkSession, root: str, prefix: str) -> tuple[DataFrame,
     return csv_lines.parse_lines(_lines_of(spark, root, prefix), FILE_KINDS[prefix])
 
 
+def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejected lines of sales files, header and empty lines left out."""
+    return csv_lines.parse_lines(csv_lines.data_lines(lines), SALES_FILE_SCHEMA)
+
+
 def csv_scan_ventes(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed lines of the sales extract files as typed rows."""
     return parse_kind(spark, root, "ventes_")[0]
