@@ -1,19 +1,19 @@
 """Removal of lines that repeat or nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its five-word shingles.  All lines order their shingles in the same way, those with
-the rarest words first.  Two sets with a Jaccard similarity of t or more must then share a shingle among
-the first few of each, so only those few are looked up.  How far a shared shingle stands from the start,
-and how long the lines are, rules out most of the pairs that are left; the others are compared in full.
-
-Word counts and the shingles that different lines share are known to the tasks from maps of fixed size
-(see :mod:`strata.llm.buckets`).  Any order that all lines share gives the same result, so words that
-the maps confuse do no harm.
+A line is the set of its words, with repeats of a word numbered.  All lines order their words in the same way,
+the rarest of the corpus first.  Two sets with a Jaccard similarity of t or more must then share a word among
+the first few of each, so lines meet only in the buckets of those few.  How far the shared word stands from the
+start, how long both lines are, and a sketch of 128 bits that shows how many words must differ rule out nearly
+all other pairs.  Of the lines left, each is compared in full with the one closest to it, and with all others
+only if that one is not similar enough.
+
+Equal lines are one line from the first step on.  Crowded buckets are dealt into blocks and cells (see
+:mod:`strata.llm.buckets`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.buckets import Crowds, measure_crowds, whole_groups
-from strata.llm.shingles import batches_of, hash_words, mix, shingle_arrays
+from strata.llm.repeats import as_array, may_repeat, repeated_bitmap
+from strata.llm.shingles import batches_of, hash_words, mix
 from strata.session import shared_dir
 
-WORD_SLOTS = 1 << 18
-BLOCK_ROWS = 512  # lines compared with each other in one task
-COMPARED = 1 << 20  # shingles looked up at a time
+WORD_SLOTS = 1 << 20
+BLOCK_ROWS = 2048  # lines of a bucket compared with each other in one cell
+SENT_ROWS = 1 << 15
+NAMED = "doc_id long, line int, name long, size int, sketch_a long, sketch_b long, rare array<int>"
+MET = "key long, cell long, block long, size int, place int, name long, doc_id long, line int, sketch_a long, sketch_b long"
 
 
 def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -34,38 +37,39 @@ def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-@dataclass
-class Lines:
-    """Some lines that have words, with their shingle sets in one array."""
+def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some lines as hashes, those of one line together, and where each line's words begin.
 
-    docs: np.ndarray
-    places: np.ndarray
-    names: np.ndarray
-    shingles: np.ndarray
-    starts: np.ndarray
+    The second array numbers repeats within a line; hashes of repeated words differ by that number.
+    """
+    hashes, starts = hash_words(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)]
+    first = np.flatnonzero(new)
+    repeat = np.arange(len(hashes)) - np.repeat(first, np.diff(np.append(first, len(hashes))))
+    return hashes, np.where(repeat > 0, mix(hashes + repeat.astype(np.uint64)), hashes), starts
+
+
+def names_of(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each line: equal for lines of the same words."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(words)))
+    return mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
 
-    def rarest(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Where each line's rarest shingles begin and how many any similar line must share one of.
 
-        There are none for a line so short that only an equal one is similar enough.
-        """
-        sizes = np.diff(self.starts)
-        first = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-        return self.starts[:-1], np.where(sizes >= threshold * (sizes + 1) - 1e-9, first, 0)
+def sketches(words: np.ndarray, owner: np.ndarray, lines: int) -> np.ndarray:
+    """128 bits for each line, of which every word sets one."""
+    bits = np.unique(owner * 128 + (words >> np.uint64(57)).astype(np.int64))
+    out = np.zeros(2 * lines, dtype=np.uint64)
+    np.add.at(out, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+    return out.view(np.int64).reshape(lines, 2)
 
 
-def read_lines(batch: pa.RecordBatch, words: int, rarity: np.ndarray) -> Iterator[Lines]:
-    """The lines of a batch of documents (id and text), some at a time."""
-    split = [text.split("\n") for text in batch.column(1).to_pylist()]
-    counts = np.array([len(lines) for lines in split], dtype=np.int64)
-    docs = np.repeat(batch.column(0).to_numpy(), counts)
-    places = counted_ranges(np.zeros(len(split), dtype=np.int64), counts).astype(np.int32)
-    done = 0
-    for part in batches_of([line for lines in split for line in lines]):
-        shingles, starts, names = shingle_arrays(part, words, rarity)
-        full = np.flatnonzero(np.diff(starts))
-        yield Lines(docs[done + full], places[done + full], names[full], shingles, np.append(starts[full], starts[-1]))
-        done += len(part)
+def rarest_needed(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """How many of its rarest words each line must look up; none if only an equal line is similar enough."""
+    first = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
+    return np.where(sizes >= threshold * (sizes + 1) - 1e-9, first, 0)
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:
@@ -88,152 +92,200 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return out
 
 
-def similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+def name_lines(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """One row (``NAMED``) for every line with words; ``rare`` holds the words by which it meets others."""
+    for batch in batches:
+        split = [text.split("\n") for text in batch.column(1).to_pylist()]
+        counts = np.array([len(lines) for lines in split], dtype=np.int64)
+        docs = np.repeat(batch.column(0).to_numpy(), counts)
+        places = counted_ranges(np.zeros(len(split), dtype=np.int64), counts).astype(np.int32)
+        done = 0
+        for part in batches_of([line for lines in split for line in lines]):
+            plain, words, starts = line_words(part)
+            sizes = np.diff(starts)
+            owner = np.repeat(np.arange(len(part)), sizes)
+            classes = rarity[plain & np.uint64(WORD_SLOTS - 1)].astype(np.uint64)
+            ranked = np.sort(owner.astype(np.uint64) << np.uint64(32) | classes << np.uint64(28) | words >> np.uint64(36))
+            full = np.flatnonzero(sizes)
+            needed = rarest_needed(sizes[full], threshold)
+            rare = ranked[counted_ranges(starts[full], needed)].astype(np.uint32).view(np.int32)
+            sketch = sketches(words, owner, len(part))[full]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[done + full]), pa.array(places[done + full]), pa.array(names_of(words, starts)[full]),
+                 pa.array(sizes[full].astype(np.int32)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)), pa.int32()), pa.array(rare))],
+                names=["doc_id", "line", "name", "size", "sketch_a", "sketch_b", "rare"])
+            done += len(part)
+
+
+def meet(batches: Iterator[pa.RecordBatch], known: Crowds) -> Iterator[pa.RecordBatch]:
+    """One row (``MET``) for every cell in which a line meets others.
+
+    ``place`` is twice that of the shared word, plus one for lines to be ``judged`` rather than compared with only.
+    """
+    for whole in batches:
+        for at in range(0, whole.num_rows, SENT_ROWS // 8):
+            batch = whole.slice(at, SENT_ROWS // 8)
+            rare, judged = batch.column("rare"), batch.column("judged").to_numpy(zero_copy_only=False)
+            counts, drawn = rare.value_lengths().to_numpy(), rare.flatten()
+            keys = mix(drawn.fill_null(0).to_numpy().view(np.uint32).astype(np.uint64))
+            line, place = np.repeat(np.arange(len(counts)), counts), counted_ranges(np.zeros_like(counts), counts)
+            crowd = np.where(drawn.is_valid().to_numpy(zero_copy_only=False), known.of(keys), 0).astype(np.int64)
+            shared = np.flatnonzero(crowd > 0)
+            blocks = 1 << (crowd[shared] - 1)
+            other = counted_ranges(np.zeros(len(blocks), dtype=np.int64), blocks)
+            shared, blocks = np.repeat(shared, blocks), np.repeat(blocks, blocks)
+            line, place = line[shared], place[shared]
+            own = batch.column("name").to_numpy()[line] % blocks
+            taken = {name: batch.column(name).take(pa.array(line)) for name in
+                     ("size", "name", "doc_id", "line", "sketch_a", "sketch_b")}
+            yield pa.RecordBatch.from_pydict({
+                "key": keys[shared].view(np.int64), "cell": np.minimum(own, other) * blocks + np.maximum(own, other),
+                "block": np.where(own == other, -1, own), "place": (place * 2 + judged[line]).astype(np.int32), **taken}).select(
+                    [field.split()[0] for field in MET.split(", ")])
+
+
+def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of rows that may be similar: the later line, the earlier one, and how many words differ at least.
+
+    ``cuts`` says where cells begin; their rows are sorted by size.  A cell for two blocks compares across them.
+    """
+    size, place, block, name, doc, line = (table[c].to_numpy() for c in ("size", "place", "block", "name", "doc_id", "line"))
+    judged, place = place & 1 == 1, place >> 1
+    sketch = [table[c].to_numpy().view(np.uint64) for c in ("sketch_a", "sketch_b")]
+    ends = np.repeat(cuts[1:], np.diff(cuts))
+    left = np.arange(len(size))
+    step = 1
+    while len(left):
+        left = left[left + step < ends[left]]
+        left = left[size[left] >= threshold * size[left + step] - 1e-9]  # later rows are longer still
+        right = left + step
+        both = size[left].astype(np.int64) + size[right]
+        common = np.minimum(size[left] - place[left], size[right] - place[right])
+        differ = sum(np.bitwise_count(s[left] ^ s[right]).astype(np.int64) for s in sketch)
+        fit = ((common >= threshold / (1 + threshold) * both - 1e-6)
+               & (differ <= (1 - threshold) / (1 + threshold) * both + 1e-6)
+               & ((block[left] < 0) | (block[left] != block[right])) & (name[left] != name[right]))
+        a, b = left[fit], right[fit]
+        first = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
+        late, early = np.where(first, b, a), np.where(first, a, b)
+        yield late[judged[late]], early[judged[late]], differ[fit][judged[late]]
+        step += 1
+
+
+def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, closest: bool) -> Iterator[pa.RecordBatch]:
+    """Possible pairs (``name``, ``earlier``, ``differ``) of each cell; with ``closest`` one for each later line."""
+    for table, cuts in whole_groups(batches, ["key", "cell"]):
+        names = table["name"].to_numpy()
+        best = np.full(len(names), np.iinfo(np.int64).max)
+        for late, early, differ in later_and_earlier(table, cuts, threshold):
+            if closest:
+                np.minimum.at(best, late, differ << 32 | early)
+            elif len(late):
+                yield pa.RecordBatch.from_arrays([pa.array(names[late]), pa.array(names[early]), pa.array(differ)],
+                                                 names=["name", "earlier", "differ"])
+        found = np.flatnonzero(best < np.iinfo(np.int64).max)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names[found]), pa.array(names[best[found] & 0xFFFFFFFF]), pa.array(best[found] >> 32)],
+            names=["name", "earlier", "differ"])
+
+
+def possible_pairs(lines: DataFrame, threshold: float, closest: bool) -> DataFrame:
+    """The pairs of distinct ``lines`` that their buckets, lengths and sketches do not rule out.
+
+    Only lines marked ``judged`` are the later one of a pair.
+    """
+    keys = lines.select(F.explode("rare").alias("rare")).where("rare is not null").groupBy("rare").agg(F.count(F.lit(1)).alias("size"))
+    mixed = keys.where("size > 1").mapInArrow(_mix_keys, "key long, size long")
+    known = lines.sparkSession.sparkContext.broadcast(measure_crowds(mixed.checkpoint(), BLOCK_ROWS))
+    met = lines.mapInArrow(lambda batches: meet(batches, known.value), MET)
+    return (met.repartition("key", "cell").sortWithinPartitions("key", "cell", "size")
+            .mapInArrow(lambda batches: find_pairs(batches, threshold, closest), "name long, earlier long, differ long"))
+
+
+def _mix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = mix(batch.column(0).to_numpy().astype(np.uint32).astype(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1)], names=["key", "size"])
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``name``, ``earlier``) whose words have a Jaccard similarity of ``threshold`` or more.
+
+    The words are read from the texts again, for the lines of the pairs only.
+    """
+    wanted = pairs.select(F.explode(F.array("name", "earlier")).alias("name")).distinct().withColumn("n", F.lit(2))
+    asked = texts.sparkSession.sparkContext.broadcast(as_array(repeated_bitmap(wanted, "name", counted="n")))
+
+    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batches_of([line for text in batch["text"].to_pylist() for line in text.split("\n")]):
+                _, words, starts = line_words(part)
+                names, at = np.unique(names_of(words, starts), return_index=True)
+                chosen = may_repeat(names.view(np.uint64), asked.value)
+                names, at = names[chosen], at[chosen]
+                counts = np.diff(starts)[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
+                        pa.array(words[counted_ranges(starts[at], counts)].view(np.int64)))], names=["name", "words"])
+
+    words = texts.select("text").mapInArrow(read_words, "name long, words array<long>").join(
+        wanted.select("name"), "name", "left_semi").groupBy("name").agg(F.any_value("words").alias("words"))
+    common = F.size(F.array_intersect("words", "others"))
+    return (pairs.join(words, "name").join(words.toDF("earlier", "others"), "earlier")
+            .where(common >= threshold * (F.size("words") + F.size("others") - common) - 1e-9).select("name", "earlier"))
+
+
+def similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id``, ``line`` (from 0) and ``exact``.
 
     Lines are in the order of their document's id, then of their place in it.  A line is listed if any
-    earlier line, listed or not, has the same shingles (``exact``) or a Jaccard similarity of
-    ``threshold`` or more.  Lines without words are never listed, nor are those of rows without an id.
-    Repeated rows of one id count as one document whose lines come at the same place.
+    earlier line, listed or not, has the same words (``exact``) or a Jaccard similarity of ``threshold`` or
+    more.  Words are what stands between white space, in small letters.  Lines without words are never
+    listed, nor are those of rows without an id.  Repeated rows of one id count as one document whose lines
+    come at the same place.  An empty table gives no rows, and other columns are not read, whatever their names.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
     rarity = spark.sparkContext.broadcast(word_rarity(texts))
-
-    def name_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
-        for batch in batches:
-            for lines in read_lines(batch, words, rarity.value):
-                distinct, at = np.unique(lines.names, return_index=True)
-                new = np.zeros(len(lines.names), dtype=bool)
-                new[at] = [name not in sent for name in distinct.tolist()]
-                sent.update(distinct.tolist())
-                starts, counts = lines.rarest(threshold)
-                counts = np.where(new, counts, 0)
-                keys = mix(lines.shingles[counted_ranges(starts, counts)].astype(np.uint64)).view(np.int64)
-                first = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(keys))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.docs), pa.array(lines.places), pa.array(lines.names), first],
-                    names=["doc_id", "line", "name", "first"])
-
-    named = texts.mapInArrow(name_lines, "doc_id long, line int, name long, first array<long>").checkpoint()
-    drawn = named.select("name", F.explode("first").alias("key"))
-    # Shingles of one line and its copies only are no reason to compare anything.
-    sizes = (drawn.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("name").alias("low"), F.max("name").alias("high"))
-             .where("low != high").select("key", "size"))
-    known = spark.sparkContext.broadcast(measure_crowds(sizes.checkpoint(), BLOCK_ROWS))
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earliest: dict[int, tuple[int, int]] = {}
-        for batch in batches:
-            for lines in read_lines(batch, words, rarity.value):
-                yield meetings(lines, threshold, known.value, earliest)
-
-    met = texts.mapInArrow(meet, "key long, cell long, block long, name long, doc_id long, line int, place int, rest binary")
-    near = (met.repartition("key", "cell").sortWithinPartitions("key", "cell")
-            .mapInArrow(lambda batches: find_later(batches, threshold), "name long").distinct())
-
-    groups = (named.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .join(near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near"))
-    return (named.select("doc_id", "line", "name").join(groups, "name")
+    named = texts.mapInArrow(lambda batches: name_lines(batches, rarity.value, threshold), NAMED).checkpoint()
+    lines = named.groupBy("name").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
+        *[F.any_value(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "rare")]).select(
+        "name", "first.*", "n", "size", "sketch_a", "sketch_b", "rare").checkpoint()
+
+    closest = (possible_pairs(lines.withColumn("judged", F.lit(True)), threshold, closest=True).groupBy("name")
+               .agg(F.min_by("earlier", F.struct("differ", "earlier")).alias("earlier")).checkpoint())
+    near = similar_pairs(closest, texts, threshold).select("name").checkpoint()
+    undecided = closest.join(near, "name", "left_anti").select("name", F.lit(True).alias("open")).checkpoint()
+    if not undecided.isEmpty():
+        # Only the buckets of undecided lines are looked at again, now for every pair.
+        asked = lines.join(undecided, "name", "left_semi").select(F.explode("rare").alias("key")).distinct()
+        drawn = (lines.select("name", F.explode("rare").alias("key")).join(asked, "key", "left_semi")
+                 .groupBy("name").agg(F.collect_set("key").alias("drawn")))
+        again = lines.join(drawn, "name").join(undecided, "name", "left").withColumns({
+            "rare": F.transform("rare", lambda key: F.when(F.array_contains("drawn", key), key)),
+            "judged": F.coalesce("open", F.lit(False))})
+        others = possible_pairs(again, threshold, closest=False).select("name", "earlier").distinct().checkpoint()
+        near = near.unionByName(similar_pairs(others, texts, threshold).select("name")).distinct()
+
+    found = lines.select("name", F.struct("doc_id", "line").alias("first"), "n").join(
+        near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near")
+    return (named.select("doc_id", "line", "name").join(found, "name")
             .withColumn("exact", F.struct("doc_id", "line") != F.col("first"))
             .where("exact or near").select("doc_id", "line", "exact"))
 
 
-def meetings(lines: Lines, threshold: float, known: Crowds, earliest: dict[int, tuple[int, int]]) -> pa.RecordBatch:
-    """One row for every line and cell in which it meets others, with its shingles from the shared one on.
-
-    Of equal lines only the earliest matters; ``earliest`` remembers it, so that a later one is not sent again.
-    """
-    starts, counts = lines.rarest(threshold)
-    line = np.repeat(np.arange(len(counts)), counts)
-    at = counted_ranges(starts, counts)
-    keys = mix(lines.shingles[at].astype(np.uint64))
-    crowd = known.of(keys).astype(np.int64)
-    sent = np.zeros(len(counts), dtype=bool)
-    for i in np.unique(line[crowd > 0]).tolist():
-        name, where = int(lines.names[i]), (int(lines.docs[i]), int(lines.places[i]))
-        if name not in earliest or where < earliest[name]:
-            earliest[name] = where
-            sent[i] = True
-    shared = np.flatnonzero((crowd > 0) & sent[line])
-    # A crowded bucket is dealt into blocks; a line meets each block in a cell of its own.
-    blocks = 1 << (crowd[shared] - 1)
-    other = counted_ranges(np.zeros(len(blocks), dtype=np.int64), blocks)
-    shared, blocks = np.repeat(shared, blocks), np.repeat(blocks, blocks)
-    line = line[shared]
-    own = lines.names[line] % blocks
-    raw = lines.shingles.tobytes()
-    rest = [raw[a:b] for a, b in zip((at[shared] * 4).tolist(), (lines.starts[line + 1] * 4).tolist(), strict=True)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys[shared].view(np.int64)), pa.array(np.minimum(own, other) * blocks + np.maximum(own, other)),
-         pa.array(own), pa.array(lines.names[line]), pa.array(lines.docs[line]), pa.array(lines.places[line]),
-         pa.array((at[shared] - starts[line]).astype(np.int32)), pa.array(rest, pa.binary())],
-        names=["key", "cell", "block", "name", "doc_id", "line", "place", "rest"])
-
-
-def find_later(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Search each cell for later matches; the rows come sorted by bucket and cell."""
-    for table, cuts in whole_groups(batches, ["key", "cell"]):
-        yield pa.RecordBatch.from_arrays([pa.array(later_matches(table, cuts, threshold))], names=["name"])
-
-
-def later_matches(table: pa.Table, cuts: np.ndarray, threshold: float) -> np.ndarray:
-    """Names of the lines to which an earlier line of their cell is similar; ``cuts`` says where cells begin.
-
-    Similar lines meet at every shingle that is among the first of both.  At the first that they share, the
-    stretches from there on hold all they have in common.
-    """
-    cell = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-    names, docs, lines = (table[c].to_numpy() for c in ("name", "doc_id", "line"))
-    order = np.lexsort((lines, docs, names, cell))
-    again = (names[order][1:] == names[order][:-1]) & (cell[order][1:] == cell[order][:-1])
-    order = order[np.append(True, ~again)]  # copies may come from several tasks
-    order = order[np.lexsort((lines[order], docs[order], cell[order]))]
-
-    names, cell = names[order], cell[order]
-    places, blocks = table["place"].to_numpy()[order], table["block"].to_numpy()[order]
-    sets = table["rest"].take(pa.array(order)).to_pylist()
-    rest = np.array([len(s) // 4 for s in sets])
-    starts, sizes = np.cumsum(rest) - rest, places + rest
-    rows = np.arange(len(sets))
-    shingles = np.frombuffer(b"".join(sets), dtype=np.uint32).astype(np.int64)
-    keyed = np.repeat(rows, rest) << 32 | shingles
-    begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-    mixed = np.repeat(np.minimum.reduceat(blocks, begins) != np.maximum.reduceat(blocks, begins),
-                      np.diff(np.append(begins, len(rows))))
-
-    matched = np.zeros(len(rows), dtype=bool)
-    tried = np.searchsorted(cell, cell)  # the first line of the cell; each line is compared with those from here to itself
-    left = rows[tried < rows]
-    step = 1
-    while len(left):
-        counts = np.minimum(step, left - tried[left])
-        late, early = np.repeat(left, counts), counted_ranges(tried[left], counts)
-        tried[left] += counts
-        needed = threshold / (1 + threshold) * (sizes[late] + sizes[early]) - 1e-3
-        possible = (np.minimum(rest[late], rest[early]) >= needed) & (~mixed[late] | (blocks[late] != blocks[early]))
-        late, early, needed = late[possible], early[possible], needed[possible]
-        pair = np.repeat(np.arange(len(late)), rest[late])
-        wanted = early[pair] << 32 | shingles[counted_ranges(starts[late], rest[late])]
-        found = keyed[np.minimum(np.searchsorted(keyed, wanted), len(keyed) - 1)] == wanted
-        matched[late[np.bincount(pair, found, len(late)) >= needed]] = True
-        left = left[~matched[left] & (tried[left] < left)]
-        step = max(1, min(2 * step, COMPARED // max(int(rest[left].sum()), 1)))
-    return np.unique(names[matched])
-
-
-def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",
+def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text`` without the lines of :func:`similar_lines`, ``n_lines`` and ``n_removed``.
 
     There is one row for every row of ``docs``.  A NULL text stays NULL and has no lines.
     """
-    found = (similar_lines(docs, threshold, words, id_col, text_col).groupBy(F.col("doc_id").alias("__id"))
+    found = (similar_lines(docs, threshold, id_col, text_col).groupBy(F.col("doc_id").alias("__id"))
              .agg(F.collect_set("line").alias("removed")))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     lines = F.split("text", "\n", -1)

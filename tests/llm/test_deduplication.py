@@ -86,11 +86,23 @@ def test_similar_documents_are_classes(spark, rows, monkeypatch, bucket_rows):
     assert {r["doc_id"]: r["links"] for r in found} == {i: len({sets[j] for j in close[i]} - {sets[i]}) for i in sets}
 
 
-def test_later_similar_lines_are_found(spark, rows):
-    lines = [((i, at), frozenset(s.tolist())) for i, text, *_ in rows if text is not None
-             for at, s in enumerate(shingle_sets(text.split("\n"))) if len(s)]
-    expected = {place for n, (place, own) in enumerate(lines)
-                if any(len(own & other) >= 0.8 * len(own | other) for _, other in lines[:n])}
+def words_of(line: str) -> frozenset[tuple[str, int]]:
+    """The words of a line, repeats numbered."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", line.lower())
+    return frozenset((w, words[:i].count(w)) for i, w in enumerate(words))
+
+
+def repeating_lines(texts: dict[int, str | None]) -> set[tuple[int, int]]:
+    lines = [((i, at), words_of(line)) for i, text in sorted(texts.items()) if text is not None
+             for at, line in enumerate(text.split("\n"))]
+    return {place for n, (place, own) in enumerate(lines) if own and any(
+        len(own & other) >= 0.8 * len(own | other) for _, other in lines[:n])}
+
+
+@pytest.mark.parametrize("block_rows", [2048, 3])
+def test_later_similar_lines_are_found(spark, rows, monkeypatch, block_rows):
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", block_rows)
+    expected = repeating_lines({i: text for i, text, *_ in rows})
     docs = spark.createDataFrame(rows, DOCS)
     assert {(r["doc_id"], r["line"]) for r in line_dedup.similar_lines(docs).collect()} == expected
     cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_similar_lines(docs).collect()}
@@ -98,6 +110,34 @@ def test_later_similar_lines_are_found(spark, rows):
         line for at, line in enumerate(text.split("\n")) if (i, at) not in expected) for i, text, *_ in rows}
 
 
+@pytest.mark.parametrize("block_rows", [2048, 8])
+def test_lines_just_below_and_above_the_threshold(spark, monkeypatch, block_rows):
+    """Short lines that differ in a few words, so that many pairs lie close to the threshold on either side."""
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", block_rows)
+    rng = random.Random(12)
+    vocabulary, texts = made_up_words(rng, 60), {}
+    for i in range(40):
+        base = rng.sample(vocabulary, rng.choice([6, 12, 30]))
+        lines = [" ".join(base)]
+        for _ in range(4):
+            changed = list(base)
+            for at in rng.sample(range(len(base)), rng.choice([1, 1, 2, 3])):
+                changed[at] = rng.choice(vocabulary)
+            lines.append(" ".join(changed).title())
+        texts[rng.randrange(10_000)] = "\n".join(lines)
+    expected = repeating_lines(texts)
+    found = line_dedup.similar_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["line"]) for r in found} == expected
+    assert 40 < len(expected) < 160
+
+
+def test_one_changed_word_in_twelve_is_found(spark):
+    line = "the quick brown fox jumps over a lazy dog near our river"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("lazy", "sleepy")), (3, "another line of twelve words "
+                                  "that has nothing to do with it")], "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.similar_lines(docs).collect()] == [(2, 0, False)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for found in (exact_dedup.drop_copies(none), repeated_spans.remove_repeats(none), jaccard_join.similar_documents(none),
