@@ -13,6 +13,7 @@ cut into full windows, and what remains into windows of powers of two, which nee
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,6 +30,7 @@ ID_BYTES = 4
 OPEN_WINDOWS = 4096  # open windows a task holds before it closes them
 KNOWN_CHARS = 1 << 24  # characters of words remembered with their ids
 OUT_ROWS = 4096
+MARKS = frozenset(".,;:!?")
 
 
 class WordIds:
@@ -46,17 +48,30 @@ class WordIds:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, each as four bytes, lowest first."""
-        words = text.split(" ")
-        new = list({word for word in words if word not in self.known})
+        words = text.replace("\n", " ").split(" ")
+        new = {word for word in words if word not in self.known}
         if new:
             if self.chars > KNOWN_CHARS:
-                self.known, self.chars, new = {}, 0, list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, np.array(f.ids, dtype="<u4").tobytes())
-                              for word, f in zip(new, found, strict=True))
+                self.known, self.chars, new = {}, 0, set(words)
+            marked = {word for word in new if ends_in_mark(word)}
+            self.learn({word[:-1] for word in marked} | {word[-1] for word in marked} | (new - marked))
+            self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
             self.chars += sum(map(len, new))
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, words: set[str]) -> None:
+        """Look up the ids of those words that are not known yet."""
+        new = [word for word in words if word not in self.known]
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        packed = np.fromiter(itertools.chain.from_iterable(ids), dtype="<u4").tobytes()
+        ends = list(itertools.accumulate(len(i) * ID_BYTES for i in ids))
+        self.known.update((word, packed[start:end]) for word, start, end in zip(new, [0, *ends], ends, strict=False))
+
+
+def ends_in_mark(word: str) -> bool:
+    """Whether a punctuation mark follows the last letter of ``word``; such a mark has ids of its own."""
+    return word[-1:] in MARKS and word[-2:-1].isascii() and word[-2:-1].isalpha()
+
 
 class Piece(NamedTuple):
     """Consecutive tokens of one document."""
