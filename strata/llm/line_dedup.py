@@ -4,8 +4,8 @@ A line is the set of its words, with repeats of a word numbered.  All lines orde
 the rarest of the corpus first.  Two sets with a Jaccard similarity of t or more must then share a word among
 the first few of each, so lines meet only in the buckets of those few.  How far the shared word stands from the
 start, how long both lines are, and a sketch of 128 bits that shows how many words must differ rule out nearly
-all other pairs.  Of the lines left, each is compared in full with the one closest to it, and with all others
-only if that one is not similar enough.
+all other pairs.  Of the lines left, each is compared in full with the few closest to it, and with all others
+only if none of those is similar enough.
 
 Equal lines are one line from the first step on.  Crowded buckets are dealt into blocks and cells (see
 :mod:`strata.llm.buckets`).
@@ -27,9 +27,12 @@ from strata.session import shared_dir
 
 WORD_SLOTS = 1 << 20
 BLOCK_ROWS = 2048  # lines of a bucket compared with each other in one cell
-SENT_ROWS = 1 << 15
+SHORT_LINE = 64  # words
+SENT_LINES = 1 << 12
+CLOSEST = 8  # lines of a cell that a line is compared with first
+HELD_PAIRS = 1 << 20
 NAMED = "doc_id long, line int, name long, size int, sketch_a long, sketch_b long, rare array<int>"
-MET = "key long, cell long, block long, size int, place int, name long, doc_id long, line int, sketch_a long, sketch_b long"
+MET = "key int, cell long, block long, size int, place int, name long, doc_id long, line int, sketch_a long, sketch_b long"
 
 
 def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -59,11 +62,15 @@ def names_of(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketches(words: np.ndarray, owner: np.ndarray, lines: int) -> np.ndarray:
-    """128 bits for each line, of which every word sets one."""
+    """128 bits for each line, of which every word sets one; for lines of few words both halves in the first."""
     bits = np.unique(owner * 128 + (words >> np.uint64(57)).astype(np.int64))
     out = np.zeros(2 * lines, dtype=np.uint64)
     np.add.at(out, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
-    return out.view(np.int64).reshape(lines, 2)
+    out = out.reshape(lines, 2)
+    short = np.bincount(owner, minlength=lines) <= SHORT_LINE
+    out[short, 0] |= out[short, 1]
+    out[short, 1] = 0
+    return out.view(np.int64)
 
 
 def rarest_needed(sizes: np.ndarray, threshold: float) -> np.ndarray:
@@ -118,33 +125,41 @@ def name_lines(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, threshold:
             done += len(part)
 
 
-def meet(batches: Iterator[pa.RecordBatch], known: Crowds) -> Iterator[pa.RecordBatch]:
+def meet(batches: Iterator[pa.RecordBatch], known: Crowds, judged: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """One row (``MET``) for every cell in which a line meets others.
 
-    ``place`` is twice that of the shared word, plus one for lines to be ``judged`` rather than compared with only.
+    ``place`` is twice that of the shared word, plus one for lines that may be the later one of a pair: those
+    whose names ``judged`` holds, or all.
     """
     for whole in batches:
-        for at in range(0, whole.num_rows, SENT_ROWS // 8):
-            batch = whole.slice(at, SENT_ROWS // 8)
-            rare, judged = batch.column("rare"), batch.column("judged").to_numpy(zero_copy_only=False)
-            counts, drawn = rare.value_lengths().to_numpy(), rare.flatten()
-            keys = mix(drawn.fill_null(0).to_numpy().view(np.uint32).astype(np.uint64))
+        for at in range(0, whole.num_rows, SENT_LINES):
+            batch = whole.slice(at, SENT_LINES)
+            rare, names = batch.column("rare"), batch.column("name").to_numpy()
+            counts, keys = rare.value_lengths().to_numpy(), keys_of(rare.flatten())
+            later = np.ones(len(names), dtype=bool) if judged is None else may_repeat(names.view(np.uint64), judged)
             line, place = np.repeat(np.arange(len(counts)), counts), counted_ranges(np.zeros_like(counts), counts)
-            crowd = np.where(drawn.is_valid().to_numpy(zero_copy_only=False), known.of(keys), 0).astype(np.int64)
+            crowd = known.of(keys).astype(np.int64)
             shared = np.flatnonzero(crowd > 0)
             blocks = 1 << (crowd[shared] - 1)
             other = counted_ranges(np.zeros(len(blocks), dtype=np.int64), blocks)
             shared, blocks = np.repeat(shared, blocks), np.repeat(blocks, blocks)
             line, place = line[shared], place[shared]
-            own = batch.column("name").to_numpy()[line] % blocks
+            own = names[line] % blocks
             taken = {name: batch.column(name).take(pa.array(line)) for name in
                      ("size", "name", "doc_id", "line", "sketch_a", "sketch_b")}
             yield pa.RecordBatch.from_pydict({
-                "key": keys[shared].view(np.int64), "cell": np.minimum(own, other) * blocks + np.maximum(own, other),
-                "block": np.where(own == other, -1, own), "place": (place * 2 + judged[line]).astype(np.int32), **taken}).select(
+                "key": rare.flatten().take(pa.array(shared)), "cell": np.minimum(own, other) * blocks + np.maximum(own, other),
+                "block": np.where(own == other, -1, own), "place": (place * 2 + later[line]).astype(np.int32), **taken}).select(
                     [field.split()[0] for field in MET.split(", ")])
 
 
+def sketched_difference(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words two lines must differ in by their sketches; only long lines have a second half ``b``."""
+    halves = np.bitwise_count(a[left] ^ a[right]).astype(np.int64) + np.bitwise_count(b[left] ^ b[right])
+    folded = np.bitwise_count((a[left] | b[left]) ^ (a[right] | b[right])).astype(np.int64)
+    return np.where((b[left] != 0) & (b[right] != 0), halves, folded)
+
+
 def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Pairs of rows that may be similar: the later line, the earlier one, and how many words differ at least.
 
@@ -162,7 +177,7 @@ def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> It
         right = left + step
         both = size[left].astype(np.int64) + size[right]
         common = np.minimum(size[left] - place[left], size[right] - place[right])
-        differ = sum(np.bitwise_count(s[left] ^ s[right]).astype(np.int64) for s in sketch)
+        differ = sketched_difference(*sketch, left, right)
         fit = ((common >= threshold / (1 + threshold) * both - 1e-6)
                & (differ <= (1 - threshold) / (1 + threshold) * both + 1e-6)
                & ((block[left] < 0) | (block[left] != block[right])) & (name[left] != name[right]))
@@ -173,40 +188,82 @@ def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> It
         step += 1
 
 
-def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, closest: bool) -> Iterator[pa.RecordBatch]:
-    """Possible pairs (``name``, ``earlier``, ``differ``) of each cell; with ``closest`` one for each later line."""
+def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, most: int | None) -> Iterator[pa.RecordBatch]:
+    """Possible pairs (``name``, ``earlier``) of each cell, at ``most`` so many for each later line.
+
+    These are the pairs that differ least; ``more`` tells whether there were others.
+    """
     for table, cuts in whole_groups(batches, ["key", "cell"]):
         names = table["name"].to_numpy()
-        best = np.full(len(names), np.iinfo(np.int64).max)
-        for late, early, differ in later_and_earlier(table, cuts, threshold):
-            if closest:
-                np.minimum.at(best, late, differ << 32 | early)
-            elif len(late):
-                yield pa.RecordBatch.from_arrays([pa.array(names[late]), pa.array(names[early]), pa.array(differ)],
-                                                 names=["name", "earlier", "differ"])
-        found = np.flatnonzero(best < np.iinfo(np.int64).max)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names[found]), pa.array(names[best[found] & 0xFFFFFFFF]), pa.array(best[found] >> 32)],
-            names=["name", "earlier", "differ"])
-
-
-def possible_pairs(lines: DataFrame, threshold: float, closest: bool) -> DataFrame:
+        more = np.zeros(len(names), dtype=bool)
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def taken() -> tuple[np.ndarray, ...]:
+            late, early, differ = (np.concatenate(column) for column in zip(*held, strict=True))
+            if most is not None:
+                order = np.lexsort((early, differ, late))
+                late, early, differ = late[order], early[order], differ[order]
+                extra = np.append(np.zeros(min(most, len(late)), dtype=bool), late[most:] == late[:-most])
+                more[late[extra]] = True
+                late, early, differ = late[~extra], early[~extra], differ[~extra]
+            return late, early, differ
+
+        def batch_of(late: np.ndarray, early: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(names[late]), pa.array(names[early]), pa.array(more[late])],
+                                              names=["name", "earlier", "more"])
+
+        for found in later_and_earlier(table, cuts, threshold):
+            held.append(found)
+            if sum(len(late) for late, *_ in held) > HELD_PAIRS:
+                held = [taken()]
+                if most is None:
+                    yield batch_of(*held.pop())
+        if held:
+            yield batch_of(*taken())
+
+
+def drawn_words(lines: DataFrame, judged: np.ndarray | None = None, asked: np.ndarray | None = None) -> DataFrame:
+    """The ``key`` of every word by which a line meets others.
+
+    With ``judged`` only of the lines whose names that map holds, with ``asked`` only the keys that it holds.
+    """
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if judged is not None:
+                batch = batch.filter(pa.array(may_repeat(batch.column("name").to_numpy().view(np.uint64), judged)))
+            keys = keys_of(batch.column("rare").flatten())
+            if asked is not None:
+                keys = keys[may_repeat(keys, asked)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
+
+    return lines.select("name", "rare").mapInArrow(draw, "key long")
+
+
+def keys_of(rare: pa.Array) -> np.ndarray:
+    return mix(rare.to_numpy().view(np.uint32).astype(np.uint64))
+
+
+def held_in_map(values: DataFrame, column: str) -> np.ndarray:
+    """A map of fixed size that holds the distinct ``values``, and by chance a few others."""
+    return as_array(repeated_bitmap(values.withColumn("n", F.lit(2)), column, counted="n"))
+
+
+def possible_pairs(lines: DataFrame, threshold: float, most: int | None = None,
+                   undecided: DataFrame | None = None) -> DataFrame:
     """The pairs of distinct ``lines`` that their buckets, lengths and sketches do not rule out.
 
-    Only lines marked ``judged`` are the later one of a pair.
+    With ``undecided`` (``name``) only these lines are the later one of a pair, and only their buckets are used.
     """
-    keys = lines.select(F.explode("rare").alias("rare")).where("rare is not null").groupBy("rare").agg(F.count(F.lit(1)).alias("size"))
-    mixed = keys.where("size > 1").mapInArrow(_mix_keys, "key long, size long")
-    known = lines.sparkSession.sparkContext.broadcast(measure_crowds(mixed.checkpoint(), BLOCK_ROWS))
-    met = lines.mapInArrow(lambda batches: meet(batches, known.value), MET)
+    context = lines.sparkSession.sparkContext
+    judged = asked = None
+    if undecided is not None:
+        judged = held_in_map(undecided, "name")
+        asked = held_in_map(drawn_words(lines, judged).distinct(), "key")
+    sizes = drawn_words(lines, asked=asked).groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    known = context.broadcast((measure_crowds(sizes.checkpoint(), BLOCK_ROWS), judged))
+    met = lines.mapInArrow(lambda batches: meet(batches, *known.value), MET)
     return (met.repartition("key", "cell").sortWithinPartitions("key", "cell", "size")
-            .mapInArrow(lambda batches: find_pairs(batches, threshold, closest), "name long, earlier long, differ long"))
-
-
-def _mix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = mix(batch.column(0).to_numpy().astype(np.uint32).astype(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1)], names=["key", "size"])
+            .mapInArrow(lambda batches: find_pairs(batches, threshold, most), "name long, earlier long, more boolean"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -214,8 +271,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
 
     The words are read from the texts again, for the lines of the pairs only.
     """
-    wanted = pairs.select(F.explode(F.array("name", "earlier")).alias("name")).distinct().withColumn("n", F.lit(2))
-    asked = texts.sparkSession.sparkContext.broadcast(as_array(repeated_bitmap(wanted, "name", counted="n")))
+    wanted = pairs.select(F.explode(F.array("name", "earlier")).alias("name")).distinct()
+    asked = texts.sparkSession.sparkContext.broadcast(held_in_map(wanted, "name"))
 
     def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,10 +285,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names), pa.ListArray.from_arrays(
                         pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
-                        pa.array(words[counted_ranges(starts[at], counts)].view(np.int64)))], names=["name", "words"])
+                        pa.array((words[counted_ranges(starts[at], counts)] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
+                    names=["name", "words"])
 
-    words = texts.select("text").mapInArrow(read_words, "name long, words array<long>").join(
-        wanted.select("name"), "name", "left_semi").groupBy("name").agg(F.any_value("words").alias("words"))
+    words = texts.select("text").mapInArrow(read_words, "name long, words array<int>").groupBy("name").agg(F.any_value("words").alias("words"))
     common = F.size(F.array_intersect("words", "others"))
     return (pairs.join(words, "name").join(words.toDF("earlier", "others"), "earlier")
             .where(common >= threshold * (F.size("words") + F.size("others") - common) - 1e-9).select("name", "earlier"))
@@ -257,19 +314,12 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id
         *[F.any_value(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "rare")]).select(
         "name", "first.*", "n", "size", "sketch_a", "sketch_b", "rare").checkpoint()
 
-    closest = (possible_pairs(lines.withColumn("judged", F.lit(True)), threshold, closest=True).groupBy("name")
-               .agg(F.min_by("earlier", F.struct("differ", "earlier")).alias("earlier")).checkpoint())
-    near = similar_pairs(closest, texts, threshold).select("name").checkpoint()
-    undecided = closest.join(near, "name", "left_anti").select("name", F.lit(True).alias("open")).checkpoint()
+    closest = (possible_pairs(lines, threshold, CLOSEST)
+               .groupBy("name", "earlier").agg(F.bool_or("more").alias("more")).checkpoint())
+    near = similar_pairs(closest, texts, threshold).select("name").distinct().checkpoint()
+    undecided = closest.where("more").join(near, "name", "left_anti").select("name").distinct().checkpoint()
     if not undecided.isEmpty():
-        # Only the buckets of undecided lines are looked at again, now for every pair.
-        asked = lines.join(undecided, "name", "left_semi").select(F.explode("rare").alias("key")).distinct()
-        drawn = (lines.select("name", F.explode("rare").alias("key")).join(asked, "key", "left_semi")
-                 .groupBy("name").agg(F.collect_set("key").alias("drawn")))
-        again = lines.join(drawn, "name").join(undecided, "name", "left").withColumns({
-            "rare": F.transform("rare", lambda key: F.when(F.array_contains("drawn", key), key)),
-            "judged": F.coalesce("open", F.lit(False))})
-        others = possible_pairs(again, threshold, closest=False).select("name", "earlier").distinct().checkpoint()
+        others = possible_pairs(lines, threshold, undecided=undecided).select("name", "earlier").distinct().checkpoint()
         near = near.unionByName(similar_pairs(others, texts, threshold).select("name")).distinct()
 
     found = lines.select("name", F.struct("doc_id", "line").alias("first"), "n").join(
