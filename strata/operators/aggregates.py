@@ -131,3 +131,30 @@ def trailing_sums(daily: DataFrame, days: int,
     sums = fanned.groupBy(F.col("target").alias("date")).agg(
         *[F.sum(c).cast(t).alias(out) for c, (out, t) in columns.items()])
     return daily.select("date").join(sums, "date", "inner")
+
+
+def trailing_distinct(rows: DataFrame, key: str, time_col: str, days: int, name: str) -> DataFrame:
+    """Per calendar day, how many keys have a row on it or on the ``days - 1`` days before (exact).
+
+    A key counts from one of its days until ``days`` later, and longer if it comes back by then.  Only the
+    days on which a key starts or stops counting are summed, so no row is copied into the windows that hold
+    it, and a key with very many rows is reduced to its days before the shuffle.  Rows without a key count
+    for nobody but extend the calendar; rows without a time are left out.
+    """
+    visits = rows.where(F.col(time_col).isNotNull()).select(key, F.to_date(time_col).alias("date")).distinct()
+    by_key = Window.partitionBy(key).orderBy("date")
+    before, after = F.lag("date").over(by_key), F.lead("date").over(by_key)
+    known, ends = F.col(key).isNotNull(), F.date_add("date", days)
+    starts = known & (before.isNull() | (F.date_add(before, days) < F.col("date")))
+    stops = known & (after.isNull() | (after > ends))
+    changes = visits.select("date", ends.alias("ends"), starts.cast("int").alias("starts"),
+                            stops.cast("int").alias("stops")).select(F.inline(F.array(
+        F.struct(F.col("date"), F.col("starts").alias("change"), F.lit(1).alias("visits")),
+        F.struct(F.col("ends").alias("date"), (-F.col("stops")).alias("change"), F.lit(0).alias("visits")))))
+    daily = changes.groupBy("date").agg(F.sum("change").alias("change"), F.sum("visits").alias("visits"))
+    # One row per calendar day from here on.
+    in_order = Window.orderBy("date")
+    counted = fill_calendar(daily, {"change": "bigint", "visits": "bigint"}).select(
+        "date", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name),
+        F.sum("visits").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("__left"))
+    return counted.where(F.col("__left") > 0).drop("__left")
