@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.repeats import flag_repeated, repeated_bitmap
+from strata.llm.repeats import flag_repeated, join_group_figures, repeated_bitmap
 from strata.session import shared_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -55,7 +55,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     compared = read.where("suspect").select("doc_id", "digest")
     groups = compared.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
                                             F.count(F.lit(1)).alias("group_size"))
-    settled = compared.join(groups, "digest").select(
+    settled = join_group_figures(compared, groups, "digest", "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "digest")
     return alone.unionByName(settled)

@@ -56,3 +56,17 @@ def may_repeat(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Which of the 64-bit ``keys`` have their bit set in an array made by :func:`as_array`."""
     slots = keys.astype(np.uint64) & np.uint64(len(bitmap) * 8 - 1)
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def join_group_figures(rows: DataFrame, groups: DataFrame, key: str, size: str, most_large: int = 1000) -> DataFrame:
+    """``rows`` inner joined to their group's figures on ``key``, no large group landing in one task.
+
+    ``groups`` has one row per key, with the number of its ``rows`` in ``size``.  Groups that hold more than
+    one in ``most_large`` of all rows number fewer than that, so their figures go to every task; only the
+    rows of the others are shuffled.
+    """
+    total = rows.count()
+    is_large = F.col(size) * most_large > total
+    large = F.broadcast(groups.where(is_large))
+    others = rows.join(F.broadcast(groups.where(is_large).select(key)), key, "left_anti")
+    return rows.join(large, key).unionByName(others.join(groups.where(~is_large), key))
