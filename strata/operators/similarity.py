@@ -1,13 +1,12 @@
 """For each set, the sets most similar to it, exact over any number of sets and members.
 
-The sets are sorted by size and cut into blocks.  Two sets of sizes a < b have a Jaccard similarity of at
-most a / b, so sets are first compared within their own block, where sizes are closest.  The k-th best
-similarity found there decides which other blocks can still hold something better, and a set asks only
-those.
-
-Sets of two blocks meet in a cell, with the members dealt into slices if the sets are large.  A cell counts
-common members in one matrix of bounded size.  So neither a set with very many members nor a member of very
-many sets fills a task, and no pair of rows ever leaves one.
+Only sets with a common member can be similar, so each member brings the list of its sets to the cells that
+count for them.  A cell counts for some of the sets how many members each shares with any other, and keeps the
+best of those.  A list comes once to each cell that has one of its sets, so what is moved grows with the pairs
+of sets that members make and not with the square of the number of sets.
+
+Sets whose members bring more than one cell should hold get cells of their own, with the members dealt over
+several.  The sets are numbered by size, so a short table tells every task how large each is.
 """
 
 from __future__ import annotations
@@ -21,72 +20,59 @@ from strata.operators.joins import join_splitting_hot_keys
 from strata.operators.ranking import with_global_position
 from strata.session import shared_dir
 
-COUNTED = 1 << 22  # common members counted at a time
-FOUND = "item long, other long, common long, n long, other_n long"
+COUNTED = 1 << 22  # pairs counted at a time
+COUNTS = "place int, other int, common long"
 
 
-def common_members(members: np.ndarray, items: np.ndarray, other_members: np.ndarray, others: np.ndarray,
-                   shape: tuple[int, int]) -> np.ndarray:
-    """How many members item i and other j share, as a matrix of ``shape``.
+def common_members(lists: pa.ListArray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many ``lists`` hold both of two different numbers, the first of them from a ``chosen`` entry.
 
-    Each pair of arrays holds a set's number beside each of its members.
+    ``chosen`` flags entries of the flattened lists.  Returns both numbers and the count of every pair found.
     """
-    order = np.argsort(other_members, kind="stable")
-    other_members, others = other_members[order], others[order]
-    first, last = (np.searchsorted(other_members, members, side) for side in ("left", "right"))
-    matches = last - first
-    common = np.zeros(shape[0] * shape[1], dtype=np.int64)
-    start = 0
+    values, lengths = lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy().astype(np.int64)
+    mine = np.flatnonzero(chosen)
+    row = np.repeat(np.arange(len(lengths)), lengths)[mine]
+    first, matches = (np.cumsum(lengths) - lengths)[row], lengths[row]
     ends = np.cumsum(matches)
-    while start < len(members):
+    pairs, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    start = 0
+    while start < len(mine):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + COUNTED, "right")))
         n = matches[start:stop]
-        at = np.repeat(first[start:stop] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        cells, counts = np.unique(np.repeat(items[start:stop], n) * shape[1] + others[at], return_counts=True)
-        common[cells] += counts
+        others = values[np.repeat(first[start:stop] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        found, times = np.unique(np.repeat(values[mine[start:stop]], n) << 32 | others, return_counts=True)
+        pairs, at = np.unique(np.append(pairs, found), return_inverse=True)
+        counts = np.bincount(at, np.append(counts, times), len(pairs)).astype(np.int64)
         start = stop
-    return common.reshape(shape)
-
-
-def compare_cell(asking: pa.Table, asked: pa.Table, best: int | None) -> pa.Table:
-    """The pairs of a cell with common members; with ``best`` only that many of each asking set."""
-    ids, at, rows = np.unique(asking["item"].to_numpy(), return_index=True, return_inverse=True)
-    other_ids, other_at, columns = np.unique(asked["item"].to_numpy(), return_index=True, return_inverse=True)
-    common = common_members(asking["member"].to_numpy(), rows, asked["member"].to_numpy(), columns,
-                            (len(ids), len(other_ids)))
-    n, other_n = asking["n"].to_numpy()[at], asked["n"].to_numpy()[other_at]
-    common[ids[:, None] == other_ids[None, :]] = 0
-    if best is not None and len(other_ids) > best:
-        similarity = common / (n[:, None] + other_n[None, :] - common)
-        # Columns are sorted by id, which a stable sort keeps for equal similarities.
-        worse = np.argsort(-similarity, axis=1, kind="stable")[:, best:]
-        np.put_along_axis(common, worse, 0, axis=1)
-    i, j = np.nonzero(common)
-    return pa.table({"item": ids[i], "other": other_ids[j], "common": common[i, j], "n": n[i], "other_n": other_n[j]})
-
-
-def compare_blocks(asking: DataFrame, asked: DataFrame, slices: int, k: int) -> DataFrame:
-    """The ``k`` most similar sets (or more) that each asking set finds in the blocks it asks.
-
-    ``asking`` has one row for each member and block asked (``block``, ``asks``), ``asked`` one for each
-    member and block that asks (``block``, ``asked_by``).
+    place, other = pairs >> 32, pairs & 0xFFFFFFFF
+    differ = place != other
+    return place[differ], other[differ], counts[differ]
+
+
+def may_be_best(place: np.ndarray, other: np.ndarray, similarity: np.ndarray, other_n: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs can be among the ``k`` best of their ``place``, whatever decides between equal similarities.
+
+    Others of one size are numbered in the order that decides, so ``k`` of them are enough.
     """
-    keys = ["block", "asks", "slice"]
-    part = F.pmod(F.xxhash64("member"), F.lit(slices)).cast("int")
-    left = asking.select("item", "member", "n", "block", "asks", part.alias("slice"))
-    # Both sides stem from one table, so the columns of this one are given identities of their own.
-    right = asked.select(*[F.col(c).alias(c) for c in ("item", "member", "n")], F.col("asked_by").alias("block"),
-                         F.col("block").alias("asks"), part.alias("slice"))
-    best = k if slices == 1 else None
-
-    def compare(first: pa.Table, second: pa.Table) -> pa.Table:
-        return compare_cell(first, second, best)
-
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, FOUND)
-    if slices > 1:
-        found = found.groupBy("item", "other", "n", "other_n").agg(F.sum("common").alias("common"))
-    return found.select("item", "other", "common",
-                        (F.col("common") / (F.col("n") + F.col("other_n") - F.col("common"))).alias("similarity"))
+    def rank(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+        new = np.append(True, np.any([key[order][1:] != key[order][:-1] for key in keys], axis=0))[:len(order)]
+        first = np.flatnonzero(new)
+        return np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
+
+    order = np.lexsort((other, -similarity, place))
+    kth = np.flatnonzero(rank(order, place) == k - 1)
+    places = place[order][kth]
+    at = np.searchsorted(places, place)
+    enough = np.append(similarity[order][kth], 0.0)[np.where(np.append(places, -1)[at] == place, at, len(places))]
+    fit = np.zeros(len(place), dtype=bool)
+    fit[order] = rank(order, place, similarity, other_n) < k
+    return fit & (similarity >= enough)
+
+
+def lists_for_cells(lists: DataFrame, blocks: int, large: int) -> DataFrame:
+    """Each list of sets (``others``) once for every ``block`` that counts for one of them smaller than ``large``."""
+    own = F.transform(F.filter("others", lambda p: p < large), lambda p: p % blocks)
+    return lists.select("others", F.explode(F.array_distinct(own)).alias("block"), F.lit(0).alias("slice"))
 
 
 def best_per_item(pairs: DataFrame, k: int) -> DataFrame:
@@ -101,42 +87,52 @@ def most_similar_sets(memberships: DataFrame, item: str, member: str, k: int = 5
 
     ``memberships`` may repeat rows; both columns are whole numbers, and rows with a NULL are ignored.
     Returns ``item``, ``rank`` (from 1), ``other``, ``common`` and ``similarity``.  Sets without a common
-    member are never a pair, so an item may have fewer than ``k`` rows.
+    member are never a pair, so an item may have fewer than ``k`` rows.  A cell counts for about
+    ``block_items`` sets, fewer if their members bring more than ``cell_rows`` pairs.
     """
     shared_dir(memberships.sparkSession)
     rows = memberships.select(F.col(item).cast("long").alias("item"), F.col(member).cast("long").alias("member")
                               ).where("item is not null and member is not null").distinct().checkpoint()
     sizes = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     sets = with_global_position(sizes, [F.col("n"), F.col("item")], "place").select(
-        "item", "n", F.floor((F.col("place") - 1) / block_items).cast("int").alias("block")).checkpoint()
-    # One row per block: its smallest and its largest set.
-    blocks = sets.groupBy("block").agg(F.min("n"), F.max("n"), F.sum("n")).orderBy("block").collect()
-    if not blocks:
+        "item", "n", F.col("place").cast("int").alias("place")).checkpoint()
+    # One row for each size that occurs: where the sets of that size begin.
+    steps = sets.groupBy("n").agg(F.min("place").alias("place")).orderBy("n").collect()
+    if not steps:
         return memberships.sparkSession.createDataFrame(
             [], "item long, rank int, other long, common long, similarity double")
-    smallest, largest, members = (np.array([b[i] for b in blocks]) for i in (1, 2, 3))
-    slices = max(1, -(-int(members.max()) // cell_rows))
-    placed = join_splitting_hot_keys(rows, sets, "item", "member", how="inner").checkpoint()
-    own = compare_blocks(placed.withColumn("asks", F.col("block")), placed.withColumn("asked_by", F.col("block")),
-                         slices, k)
-    near = best_per_item(own, k).checkpoint()
-
-    def blocks_to_ask(tables):
-        for table in tables:
-            n, enough, block = (table.column(c).to_numpy() for c in ("n", "enough", "block"))
-            enough = enough * (1 - 1e-9)
-            first = np.searchsorted(largest, n * enough, "left")
-            last = np.searchsorted(smallest, n / np.maximum(enough, 1e-18), "right") - 1
-            asks = [[b for b in range(lo, hi + 1) if b != mine] for lo, hi, mine in zip(first, last, block, strict=True)]
-            yield pa.RecordBatch.from_arrays([table.column("item"), pa.array(asks, pa.list_(pa.int32()))],
-                                             names=["item", "asks"])
-
-    enough = near.where(F.col("rank") == k).select("item", F.col("similarity").alias("enough"))
-    asks = (sets.join(enough, "item", "left").select("item", "n", "block", F.coalesce("enough", F.lit(0.0)).alias("enough"))
-            .mapInArrow(blocks_to_ask, "item long, asks array<int>").where(F.size("asks") > 0).checkpoint())
-    wanted = (asks.join(sets, "item").select("block", F.explode("asks").alias("asks")).distinct()
-              .groupBy("asks").agg(F.collect_list("block").alias("asked_by")).withColumnRenamed("asks", "block"))
-    asking = join_splitting_hot_keys(placed, asks, "item", "member", how="inner").withColumn("asks", F.explode("asks"))
-    asked = placed.join(F.broadcast(wanted), "block").withColumn("asked_by", F.explode("asked_by"))
-    far = compare_blocks(asking, asked, slices, k)
-    return best_per_item(near.drop("rank").unionByName(far), k).select("item", "rank", "other", "common", "similarity")
+    step_size, step_place = (np.array([s[c] for s in steps]) for c in ("n", "place"))
+    lists = join_splitting_hot_keys(rows, sets, "item", "member", how="inner").groupBy("member").agg(
+        F.sort_array(F.collect_list("place")).alias("others")).where(F.size("others") > 1).checkpoint()
+
+    brought = lists.select(F.explode("others").alias("place"), F.size("others").cast("long").alias("n")).groupBy(
+        "place").agg(F.sum("n").alias("pairs"))
+    is_large = F.col("pairs") > cell_rows
+    total, most, large = brought.agg(F.sum("pairs"), F.max("pairs"), F.min(F.when(is_large, F.col("place")))).first()
+    blocks = max(-(-sets.count() // block_items), -(-(total or 0) // cell_rows))
+    slices = -(-(most or 0) // cell_rows)
+    large = large or 2**31 - 1  # sets from this place on have cells of their own
+
+    def count(cell: pa.Table) -> pa.Table:
+        block, others = cell["block"][0].as_py(), cell["others"].combine_chunks()
+        values = others.flatten().to_numpy()
+        chosen = values == -block if block < 0 else (values % blocks == block) & (values < large)
+        place, other, common = common_members(others, chosen)
+        if block >= 0 or slices == 1:
+            n, other_n = (step_size[np.searchsorted(step_place, p, "right") - 1] for p in (place, other))
+            best = may_be_best(place, other, common / (n + other_n - common), other_n, k)
+            place, other, common = place[best], other[best], common[best]
+        return pa.table({"place": place.astype(np.int32), "other": other.astype(np.int32), "common": common})
+
+    found = lists_for_cells(lists, blocks, large).groupBy("block", "slice").applyInArrow(count, COUNTS)
+    if slices > 1:
+        apart = lists.select("others", F.explode(F.filter("others", lambda p: p >= large)).alias("block"),
+                             F.pmod(F.xxhash64("member"), F.lit(slices)).cast("int").alias("slice"))
+        found = found.unionByName(
+            apart.withColumn("block", -F.col("block")).groupBy("block", "slice").applyInArrow(count, COUNTS)
+            .groupBy("place", "other").agg(F.sum("common").alias("common")))
+    pairs = found.join(sets, "place").join(sets.select(
+        F.col("place").alias("other"), F.col("item").alias("other_item"), F.col("n").alias("other_n")), "other").select(
+        "item", F.col("other_item").alias("other"), "common",
+        (F.col("common") / (F.col("n") + F.col("other_n") - F.col("common"))).alias("similarity"))
+    return best_per_item(pairs, k).select("item", "rank", "other", "common", "similarity")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from strata.operators.similarity import most_similar_sets
+from strata.operators.similarity import lists_for_cells, most_similar_sets
 from strata.plans import recommendations, reference_sql
 from tests.compare import assert_same
 
@@ -34,5 +34,11 @@ def test_blocks_and_slices_lose_nothing(spark, block_items, cell_rows):
     assert len(got) == len(expected) and set(got) == expected
 
 
+def test_lists_go_only_where_they_are_counted(spark):
+    """However many blocks there are, a list of two sets is sent twice at most."""
+    lists = spark.range(50).selectExpr("array(int(2 * id + 1), int(2 * id + 2)) AS others")
+    assert [lists_for_cells(lists, blocks, 91).count() for blocks in (1, 10, 1000)] == [45, 90, 90]
+
+
 def test_no_sets(spark):
     assert most_similar_sets(spark.createDataFrame([], "a long, b long"), "a", "b").collect() == []
