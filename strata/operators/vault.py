@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import business_key_hash, composite_key_hash, hash_diff
+from strata.session import shared_dir
 
 LOAD_DATE = "load_date"
 RECORD_SOURCE = "record_source"
 HASH_DIFF = "hash_diff"
+FEW_ROWS = 500_000  # keys that every task can hold
 
 
 def append_new_keys(stored: DataFrame, candidates: DataFrame,
@@ -32,21 +34,30 @@ def append_new_keys(stored: DataFrame, candidates: DataFrame,
     return candidates.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def link_candidates(src: DataFrame, keys: Sequence[tuple[str, str]], link_key: str,
-                    loaded_at: Column, record_source: str) -> DataFrame:
-    """One row per distinct combination of non-NULL keys, with every hash key.
+def append_few_new_keys(stored: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for a delivery that is usually small beside the table: the stored rows are then not shuffled."""
+    shared_dir(stored.sparkSession)
+    candidates = candidates.checkpoint()
+    if candidates.count() <= FEW_ROWS:
+        stored = stored.select(*keys).join(F.broadcast(candidates.select(*keys)), list(keys), "left_semi")
+    return append_new_keys(stored, candidates, keys)
+
+
+def link_candidates(src: DataFrame, keys: Sequence[str], loaded_at: Column) -> DataFrame:
+    """One row per distinct combination of non-NULL ``keys``, with the earliest time."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return src.where(present).groupBy(*keys).agg(F.min(loaded_at).alias(LOAD_DATE))
+
+
+def link_hash_keys(keys: Sequence[tuple[str, str]], link_key: str) -> dict[str, Column]:
+    """The hash keys of a link row by column name.
 
     ``keys`` pairs each business key with the name of its hash key column;
     the link hash is over the keys in that order, joined by ``|``.
     """
-    names = [k for k, _ in keys]
-    present = F.lit(True)
-    for k in names:
-        present = present & F.col(k).isNotNull()
-    firsts = src.where(present).groupBy(*names).agg(F.min(loaded_at).alias(LOAD_DATE))
-    return firsts.select(composite_key_hash(*names).alias(link_key),
-                         *[business_key_hash(k).alias(h) for k, h in keys],
-                         *names, LOAD_DATE, F.lit(record_source).alias(RECORD_SOURCE))
+    return {link_key: composite_key_hash(*[k for k, _ in keys]), **{h: business_key_hash(k) for k, h in keys}}
 
 
 def satellite_rows(src: DataFrame, key: str, hash_key: str,

@@ -24,6 +24,7 @@ from strata.sources import calendar, layers, tables
 
 LOAD = "load_id"
 CUSTOMER_ATTRIBUTES = ["nom", "prenom", "email", "ville", "segment"]
+LINKED = [("vente_id", "hk_vente"), ("client_id", "hk_client"), ("produit_id", "hk_produit")]
 RUN_SCHEMA = "table_name string, lignes long, ajouts long, orphelins long"
 
 
@@ -76,11 +77,14 @@ def _customer_hub(spark: SparkSession, root: str, span: Span, stored: DataFrame)
     return vault.append_new_keys(stored, rows, ["client_id"])
 
 
+def _append_sales(span: Span, stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows about sales that are not stored yet; only a first load brings as many as are stored later."""
+    return (vault.append_few_new_keys if span.before or not span.loads else vault.append_new_keys)(stored, rows, keys)
+
+
 def _sale_hub(spark: SparkSession, root: str, span: Span, stored: DataFrame) -> DataFrame:
     firsts = span.sales(spark, root).groupBy("vente_id").agg(F.min("recu_le").alias("load_date"))
-    rows = firsts.select(business_key_hash("vente_id").alias("hk_vente"), "vente_id", "load_date",
-                         F.lit(tables.SALES).alias("record_source"), span.load_of("load_date"))
-    return vault.append_new_keys(stored, rows, ["vente_id"])
+    return _append_sales(span, stored, firsts.select("*", span.load_of("load_date")), ["vente_id"])
 
 
 def _product_hub(spark: SparkSession, root: str, span: Span, stored: DataFrame) -> DataFrame:
@@ -97,21 +101,19 @@ def _product_hub(spark: SparkSession, root: str, span: Span, stored: DataFrame)
 
 
 def _sale_link(spark: SparkSession, root: str, span: Span, stored: DataFrame) -> DataFrame:
-    rows = vault.link_candidates(
-        span.sales(spark, root),
-        [("vente_id", "hk_vente"), ("client_id", "hk_client"), ("produit_id", "hk_produit")],
-        "hk_link", F.col("recu_le"), tables.SALES)
-    return vault.append_new_keys(stored, rows.select("*", span.load_of("load_date")),
-                                 ["vente_id", "client_id", "produit_id"])
+    keys = [key for key, _ in LINKED]
+    rows = vault.link_candidates(span.sales(spark, root), keys, F.col("recu_le"))
+    return _append_sales(span, stored, rows.select("*", span.load_of("load_date")), keys)
 
 
 def _sale_satellite(spark: SparkSession, root: str, span: Span, stored: DataFrame) -> DataFrame:
     """Each state of a sale, told by its creation time; its first delivery gives the values."""
-    states = first_per_key(span.sales(spark, root), ["vente_id", "created_at"], [F.col("recu_le").asc_nulls_last()])
-    rows = states.select(
-        business_key_hash("vente_id").alias("hk_vente"), "created_at", F.col("recu_le").alias("load_date"),
-        "date_vente", "quantite", "montant_total", F.lit(tables.SALES).alias("record_source"), span.load_of("recu_le"))
-    return vault.append_new_keys(stored, rows, ["hk_vente", "created_at"])
+    states = first_per_key(span.sales(spark, root).drop("client_id", "produit_id"), ["vente_id", "created_at"],
+                           [F.col("recu_le").asc_nulls_last()])
+    rows = states.select("vente_id", "created_at", F.col("recu_le").alias("load_date"), "date_vente", "quantite",
+                         "montant_total", span.load_of("recu_le"))
+    hashed = rows.withColumn("hk_vente", business_key_hash("vente_id"))
+    return _append_sales(span, stored, hashed, ["hk_vente", "created_at"]).drop("hk_vente")
 
 
 def _customer_satellite(spark: SparkSession, root: str, span: Span, stored: DataFrame) -> DataFrame:
@@ -124,32 +126,48 @@ def _customer_satellite(spark: SparkSession, root: str, span: Span, stored: Data
 
 @dataclass(frozen=True)
 class VaultTable:
-    """A stored table: its columns, and the rows that a span of loads adds to what is stored."""
+    """A stored table: its columns, and the rows that a span of loads adds to what is stored.
+
+    ``derived`` gives the columns that follow from a new row's others.  Hash keys are most of a row's bytes, so
+    they are made last, when the rows have come to the tasks that write them.
+    """
 
     name: str
     columns: str
     new_rows: Callable[[SparkSession, str, Span, DataFrame], DataFrame]
+    derived: Callable[[], dict[str, Column]] = dict
 
     @property
     def names(self) -> list[str]:
         return [column.split()[0] for column in self.columns.split(", ")]
 
+    def complete(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self.derived()).select(*self.names, LOAD)
+
+
+def _sale_keys() -> dict[str, Column]:
+    return {"hk_vente": business_key_hash("vente_id"), "record_source": F.lit(tables.SALES)}
+
+
+def _link_keys() -> dict[str, Column]:
+    return {**vault.link_hash_keys(LINKED, "hk_link"), "record_source": F.lit(tables.SALES)}
+
 
 HUB_CLIENT = VaultTable("hub_client", "hk_client string, client_id bigint, load_date timestamp, record_source string",
                         _customer_hub)
 HUB_PRODUIT = VaultTable("hub_produit", "hk_produit string, produit_id bigint, record_source string, load_date timestamp",
                          _product_hub)
 HUB_VENTE = VaultTable("hub_vente", "hk_vente string, vente_id bigint, load_date timestamp, record_source string",
-                       _sale_hub)
+                       _sale_hub, _sale_keys)
 LINK_VENTE = VaultTable("link_vente", "hk_link string, hk_vente string, hk_client string, hk_produit string, "
                         "vente_id bigint, client_id bigint, produit_id bigint, load_date timestamp, "
-                        "record_source string", _sale_link)
+                        "record_source string", _sale_link, _link_keys)
 SAT_CLIENT = VaultTable("sat_client", "hk_client string, load_date timestamp, hash_diff string, nom string, "
                         "prenom string, email string, ville string, segment string, record_source string",
                         _customer_satellite)
 SAT_VENTE = VaultTable("sat_vente", "hk_vente string, created_at timestamp_ntz, load_date timestamp, "
                        "date_vente timestamp_ntz, quantite int, montant_total decimal(18,2), record_source string",
-                       _sale_satellite)
+                       _sale_satellite, _sale_keys)
 VAULT_TABLES = (HUB_CLIENT, HUB_PRODUIT, HUB_VENTE, LINK_VENTE, SAT_CLIENT, SAT_VENTE)
 
 
@@ -175,9 +193,10 @@ def store_loads(spark: SparkSession, root: str, table: VaultTable, lake: str | N
     if first < len(loads):
         span = Span(loads[:first], loads[first:])
         earlier = stored_rows(spark, path, table).where(F.col(LOAD) < span.ids[0])
-        new = table.new_rows(spark, root, span, earlier).select(*table.names, LOAD)
+        new = table.new_rows(spark, root, span, earlier)
         # Whole loads come together, and adaptive execution splits the large ones: few files, no hot task.
-        layers.write_table(new.hint("rebalance", F.col(LOAD)), path, partition_by=[LOAD])
+        arranged = new.hint("rebalance", F.col(LOAD)).sortWithinPartitions(LOAD)
+        layers.write_table(table.complete(arranged), path, partition_by=[LOAD])
         for load_id in span.ids:
             layers.commit(spark, f"{path}/{LOAD}={load_id}")
     return Span(loads, (), open_end=True)
@@ -187,7 +206,7 @@ def with_latest_sales(spark: SparkSession, root: str, table: VaultTable, lake: s
     """A table after every load, and what the feed has delivered since, which the next load will store."""
     rest = store_loads(spark, root, table, lake)
     stored = stored_rows(spark, table_path(spark, root, table, lake), table)
-    return stored.unionByName(table.new_rows(spark, root, rest, stored).select(*stored.columns))
+    return stored.unionByName(table.complete(table.new_rows(spark, root, rest, stored)))
 
 
 def one_row_per_product(rows: DataFrame) -> DataFrame:

@@ -84,3 +84,12 @@ def test_a_first_sale_dates_a_product_stored_before(spark, small_root, tmp_path)
     after = vault.vault_hub_produit(spark, root, lake).collect()
     assert len(after) == len(before)
     assert [(r["produit_id"], r["record_source"]) for r in after if r["load_date"]] == [(sold, tables.CATALOGUE)]
+
+
+def test_hash_keys_of_links_are_made_after_the_shuffle(spark, small_root):
+    """New rows come with their business keys; the long hash keys are added where rows are written."""
+    span = vault.Span((), tuple(calendar.read_loads(spark, small_root)))
+    stored = spark.createDataFrame([], f"{vault.LINK_VENTE.columns}, load_id int")
+    rows = vault.LINK_VENTE.new_rows(spark, small_root, span, stored)
+    assert set(rows.columns) == {"vente_id", "client_id", "produit_id", "load_date", "load_id"}
+    assert vault.LINK_VENTE.complete(rows).columns == stored.columns
