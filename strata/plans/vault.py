@@ -264,7 +264,9 @@ def _link_orphans(link: DataFrame, hubs: dict[str, DataFrame]) -> DataFrame:
 
 
 def _satellite_orphans(satellite: DataFrame, hub: DataFrame, key: str) -> DataFrame:
-    return satellite.select(key).join(hub.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("orphelins"))
+    # As bytes, a hash key takes half the room.
+    found, known = (rows.select(F.unhex(key).alias(key)) for rows in (satellite, hub))
+    return found.join(known, key, "left_anti").agg(F.count(F.lit(1)).alias("orphelins"))
 
 
 def vault_run(spark: SparkSession, root: str, load_id: int = 10, lake: str | None = None) -> DataFrame:
