@@ -93,3 +93,11 @@ def test_hash_keys_of_links_are_made_after_the_shuffle(spark, small_root):
     rows = vault.LINK_VENTE.new_rows(spark, small_root, span, stored)
     assert set(rows.columns) == {"vente_id", "client_id", "produit_id", "load_date", "load_id"}
     assert vault.LINK_VENTE.complete(rows).columns == stored.columns
+
+
+def test_hash_keys_of_sale_states_are_made_after_the_shuffle(spark, small_root):
+    span = vault.Span((), tuple(calendar.read_loads(spark, small_root)))
+    stored = spark.createDataFrame([], f"{vault.SAT_VENTE.columns}, load_id int")
+    rows = vault.SAT_VENTE.new_rows(spark, small_root, span, stored)
+    assert "vente_id" in rows.columns and "hk_vente" not in rows.columns
+    assert vault.SAT_VENTE.complete(rows).columns == stored.columns
