@@ -96,14 +96,13 @@ def backfill_states(spark: SparkSession, root: str, base: str,
     states = versions.withColumn("load_id", F.explode(F.filter(
         F.array(*[F.lit(i) for i in ids]), lambda i: i >= F.col("__from_load"))))
     closed = F.col("__next_load").isNotNull() & (F.col("__next_load") <= F.col("load_id"))
-    rows = states.select(
+    # Hash keys are made last, so that they are not shuffled.
+    rows = states.repartition("load_id", "client_id").sortWithinPartitions("load_id").select(
         scd2.version_key("client_id", scd2.VERSION).alias(spec.surrogate), "client_id",
         *spec.attributes, scd2.VALID_FROM,
         F.when(closed, F.date_sub("__next_start", 1)).alias(scd2.VALID_TO),
         (~closed).alias(scd2.IS_CURRENT), scd2.VERSION, "load_id")
-    (rows.repartition("load_id", "client_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-     .parquet(f"{base}/dim_client"))
+    layers.write_table(rows, f"{base}/dim_client", partition_by=["load_id"])
     for load_id in ids:
         state = _state_path(base, load_id)
         if not layers.path_exists(spark, state):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import scd2
 from strata.plans import history, reference_sql
+from strata.sources import layers
 from tests.compare import assert_same, normalise, spark_rows
 
 JOBS_WITH_SQL = [
@@ -195,3 +196,18 @@ def test_a_state_that_breaks_a_rule_is_not_committed(spark, medium_root, tmp_pat
     with pytest.raises(RuntimeError, match="violates"):
         history.merge_load(spark, medium_root, load, str(tmp_path), 0)
     assert not history._load_done(spark, str(tmp_path), 1)
+
+
+def test_version_keys_are_made_after_the_shuffle(spark, small_root, tmp_path, monkeypatch):
+    """The long hash keys of all states are not moved between tasks."""
+    plans = []
+    real_write = layers.write_table
+
+    def write(df, path, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        real_write(df, path, **options)
+
+    monkeypatch.setattr(layers, "write_table", write)
+    history.scd2_history(spark, small_root, str(tmp_path / "lake"))
+    made, _, moved = plans[0].partition("RepartitionByExpression")
+    assert "sha2" in made and moved and "sha2" not in moved
