@@ -30,17 +30,19 @@ class Crowds:
     shared: np.ndarray
     sizes: np.ndarray
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
+    def of(self, keys: np.ndarray, met: np.ndarray | None = None) -> np.ndarray:
         """For each key 0 if it is alone, else 1 + log2 of the blocks that its bucket needs.
 
+        If the map of shared keys was made from other values (see :func:`measure_crowds`), give them in ``met``.
         Keys whose hashes fall together get the larger answer, which costs work but loses nothing.
         """
-        return np.where(may_repeat(keys, self.shared), self.sizes[keys & np.uint64(SLOTS - 1)] + 1, 0)
+        return np.where(may_repeat(keys if met is None else met, self.shared), self.sizes[keys & np.uint64(SLOTS - 1)] + 1, 0)
 
 
-def measure_crowds(sizes: DataFrame, block_rows: int, bits: int = 26) -> Crowds:
+def measure_crowds(sizes: DataFrame, block_rows: int, bits: int = 26, met: DataFrame | None = None) -> Crowds:
     """Fold ``sizes`` (a long ``key`` and its ``size``, one row for each key) into :class:`Crowds`.
 
+    ``met`` (of the same columns) replaces the keys in the map of shared ones, to tell apart who meets in a bucket.
     The maps take ``2**bits / 8 + SLOTS`` bytes however many keys there are.
     """
     crowded = (sizes.where(F.col("size") > block_rows)
@@ -58,7 +60,7 @@ def measure_crowds(sizes: DataFrame, block_rows: int, bits: int = 26) -> Crowds:
     for row in crowded.groupBy("block").applyInArrow(pack, "block int, crowds binary").collect():
         start = row["block"] * BLOCK_SLOTS
         blocks[start:start + BLOCK_SLOTS] = np.frombuffer(row["crowds"], dtype=np.uint8)
-    return Crowds(as_array(repeated_bitmap(sizes, "key", bits, counted="size"), bits), blocks)
+    return Crowds(as_array(repeated_bitmap(sizes if met is None else met, "key", bits, counted="size"), bits), blocks)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str],

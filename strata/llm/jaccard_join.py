@@ -10,6 +10,9 @@ Which buckets need splitting is handed to the tasks as maps of fixed size (see
 :mod:`strata.llm.buckets`), so the texts are read where they lie and only sets that share a bucket
 with another set are shuffled.  Buckets that stay crowded after the last split, as those of thousands
 of near copies do, are dealt in blocks over many tasks.
+
+Similar sets are of similar size.  So sets are told apart by bands of sizes, and one goes to a bucket only if
+another of its own band or a near one goes there.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ CHOSEN = 2.0  # shingles that a set chooses on average each time it is split
 LEVELS = 2  # splits at most
 KEY_BITS = 27  # of the map that tells shared buckets from lone ones
 BUCKET_ROWS = 512  # sets compared with each other in one task
+NEAR_BANDS = 4  # similar sets are at most so many bands of sizes apart
+BAND_STEP = 0x9E3779B1  # tells the same key apart in different bands
 
 
 def runs_needed(recall: float, threshold: float) -> int:
@@ -53,7 +58,29 @@ def split(shingles: np.ndarray, paths: np.ndarray) -> np.ndarray:
     return np.unique(drawn[drawn < np.uint64(min(CHOSEN / len(shingles), 1.0) * (2 ** 64 - 2 ** 12))])
 
 
-def walk(shingles: np.ndarray, runs: int, levels: list[Crowds]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def size_band(shingles: np.ndarray, threshold: float) -> int:
+    """The band of a set's size: those of two similar sets differ by ``NEAR_BANDS`` at most."""
+    return int(math.log(len(shingles)) * NEAR_BANDS / (-math.log(threshold) * 1.001))
+
+
+def measure_level(drawn: DataFrame) -> Crowds:
+    """How crowded the buckets are that sets have drawn (``name``, ``band``, ``key``), and which bands meet there."""
+    buckets = (drawn.distinct().groupBy("key", "band").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.sum("n").alias("size"), F.collect_list(F.struct("band", "n")).alias("bands"))
+               .where("size > 1").checkpoint())
+    near = lambda band: F.aggregate(
+        "bands", F.lit(0).cast("long"),
+        lambda n, other: n + F.when(F.abs(other["band"] - band["band"]) <= NEAR_BANDS, other["n"]).otherwise(0))
+    met = buckets.select("key", F.explode(F.filter("bands", lambda band: near(band) > 1)).alias("met")).select(
+        F.col("key").bitwiseXOR(F.col("met.band").cast("long") * F.lit(BAND_STEP)).alias("key"), F.lit(2).alias("size"))
+    return measure_crowds(buckets, BUCKET_ROWS, KEY_BITS, met)
+
+
+def crowds_of(level: Crowds, paths: np.ndarray, band: int) -> np.ndarray:
+    return level.of(paths, paths ^ np.uint64(band * BAND_STEP))
+
+
+def walk(shingles: np.ndarray, band: int, runs: int, levels: list[Crowds]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Follow a set through the levels whose bucket sizes are known.
 
     Returns the buckets where it stays, their crowds, and the buckets that are to be split further.
@@ -62,7 +89,7 @@ def walk(shingles: np.ndarray, runs: int, levels: list[Crowds]) -> tuple[np.ndar
     stays = []
     for level in levels:
         paths = split(shingles, paths)
-        crowd = level.of(paths)
+        crowd = crowds_of(level, paths, band)
         stays.append(paths[crowd == 1])
         paths = paths[crowd > 1]
     settled = np.concatenate([*stays, np.empty(0, dtype=np.uint64)])
@@ -95,20 +122,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roots = mix(np.arange(1, runs + 1, dtype=np.uint64))
         for batch in batches:
-            names, keys = [], []
+            names, bands, keys = [], [], []
             for name, shingles in named_sets(batch.column(1).to_pylist(), words):
+                meets = may_match(shingles, threshold)
                 names.append(name)
-                keys.append(split(shingles, roots if may_match(shingles, threshold) else roots[:0]).view(np.int64))
+                bands.append(size_band(shingles, threshold) if meets else None)
+                keys.append(split(shingles, roots if meets else roots[:0]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "name", "keys"])
+                [batch.column(0), pa.array(names, pa.int64()), pa.array(bands, pa.int32()),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "name", "band", "keys"])
 
-    named = texts.mapInArrow(start, f"doc_id {kind}, name long, keys array<long>").checkpoint()
-    drawn = named.where("name is not null").select("name", F.explode("keys").alias("key"))
+    named = texts.mapInArrow(start, f"doc_id {kind}, name long, band int, keys array<long>").checkpoint()
+    drawn = named.where("name is not null").select("name", "band", F.explode("keys").alias("key"))
     levels: list[Crowds] = []
     while True:
-        sizes = drawn.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-        levels.append(measure_crowds(sizes, BUCKET_ROWS, KEY_BITS))
+        levels.append(measure_level(drawn))
         if len(levels) == LEVELS or not levels[-1].sizes.any():
             break
         drawn = _next_level(texts, threshold, words, runs, levels)
@@ -132,7 +160,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
 
 
 def _next_level(texts: DataFrame, threshold: float, words: int, runs: int, levels: list[Crowds]) -> DataFrame:
-    """``name`` and ``key`` of the sets in buckets that are split once more."""
+    """``name``, ``band`` and ``key`` of the sets in buckets that are split once more."""
     known = texts.sparkSession.sparkContext.broadcast(levels)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +168,14 @@ def _next_level(texts: DataFrame, threshold: float, words: int, runs: int, level
             rows = set()
             for name, shingles in named_sets(batch.column(0).to_pylist(), words):
                 if may_match(shingles, threshold):
-                    *_, crowded = walk(shingles, runs, known.value)
-                    rows.update((name, key) for key in split(shingles, crowded).view(np.int64).tolist())
-            names, keys = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(keys, pa.int64())],
-                                             names=["name", "key"])
+                    band = size_band(shingles, threshold)
+                    *_, crowded = walk(shingles, band, runs, known.value)
+                    rows.update((name, band, key) for key in split(shingles, crowded).view(np.int64).tolist())
+            names, bands, keys = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(bands, pa.int32()),
+                                              pa.array(keys, pa.int64())], names=["name", "band", "key"])
 
-    return texts.select("text").mapInArrow(descend, "name long, key long")
+    return texts.select("text").mapInArrow(descend, "name long, band int, key long")
 
 
 def _meetings(texts: DataFrame, threshold: float, words: int, runs: int, levels: list[Crowds]) -> DataFrame:
@@ -162,12 +191,13 @@ def _meetings(texts: DataFrame, threshold: float, words: int, runs: int, levels:
             for name, shingles in named_sets(batch.column(0).to_pylist(), words):
                 if name in sent or not may_match(shingles, threshold):
                     continue
-                settled, crowd, crowded = walk(shingles, runs, known.value)
+                band = size_band(shingles, threshold)
+                settled, crowd, crowded = walk(shingles, band, runs, known.value)
                 buckets = np.concatenate([settled, crowded])
                 if not len(buckets):
                     continue
                 sent.add(name)
-                crowd = np.concatenate([crowd, known.value[-1].of(crowded)]).tolist()
+                crowd = np.concatenate([crowd, crowds_of(known.value[-1], crowded, band)]).tolist()
                 held = shingles.tobytes(), np.sort(buckets).tobytes()
                 for key, blocks in zip(buckets.view(np.int64).tolist(), crowd, strict=True):
                     rows += [(*cell, name, *held) for cell in cells(key, blocks, name)]

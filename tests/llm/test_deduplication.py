@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm import exact_dedup, jaccard_join, line_dedup, repeated_spans
 from strata.llm.shingles import shingle_sets
 from strata.llm.suffix_array import suffix_array
+from strata.session import shared_dir
 
 DOCS = "doc_id long, text string, keep_id string, `key` int"
 
@@ -143,3 +144,23 @@ def test_empty_tables(spark):
     for found in (exact_dedup.drop_copies(none), repeated_spans.remove_repeats(none), jaccard_join.similar_documents(none),
                   line_dedup.similar_lines(none)):
         assert found.select(F.count(F.lit(1))).first()[0] == 0
+
+
+def test_buckets_where_only_other_sizes_meet_are_left_out(spark):
+    sets = {name: np.arange(size, dtype=np.uint32) for name, size in enumerate([100, 80, 30])}
+    bands = {name: jaccard_join.size_band(shingles, 0.8) for name, shingles in sets.items()}
+    key = {"all": 11, "far": 12, "alone": 13}
+    drawn = [(0, "all"), (1, "all"), (2, "all"), (0, "far"), (2, "far"), (1, "alone"), (1, "alone")]
+    shared_dir(spark)
+    level = jaccard_join.measure_level(spark.createDataFrame(
+        [(name, bands[name], key[k]) for name, k in drawn], "name long, band int, key long"))
+    crowds = {name: jaccard_join.crowds_of(level, np.array([11, 12, 13], dtype=np.uint64), band).tolist()
+              for name, band in bands.items()}
+    assert crowds == {0: [1, 0, 0], 1: [1, 0, 0], 2: [0, 0, 0]}
+
+
+def test_bands_of_similar_sizes_are_near():
+    for size in range(5, 3000):
+        few = np.zeros(-(-size * 4 // 5), dtype=np.uint32)
+        apart = jaccard_join.size_band(np.zeros(size), 0.8) - jaccard_join.size_band(few, 0.8)
+        assert 0 <= apart <= jaccard_join.NEAR_BANDS
