@@ -1,18 +1,21 @@
 """Removal of lines that repeat or nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words, with repeats of a word numbered.  All lines order their words in the same way,
-the rarest of the corpus first.  Two sets with a Jaccard similarity of t or more must then share a word among
-the first few of each, so lines meet only in the buckets of those few.  How far the shared word stands from the
-start, how long both lines are, and a sketch of 128 bits that shows how many words must differ rule out nearly
-all other pairs.  Of the lines left, each is compared in full with the few closest to it, and with all others
-only if none of those is similar enough.
-
-Equal lines are one line from the first step on.  Crowded buckets are dealt into blocks and cells (see
+A line is the set of its words, with repeats of a word numbered.  Their hashes deal the words into parts, a few more
+than two similar lines can differ in words.  Such lines then agree in several whole parts.  All lines put their parts
+in the same order, most letters first, so similar lines share one of the first few, and meet in its bucket.
+
+A part of several words is seldom found in two lines by chance.  A first pass over the texts only counts parts; lines
+of which no part occurs twice, usually most, are never sent anywhere.  In the buckets, lengths and a sketch of 128
+bits that shows how many words must differ rule out nearly all other pairs.  Of the lines left, each is compared in
+full with the few closest to it, and with all others only if none of those is similar enough.
+
+Equal lines are one line once they have been sent.  Crowded buckets are dealt into blocks and cells (see
 :mod:`strata.llm.buckets`).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +25,21 @@ from pyspark.sql import functions as F
 
 from strata.llm.buckets import Crowds, measure_crowds, whole_groups
 from strata.llm.repeats import as_array, may_repeat, repeated_bitmap
-from strata.llm.shingles import batches_of, hash_words, mix
+from strata.llm.shingles import batches_of, measured_words, mix
 from strata.session import shared_dir
 
-WORD_SLOTS = 1 << 20
+BANDS = np.unique(np.ceil(1.6 ** np.arange(47)).astype(np.int64))  # least words of the lines that are dealt into equally many parts
+KEY_GROUPS = 1 << 13  # of part keys that are counted together
+KEY_BITS = 28  # log2 of the bits in the maps of shared keys
+HELD_KEYS = 1 << 20
 BLOCK_ROWS = 2048  # lines of a bucket compared with each other in one cell
 SHORT_LINE = 64  # words
 SENT_LINES = 1 << 12
-CLOSEST = 8  # lines of a cell that a line is compared with first
+CLOSEST = 2  # lines of a cell that a line is compared with first
 HELD_PAIRS = 1 << 20
-NAMED = "doc_id long, line int, name long, size int, sketch_a long, sketch_b long, rare array<int>"
-MET = "key int, cell long, block long, size int, place int, name long, doc_id long, line int, sketch_a long, sketch_b long"
+LINES = "doc_id long, line int, name long, size int, sketch_a long, sketch_b long, parts array<int>"
+MET = "key int, cell long, block long, size int, later boolean, name long, doc_id long, line int, sketch_a long, sketch_b long"
+PAIRS = "name long, earlier long, more boolean, at long, earlier_at long"
 
 
 def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -41,18 +48,19 @@ def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of some lines as hashes, those of one line together, and where each line's words begin.
+    """The words of some lines as hashes, those of one line together, their lengths, and where each line's words begin.
 
-    The second array numbers repeats within a line; hashes of repeated words differ by that number.
+    Repeats of a word within a line are numbered, so that their hashes differ.
     """
-    hashes, starts = hash_words(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    hashes, lengths, starts = measured_words(texts)
+    sizes = np.diff(starts)
+    owner = np.repeat(np.arange(np.count_nonzero(sizes), dtype=np.uint64), sizes[sizes > 0])
+    order = np.argsort(owner << np.uint64(46) | hashes >> np.uint64(18))
+    hashes, lengths = hashes[order], lengths[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)]
     first = np.flatnonzero(new)
     repeat = np.arange(len(hashes)) - np.repeat(first, np.diff(np.append(first, len(hashes))))
-    return hashes, np.where(repeat > 0, mix(hashes + repeat.astype(np.uint64)), hashes), starts
+    return np.where(repeat > 0, mix(hashes + repeat.astype(np.uint64)), hashes), lengths, starts
 
 
 def names_of(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -61,103 +69,175 @@ def names_of(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
 
 
-def sketches(words: np.ndarray, owner: np.ndarray, lines: int) -> np.ndarray:
-    """128 bits for each line, of which every word sets one; for lines of few words both halves in the first."""
-    bits = np.unique(owner * 128 + (words >> np.uint64(57)).astype(np.int64))
-    out = np.zeros(2 * lines, dtype=np.uint64)
-    np.add.at(out, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
-    out = out.reshape(lines, 2)
-    short = np.bincount(owner, minlength=lines) <= SHORT_LINE
-    out[short, 0] |= out[short, 1]
-    out[short, 1] = 0
-    return out.view(np.int64)
+def sketches(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """128 bits for each line, of which every word turns one over; for lines of few words both halves in the first.
+
+    ``starts`` says where each line's words begin, and where the last line's end; no line is without words.
+    """
+    bits = np.uint64(1) << (words >> np.uint64(57) & np.uint64(63))
+    second = words >> np.uint64(63) == 1
+    a, b = (np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), starts[:-1]) for half in (~second, second))
+    short = np.diff(starts) <= SHORT_LINE
+    return np.stack([np.where(short, a ^ b, a), np.where(short, np.uint64(0), b)], axis=1).view(np.int64)
+
+
+def most_different(words: np.ndarray, threshold: float) -> np.ndarray:
+    """In how many words two similar lines can differ that have so many ``words`` together."""
+    return np.floor((1 - threshold) / (1 + threshold) * words + 1e-6).astype(np.int64)
 
 
-def rarest_needed(sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """How many of its rarest words each line must look up; none if only an equal line is similar enough."""
-    first = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-    return np.where(sizes >= threshold * (sizes + 1) - 1e-9, first, 0)
+def part_keys(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parts by which lines meet, and the line of each key.  Similar lines share a key.
 
+    The longer line of a pair says into how many parts both are dealt.  So a line that may be the shorter one of a
+    pair across the bounds of ``BANDS`` is dealt twice.  Of two lines' ``n`` parts at most ``d`` differ, ``d`` being
+    the most words they can differ in; then the first ``d + 1`` of each hold a common one.
+    """
+    sizes = np.diff(starts)
+    longest = np.floor(sizes / threshold + 1e-6).astype(np.int64)
+    band, last = (np.searchsorted(BANDS, size, side="right") - 1 for size in (sizes, longest))
+    keys, owners = [], []
+    for step in range(int((last - band).max(initial=0)) + 1):
+        line = np.flatnonzero((sizes > 0) & (band + step <= last))
+        own_band = band[line] + step
+        top = BANDS[own_band + 1] - 1
+        parts = most_different(2 * top, threshold) + 2 + top // 16
+        needed = most_different(np.minimum(longest[line], top) + sizes[line], threshold) + 1
+        begins = np.append(0, np.cumsum(parts))
+        at, dealt = counted_ranges(starts[line], sizes[line]), np.repeat(np.arange(len(line)), sizes[line])
+        mixed = mix(words[at])
+        slot = begins[dealt] + (mixed >> np.uint64(33)).astype(np.int64) % parts[dealt]
+        sums = np.zeros(begins[-1], dtype=np.uint64)
+        np.add.at(sums, slot, mixed)
+        letters = np.minimum(np.bincount(slot, lengths[at], begins[-1]), 1023).astype(np.uint64)
+        owner = np.repeat(np.arange(len(line)), parts)
+        number = (np.arange(begins[-1]) - begins[owner]) << 8 | own_band[owner]
+        key = mix(sums + mix(number.astype(np.uint64)))
+        order = np.argsort(owner.astype(np.uint64) << np.uint64(46) | (np.uint64(1023) - letters) << np.uint64(36) | key >> np.uint64(28))
+        chosen = order[counted_ranges(begins[:-1], needed)]
+        keys.append(key[chosen])
+        owners.append(line[owner[chosen]])
+    line = np.concatenate(owners)
+    order = np.argsort(line, kind="stable")
+    return np.concatenate(keys)[order], line[order]
+
+
+def split_lines(batch: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """The lines of some documents that are not empty, with their documents' ids and their places there."""
+    split = [text.split("\n") for text in batch.column("text").to_pylist()]
+    counts = np.array([len(lines) for lines in split], dtype=np.int64)
+    docs = np.repeat(batch.column("doc_id").to_numpy(), counts)
+    places = counted_ranges(np.zeros(len(split), dtype=np.int64), counts).astype(np.int32)
+    full = np.flatnonzero(np.fromiter((len(line) > 0 for lines in split for line in lines), dtype=bool, count=len(docs)))
+    docs, places = docs[full], places[full]
+    done = 0
+    for part in batches_of([line for lines in split for line in lines if line]):
+        yield part, docs[done:done + len(part)], places[done:done + len(part)]
+        done += len(part)
+
+
+def place_in_map(keys: np.ndarray) -> np.ndarray:
+    """Which bit of the map made by :func:`shared_parts` stands for each key."""
+    within = np.uint64((1 << KEY_BITS) // KEY_GROUPS)
+    return keys // np.uint64((1 << 64) // KEY_GROUPS) * within + keys % within
+
+
+def shared_parts(texts: DataFrame, threshold: float) -> np.ndarray:
+    """A map of fixed size that holds the keys of all parts that occur in two lines or more, and by chance others."""
+    within = (1 << KEY_BITS) // KEY_GROUPS
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held))
+        groups = (keys // np.uint64((1 << 64) // KEY_GROUPS)).astype(np.int32)
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[:len(keys)])
+        cuts = pa.array(np.append(starts, len(keys)) * 4, pa.int32())
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts.buffers()[1], pa.py_buffer(keys.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(groups[starts]), packed], names=["part", "keys"])
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """The class of each slot of a word's hash: log2 of how often its words occur in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(WORD_SLOTS, dtype=np.int64)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            for part in batches_of(batch["text"].to_pylist()):
-                hashes, _ = hash_words(part)
-                np.add.at(counts, hashes & np.uint64(WORD_SLOTS - 1), 1)
-        for start in range(0, WORD_SLOTS, 1 << 16):
-            at = start + np.flatnonzero(counts[start:start + (1 << 16)])
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["slot", "n"])
-
-    classes = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(
-        F.least(F.lit(15), F.floor(F.log2(F.sum("n")))).cast("byte").alias("class"))
-    out = np.zeros(WORD_SLOTS, dtype=np.uint8)
-    for row in classes.groupBy("class").agg(F.collect_list("slot").alias("slots")).where("class > 0").toLocalIterator():
-        out[row["slots"]] = row["class"]
+            for part, *_ in split_lines(batch):
+                held.append(part_keys(*line_words(part), threshold)[0])
+                if sum(map(len, held)) > HELD_KEYS:
+                    yield pack(held)
+                    held = []
+        if held:
+            yield pack(held)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, ["part"]):
+            packed = table["keys"].to_pylist()
+            bits = []
+            for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
+                keys = np.sort(np.frombuffer(b"".join(packed[start:end]), dtype=np.uint32))
+                found = np.zeros(within, dtype=bool)
+                found[keys[1:][keys[1:] == keys[:-1]] % within] = True
+                bits.append(np.packbits(found, bitorder="little").tobytes())
+            yield pa.RecordBatch.from_arrays([table["part"].combine_chunks().take(pa.array(cuts[:-1])), pa.array(bits, pa.binary())],
+                                             names=["part", "bits"])
+
+    out = np.zeros((1 << KEY_BITS) // 8, dtype=np.uint8)
+    for row in (texts.mapInArrow(draw, "part int, keys binary").repartition("part").sortWithinPartitions("part")
+                .mapInArrow(fold, "part int, bits binary").toLocalIterator()):
+        out[row["part"] * within // 8:(row["part"] + 1) * within // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return out
 
 
-def name_lines(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
-    """One row (``NAMED``) for every line with words; ``rare`` holds the words by which it meets others."""
+def lines_to_send(batches: Iterator[pa.RecordBatch], shared: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """One row (``LINES``) for every line that shares a part with another; ``parts`` holds the keys of those."""
     for batch in batches:
-        split = [text.split("\n") for text in batch.column(1).to_pylist()]
-        counts = np.array([len(lines) for lines in split], dtype=np.int64)
-        docs = np.repeat(batch.column(0).to_numpy(), counts)
-        places = counted_ranges(np.zeros(len(split), dtype=np.int64), counts).astype(np.int32)
-        done = 0
-        for part in batches_of([line for lines in split for line in lines]):
-            plain, words, starts = line_words(part)
-            sizes = np.diff(starts)
-            owner = np.repeat(np.arange(len(part)), sizes)
-            classes = rarity[plain & np.uint64(WORD_SLOTS - 1)].astype(np.uint64)
-            ranked = np.sort(owner.astype(np.uint64) << np.uint64(32) | classes << np.uint64(28) | words >> np.uint64(36))
-            full = np.flatnonzero(sizes)
-            needed = rarest_needed(sizes[full], threshold)
-            rare = ranked[counted_ranges(starts[full], needed)].astype(np.uint32).view(np.int32)
-            sketch = sketches(words, owner, len(part))[full]
+        for part, docs, places in split_lines(batch):
+            words, lengths, starts = line_words(part)
+            keys, owner = part_keys(words, lengths, starts, threshold)
+            found = may_repeat(place_in_map(keys), shared)
+            keys, owner = keys[found], owner[found]
+            counts = np.bincount(owner, minlength=len(part))
+            chosen = np.flatnonzero(counts)
+            if not len(chosen):
+                continue
+            full = np.flatnonzero(np.diff(starts))
+            sketch = sketches(words, np.append(starts[full], len(words)))[np.searchsorted(full, chosen)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[done + full]), pa.array(places[done + full]), pa.array(names_of(words, starts)[full]),
-                 pa.array(sizes[full].astype(np.int32)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)), pa.int32()), pa.array(rare))],
-                names=["doc_id", "line", "name", "size", "sketch_a", "sketch_b", "rare"])
-            done += len(part)
+                [pa.array(docs[chosen]), pa.array(places[chosen]), pa.array(names_of(words, starts)[chosen]),
+                 pa.array(np.diff(starts)[chosen].astype(np.int32)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[chosen])), pa.int32()),
+                                          pa.array(keys.astype(np.uint32).view(np.int32)))],
+                names=[field.split()[0] for field in LINES.split(", ")])
 
 
 def meet(batches: Iterator[pa.RecordBatch], known: Crowds, judged: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """One row (``MET``) for every cell in which a line meets others.
 
-    ``place`` is twice that of the shared word, plus one for lines that may be the later one of a pair: those
-    whose names ``judged`` holds, or all.
+    ``later`` marks lines that may be the later one of a pair: those whose names ``judged`` holds, or all.
     """
     for whole in batches:
         for at in range(0, whole.num_rows, SENT_LINES):
             batch = whole.slice(at, SENT_LINES)
-            rare, names = batch.column("rare"), batch.column("name").to_numpy()
-            counts, keys = rare.value_lengths().to_numpy(), keys_of(rare.flatten())
+            parts, names = batch.column("parts"), batch.column("name").to_numpy()
+            counts, keys = parts.value_lengths().to_numpy(), keys_of(parts.flatten())
             later = np.ones(len(names), dtype=bool) if judged is None else may_repeat(names.view(np.uint64), judged)
-            line, place = np.repeat(np.arange(len(counts)), counts), counted_ranges(np.zeros_like(counts), counts)
+            line = np.repeat(np.arange(len(counts)), counts)
             crowd = known.of(keys).astype(np.int64)
             shared = np.flatnonzero(crowd > 0)
             blocks = 1 << (crowd[shared] - 1)
             other = counted_ranges(np.zeros(len(blocks), dtype=np.int64), blocks)
             shared, blocks = np.repeat(shared, blocks), np.repeat(blocks, blocks)
-            line, place = line[shared], place[shared]
+            line = line[shared]
             own = names[line] % blocks
             taken = {name: batch.column(name).take(pa.array(line)) for name in
                      ("size", "name", "doc_id", "line", "sketch_a", "sketch_b")}
             yield pa.RecordBatch.from_pydict({
-                "key": rare.flatten().take(pa.array(shared)), "cell": np.minimum(own, other) * blocks + np.maximum(own, other),
-                "block": np.where(own == other, -1, own), "place": (place * 2 + later[line]).astype(np.int32), **taken}).select(
+                "key": parts.flatten().take(pa.array(shared)), "cell": np.minimum(own, other) * blocks + np.maximum(own, other),
+                "block": np.where(own == other, -1, own), "later": later[line], **taken}).select(
                     [field.split()[0] for field in MET.split(", ")])
 
 
 def sketched_difference(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many words two lines must differ in by their sketches; only long lines have a second half ``b``."""
-    halves = np.bitwise_count(a[left] ^ a[right]).astype(np.int64) + np.bitwise_count(b[left] ^ b[right])
-    folded = np.bitwise_count((a[left] | b[left]) ^ (a[right] | b[right])).astype(np.int64)
-    return np.where((b[left] != 0) & (b[right] != 0), halves, folded)
+    first, second = a[left] ^ a[right], b[left] ^ b[right]
+    halves = np.bitwise_count(first).astype(np.int64) + np.bitwise_count(second)
+    return np.where((b[left] != 0) & (b[right] != 0), halves, np.bitwise_count(first ^ second))
 
 
 def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -165,8 +245,7 @@ def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> It
 
     ``cuts`` says where cells begin; their rows are sorted by size.  A cell for two blocks compares across them.
     """
-    size, place, block, name, doc, line = (table[c].to_numpy() for c in ("size", "place", "block", "name", "doc_id", "line"))
-    judged, place = place & 1 == 1, place >> 1
+    size, judged, block, name, doc, line = (table[c].to_numpy() for c in ("size", "later", "block", "name", "doc_id", "line"))
     sketch = [table[c].to_numpy().view(np.uint64) for c in ("sketch_a", "sketch_b")]
     ends = np.repeat(cuts[1:], np.diff(cuts))
     left = np.arange(len(size))
@@ -176,10 +255,8 @@ def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> It
         left = left[size[left] >= threshold * size[left + step] - 1e-9]  # later rows are longer still
         right = left + step
         both = size[left].astype(np.int64) + size[right]
-        common = np.minimum(size[left] - place[left], size[right] - place[right])
         differ = sketched_difference(*sketch, left, right)
-        fit = ((common >= threshold / (1 + threshold) * both - 1e-6)
-               & (differ <= (1 - threshold) / (1 + threshold) * both + 1e-6)
+        fit = ((differ <= most_different(both, threshold))
                & ((block[left] < 0) | (block[left] != block[right])) & (name[left] != name[right]))
         a, b = left[fit], right[fit]
         first = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
@@ -188,20 +265,26 @@ def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> It
         step += 1
 
 
+def positions(docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of each line's document and place there."""
+    return mix(mix(docs.astype(np.int64).view(np.uint64)) + places.astype(np.uint64)).view(np.int64)
+
+
 def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, most: int | None) -> Iterator[pa.RecordBatch]:
     """Possible pairs (``name``, ``earlier``) of each cell, at ``most`` so many for each later line.
 
-    These are the pairs that differ least; ``more`` tells whether there were others.
+    These are the pairs that differ least; ``more`` tells whether there were others.  ``at`` and ``earlier_at`` say
+    where the two lines stand (see :func:`positions`).
     """
     for table, cuts in whole_groups(batches, ["key", "cell"]):
-        names = table["name"].to_numpy()
+        names, at = table["name"].to_numpy(), positions(table["doc_id"].to_numpy(), table["line"].to_numpy())
         more = np.zeros(len(names), dtype=bool)
         held: list[tuple[np.ndarray, ...]] = []
 
         def taken() -> tuple[np.ndarray, ...]:
             late, early, differ = (np.concatenate(column) for column in zip(*held, strict=True))
             if most is not None:
-                order = np.lexsort((early, differ, late))
+                order = np.lexsort((names[early], differ, late))
                 late, early, differ = late[order], early[order], differ[order]
                 extra = np.append(np.zeros(min(most, len(late)), dtype=bool), late[most:] == late[:-most])
                 more[late[extra]] = True
@@ -209,8 +292,9 @@ def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, most: int |
             return late, early, differ
 
         def batch_of(late: np.ndarray, early: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(names[late]), pa.array(names[early]), pa.array(more[late])],
-                                              names=["name", "earlier", "more"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(column) for column in (names[late], names[early], more[late], at[late], at[early])],
+                names=["name", "earlier", "more", "at", "earlier_at"])
 
         for found in later_and_earlier(table, cuts, threshold):
             held.append(found)
@@ -222,8 +306,8 @@ def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, most: int |
             yield batch_of(*taken())
 
 
-def drawn_words(lines: DataFrame, judged: np.ndarray | None = None, asked: np.ndarray | None = None) -> DataFrame:
-    """The ``key`` of every word by which a line meets others.
+def drawn_parts(lines: DataFrame, judged: np.ndarray | None = None, asked: np.ndarray | None = None) -> DataFrame:
+    """The ``key`` of every part by which a line meets others.
 
     With ``judged`` only of the lines whose names that map holds, with ``asked`` only the keys that it holds.
     """
@@ -231,16 +315,16 @@ def drawn_words(lines: DataFrame, judged: np.ndarray | None = None, asked: np.nd
         for batch in batches:
             if judged is not None:
                 batch = batch.filter(pa.array(may_repeat(batch.column("name").to_numpy().view(np.uint64), judged)))
-            keys = keys_of(batch.column("rare").flatten())
+            keys = keys_of(batch.column("parts").flatten())
             if asked is not None:
                 keys = keys[may_repeat(keys, asked)]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
-    return lines.select("name", "rare").mapInArrow(draw, "key long")
+    return lines.select("name", "parts").mapInArrow(draw, "key long")
 
 
-def keys_of(rare: pa.Array) -> np.ndarray:
-    return mix(rare.to_numpy().view(np.uint32).astype(np.uint64))
+def keys_of(parts: pa.Array) -> np.ndarray:
+    return mix(parts.to_numpy().view(np.uint32).astype(np.uint64))
 
 
 def held_in_map(values: DataFrame, column: str) -> np.ndarray:
@@ -258,42 +342,55 @@ def possible_pairs(lines: DataFrame, threshold: float, most: int | None = None,
     judged = asked = None
     if undecided is not None:
         judged = held_in_map(undecided, "name")
-        asked = held_in_map(drawn_words(lines, judged).distinct(), "key")
-    sizes = drawn_words(lines, asked=asked).groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    known = context.broadcast((measure_crowds(sizes.checkpoint(), BLOCK_ROWS), judged))
+        asked = held_in_map(drawn_parts(lines, judged).distinct(), "key")
+    sizes = drawn_parts(lines, asked=asked).groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    known = context.broadcast((measure_crowds(sizes.checkpoint(), BLOCK_ROWS, KEY_BITS), judged))
     met = lines.mapInArrow(lambda batches: meet(batches, *known.value), MET)
     return (met.repartition("key", "cell").sortWithinPartitions("key", "cell", "size")
-            .mapInArrow(lambda batches: find_pairs(batches, threshold, most), "name long, earlier long, more boolean"))
+            .mapInArrow(lambda batches: find_pairs(batches, threshold, most), PAIRS))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``name``, ``earlier``) whose words have a Jaccard similarity of ``threshold`` or more.
+    """Those of ``pairs`` (of :func:`find_pairs`) whose words have a Jaccard similarity of ``threshold`` or more.
 
     The words are read from the texts again, for the lines of the pairs only.
     """
-    wanted = pairs.select(F.explode(F.array("name", "earlier")).alias("name")).distinct()
-    asked = texts.sparkSession.sparkContext.broadcast(held_in_map(wanted, "name"))
+    wanted = pairs.select(F.explode(F.array("at", "earlier_at")).alias("at")).distinct()
+    asked = texts.sparkSession.sparkContext.broadcast(held_in_map(wanted, "at"))
 
     def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batches_of([line for text in batch["text"].to_pylist() for line in text.split("\n")]):
-                _, words, starts = line_words(part)
-                names, at = np.unique(names_of(words, starts), return_index=True)
-                chosen = may_repeat(names.view(np.uint64), asked.value)
-                names, at = names[chosen], at[chosen]
-                counts = np.diff(starts)[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
-                        pa.array((words[counted_ranges(starts[at], counts)] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                    names=["name", "words"])
-
-    words = texts.select("text").mapInArrow(read_words, "name long, words array<int>").groupBy("name").agg(F.any_value("words").alias("words"))
+            for part, docs, places in split_lines(batch):
+                chosen = np.flatnonzero(may_repeat(positions(docs, places).view(np.uint64), asked.value))
+                if len(chosen):
+                    words, _, starts = line_words([part[line] for line in chosen])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(names_of(words, starts)), pa.ListArray.from_arrays(
+                            pa.array(starts, pa.int32()), pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
+                        names=["name", "words"])
+
+    words = texts.mapInArrow(read_words, "name long, words array<int>").groupBy("name").agg(F.any_value("words").alias("words"))
     common = F.size(F.array_intersect("words", "others"))
-    return (pairs.join(words, "name").join(words.toDF("earlier", "others"), "earlier")
+    return (pairs.select("name", "earlier").join(words, "name").join(words.toDF("earlier", "others"), "earlier")
             .where(common >= threshold * (F.size("words") + F.size("others") - common) - 1e-9).select("name", "earlier"))
 
 
+def lines_named(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``name`` of all lines that have one of the ``names``, and by chance of a few others."""
+    asked = texts.sparkSession.sparkContext.broadcast(held_in_map(names, "name"))
+
+    def name_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, docs, places in split_lines(batch):
+                words, _, starts = line_words(part)
+                names = names_of(words, starts)
+                chosen = np.flatnonzero(may_repeat(names.view(np.uint64), asked.value) & (np.diff(starts) > 0))
+                yield pa.RecordBatch.from_arrays([pa.array(column[chosen]) for column in (docs, places, names)],
+                                                 names=["doc_id", "line", "name"])
+
+    return texts.mapInArrow(name_lines, "doc_id long, line int, name long")
+
+
 def similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id``, ``line`` (from 0) and ``exact``.
 
@@ -304,27 +401,30 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id
     come at the same place.  An empty table gives no rows, and other columns are not read, whatever their names.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
+    folder = shared_dir(spark)
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rarity = spark.sparkContext.broadcast(word_rarity(texts))
-    named = texts.mapInArrow(lambda batches: name_lines(batches, rarity.value, threshold), NAMED).checkpoint()
-    lines = named.groupBy("name").agg(
+    shared = spark.sparkContext.broadcast(shared_parts(texts, threshold))
+    lines = texts.mapInArrow(lambda batches: lines_to_send(batches, shared.value, threshold), LINES).groupBy("name").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
-        *[F.any_value(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "rare")]).select(
-        "name", "first.*", "n", "size", "sketch_a", "sketch_b", "rare").checkpoint()
+        *[F.any_value(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "parts")]).select(
+        "name", "first.*", "n", "size", "sketch_a", "sketch_b", "parts")
+    stored = f"{folder}/lines-{uuid.uuid4().hex}"  # Parquet takes a third of a checkpoint's space
+    lines.write.parquet(stored)
+    lines = spark.read.parquet(stored)
 
+    places = [F.any_value(c).alias(c) for c in ("at", "earlier_at")]
     closest = (possible_pairs(lines, threshold, CLOSEST)
-               .groupBy("name", "earlier").agg(F.bool_or("more").alias("more")).checkpoint())
+               .groupBy("name", "earlier").agg(F.bool_or("more").alias("more"), *places).checkpoint())
     near = similar_pairs(closest, texts, threshold).select("name").distinct().checkpoint()
     undecided = closest.where("more").join(near, "name", "left_anti").select("name").distinct().checkpoint()
     if not undecided.isEmpty():
-        others = possible_pairs(lines, threshold, undecided=undecided).select("name", "earlier").distinct().checkpoint()
+        others = possible_pairs(lines, threshold, undecided=undecided).groupBy("name", "earlier").agg(*places).checkpoint()
         near = near.unionByName(similar_pairs(others, texts, threshold).select("name")).distinct()
 
     found = lines.select("name", F.struct("doc_id", "line").alias("first"), "n").join(
-        near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near")
-    return (named.select("doc_id", "line", "name").join(found, "name")
+        near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near").checkpoint()
+    return (lines_named(texts, found.select("name")).join(found, "name")
             .withColumn("exact", F.struct("doc_id", "line") != F.col("first"))
             .where("exact or near").select("doc_id", "line", "exact"))
 

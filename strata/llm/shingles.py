@@ -68,14 +68,20 @@ def batches_of(texts: Sequence[str | None]) -> Iterator[list[str]]:
         yield batch
 
 
-def hash_words(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of some texts, and where each text's words begin and end."""
+def measured_words(batch: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of some texts, their lengths in bytes, and where each text's words begin and end."""
     parts = [t.lower().encode("utf-8", "replace") for t in batch]
     raw = np.frombuffer(b"\n".join([*parts, b""]), dtype=np.uint8)
     begins = np.cumsum([0, *[len(p) + 1 for p in parts]])
     edges = np.flatnonzero(np.diff(np.concatenate([[True], IS_SPACE[raw]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    return stretch(prefix_sums(raw), starts, ends), np.searchsorted(starts, begins)
+    return stretch(prefix_sums(raw), starts, ends), ends - starts, np.searchsorted(starts, begins)
+
+
+def hash_words(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of some texts, and where each text's words begin and end."""
+    hashes, _, starts = measured_words(batch)
+    return hashes, starts
 
 
 def shingle_arrays(batch: list[str], words: int = 5,

@@ -164,3 +164,28 @@ def test_bands_of_similar_sizes_are_near():
         few = np.zeros(-(-size * 4 // 5), dtype=np.uint32)
         apart = jaccard_join.size_band(np.zeros(size), 0.8) - jaccard_join.size_band(few, 0.8)
         assert 0 <= apart <= jaccard_join.NEAR_BANDS
+
+
+def keys_of_lines(lines: list[str]) -> list[set[int]]:
+    words, lengths, starts = line_dedup.line_words(lines)
+    keys, owner = line_dedup.part_keys(words, lengths, starts, 0.8)
+    return [set(keys[owner == line].tolist()) for line in range(len(lines))]
+
+
+def test_similar_lines_share_a_part_and_others_seldom_do():
+    """Made-up lines of all lengths, each with one that just reaches the threshold."""
+    rng = random.Random(5)
+    vocabulary = made_up_words(rng, 3000)
+    lines = []
+    for size in [*range(1, 130), 400, 1000]:
+        base = rng.sample(vocabulary, size)
+        missing, others = rng.choice([(0, size // 4), (size // 5, 0), (size // 9, size // 9)])
+        lines += [" ".join(base), " ".join([*base[missing:], *rng.sample(vocabulary, others)])]
+    keys = keys_of_lines(lines)
+    for one, other in zip(range(0, len(lines), 2), range(1, len(lines), 2), strict=True):
+        a, b = words_of(lines[one]), words_of(lines[other])
+        assert len(a & b) < 0.8 * len(a | b) or keys[one] & keys[other]
+    unrelated = [" ".join(["the", "of", "and", *rng.sample(vocabulary, 40)]) for _ in range(100)]
+    drawn = keys_of_lines(unrelated)
+    met = sum(1 for at, own in enumerate(drawn) for other in drawn[:at] if own & other)
+    assert met < 100 * 99 / 2 / 100  # less than one pair in a hundred; by single words nearly all have one in common
