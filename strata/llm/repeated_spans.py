@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.buckets import Crowds, measure_crowds, whole_groups
+from strata.llm.repeats import flag_repeated, repeated_bitmap
 from strata.llm.shingles import BATCH_BYTES, mix, prefix_sums, stretch
 from strata.llm.suffix_array import suffix_array
 from strata.session import shared_dir
@@ -319,6 +320,12 @@ def cut(text: bytes, starts: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[end:]]), spans
 
 
+def mark_repeating(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``rows`` plus the boolean ``repeats``: true for all that have ``spans``, and by chance for a few others."""
+    found = repeated_bitmap(spans.withColumn("n", F.lit(2)), "row_key", counted="n")
+    return flag_repeated(rows, "row_key", found, "repeats")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text as bytes without what is repeated anywhere in the corpus.
 
@@ -328,7 +335,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal in id and text are repeats of each other like any other two texts.
     """
     rows = _keyed(docs, id_col, text_col)
-    joined = rows.join(repeated_spans(docs, id_col, text_col), "row_key", "left").select("doc_id", "text", "starts")
+    spans = repeated_spans(docs, id_col, text_col).checkpoint()
+    marked = mark_repeating(rows, spans)  # only these texts are shuffled to meet their spans
+    joined = (marked.where("repeats").join(spans, "row_key", "left").select("doc_id", "text", "starts")
+              .unionByName(marked.where("not repeats").select("doc_id", "text"), allowMissingColumns=True))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

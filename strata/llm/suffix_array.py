@@ -1,17 +1,12 @@
-"""A suffix array by linear grouping, for the small texts that one task searches.
+"""A suffix array by prefix doubling, for the small texts that one task searches.
 
-Suffixes are first put into groups by the Lyndon word they begin with.  The groups are worked off from
-the largest to the smallest; every suffix in the group at hand points to the nearest earlier suffix in
-a smaller group, and the suffixes pointed at move up by how many point at them, as that is how often
-the group's word follows theirs.  Once all groups are known, each suffix placed in the array puts the
-one before it, and those its pointers lead to, at the start of their groups.  No part of the text is
-renamed and sorted again.
+Suffixes are first put into groups by the number they begin with.  Those of a group agree so far, and the
+groups of what follows tell how they go on, so each round doubles the length by which suffixes are told
+apart.  Only suffixes that still share their group are sorted again.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 
 
@@ -20,58 +15,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     ``text`` is an array of numbers whose last one is smaller than all others.
     """
-    group, smaller = lyndon_groups(text)
-    size = len(text)
-    order = [-1] * size
-    free = list(range(size))  # next free place of each group
-    placed = bytearray(size)
-
-    def place(suffix: int) -> None:
-        while suffix >= 0 and not placed[suffix]:
-            own = group[suffix]
-            order[free[own]] = suffix
-            free[own] += 1
-            placed[suffix] = 1
-            suffix = smaller[suffix]
-
-    place(size - 1)
-    for rank in range(size):
-        place(order[rank] - 1)
-    return np.array(order, dtype=np.int64)
-
-
-def lyndon_groups(text: np.ndarray) -> tuple[list[int], list[int]]:
-    """Each suffix's group, named by the first place it takes in the order, and its pointer."""
     size = len(text)
-    by_letter = np.argsort(text, kind="stable")
-    letters = text[by_letter]
-    starts = np.flatnonzero(np.append(True, letters[1:] != letters[:-1]))
-    names = np.empty(size, dtype=np.int64)
-    names[by_letter] = np.repeat(starts, np.diff(np.append(starts, size)))
-    group = names.tolist()
-    members: dict[int, set[int]] = {
-        start: set(part.tolist()) for start, part in zip(starts.tolist(), np.split(by_letter, starts[1:]), strict=True)}
-    smaller = [-1] * size
-    for current in range(size - 1, -1, -1):
-        if current not in members:
-            continue
-        pointed: dict[int, int] = {}
-        for suffix in sorted(members.pop(current)):
-            at = suffix - 1
-            while at >= 0 and group[at] >= current:
-                at = smaller[at]
-            smaller[suffix] = at
-            if at >= 0:
-                pointed[at] = pointed.get(at, 0) + 1
-        moves = defaultdict(list)
-        for at, times in pointed.items():
-            moves[-times, group[at]].append(at)
-        for (_, old), moved in sorted(moves.items()):
-            rest = members[old]
-            if len(moved) < len(rest):  # else the whole group moves and keeps its place
-                rest.difference_update(moved)
-                new = old + len(rest)
-                members[new] = set(moved)
-                for at in moved:
-                    group[at] = new
-    return group, smaller
+    order = np.argsort(text, kind="stable")
+    group = np.empty(size, dtype=np.int64)  # the first place that a suffix's group takes in the order
+    places, keys = np.arange(size), text[order]
+    length = 1
+    while len(places):
+        new = np.append(True, keys[1:] != keys[:-1])
+        starts = np.flatnonzero(new)
+        group[order[places]] = np.repeat(places[starts], np.diff(np.append(starts, len(places))))
+        places = places[~(new & np.append(new[1:], True))]
+        suffixes = order[places]
+        keys = group[suffixes] * size + group[suffixes + length]
+        sorting = np.argsort(keys)
+        order[places], keys = suffixes[sorting], keys[sorting]
+        length *= 2
+    return order

@@ -189,3 +189,9 @@ def test_similar_lines_share_a_part_and_others_seldom_do():
     drawn = keys_of_lines(unrelated)
     met = sum(1 for at, own in enumerate(drawn) for other in drawn[:at] if own & other)
     assert met < 100 * 99 / 2 / 100  # less than one pair in a hundred; by single words nearly all have one in common
+
+
+def test_only_texts_with_repeats_are_marked_to_meet_their_spans(spark):
+    rows = spark.createDataFrame([(i, i * 7919) for i in range(200)], "doc_id long, row_key long")
+    marked = repeated_spans.mark_repeating(rows, rows.where("doc_id % 10 = 0").select("row_key")).where("repeats")
+    assert sorted(r["doc_id"] for r in marked.collect()) == list(range(0, 200, 10))
