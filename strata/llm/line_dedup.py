@@ -4,10 +4,10 @@ A line is the set of its words, with repeats of a word numbered.  Their hashes d
 than two similar lines can differ in words.  Such lines then agree in several whole parts.  All lines put their parts
 in the same order, most letters first, so similar lines share one of the first few, and meet in its bucket.
 
-A part of several words is seldom found in two lines by chance.  A first pass over the texts only counts parts; lines
-of which no part occurs twice, usually most, are never sent anywhere.  In the buckets, lengths and a sketch of 128
-bits that shows how many words must differ rule out nearly all other pairs.  Of the lines left, each is compared in
-full with the few closest to it, and with all others only if none of those is similar enough.
+A first pass over the texts sends only parts, each with a sketch of its line.  A sketch is a row of bits of which every
+word turns one over, so it shows in how many words two lines must differ.  Most lines meet none that could be similar,
+and are never looked at again.  The others meet in their buckets, where their words decide.  Each is compared in full with
+the few lines closest to it, and with all others only if none of those is similar enough.
 
 Equal lines are one line once they have been sent.  Crowded buckets are dealt into blocks and cells (see
 :mod:`strata.llm.buckets`).
@@ -29,17 +29,21 @@ from strata.llm.shingles import batches_of, measured_words, mix
 from strata.session import shared_dir
 
 BANDS = np.unique(np.ceil(1.6 ** np.arange(47)).astype(np.int64))  # least words of the lines that are dealt into equally many parts
-KEY_GROUPS = 1 << 13  # of part keys that are counted together
-KEY_BITS = 28  # log2 of the bits in the maps of shared keys
+KEY_GROUPS = 1 << 10  # of part keys that are searched together
+MOST_BITS = 28  # log2 of the bits in the largest maps of keys and lines
 HELD_KEYS = 1 << 20
+SKETCH_BITS = 32 * np.arange(1, 9)  # of the sketches sent with parts
+TOLD_APART = SKETCH_BITS / 2 - 1.9 * np.sqrt(SKETCH_BITS)  # unrelated lines nearly always differ in more bits than this
+MOST_COMPARED = 1 << 15  # different lines of a bucket that the first pass compares; more are all looked at again
 BLOCK_ROWS = 2048  # lines of a bucket compared with each other in one cell
 SHORT_LINE = 64  # words
 SENT_LINES = 1 << 12
 CLOSEST = 2  # lines of a cell that a line is compared with first
+ENOUGH = 8  # lines of a cell among which those are chosen
 HELD_PAIRS = 1 << 20
-LINES = "doc_id long, line int, name long, size int, sketch_a long, sketch_b long, parts array<int>"
+LINES = "doc_id long, line int, name long, size int, sketch_a long, sketch_b long, parts array<int>, words array<int>"
 MET = "key int, cell long, block long, size int, later boolean, name long, doc_id long, line int, sketch_a long, sketch_b long"
-PAIRS = "name long, earlier long, more boolean, at long, earlier_at long"
+PAIRS = "name long, earlier long, more boolean"
 
 
 def counted_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -86,8 +90,9 @@ def most_different(words: np.ndarray, threshold: float) -> np.ndarray:
     return np.floor((1 - threshold) / (1 + threshold) * words + 1e-6).astype(np.int64)
 
 
-def part_keys(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts by which lines meet, and the line of each key.  Similar lines share a key.
+def deal(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray,
+         threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some lines, the band of sizes in which each is dealt, the keys of its parts there, and whose each key is.
 
     The longer line of a pair says into how many parts both are dealt.  So a line that may be the shorter one of a
     pair across the bounds of ``BANDS`` is dealt twice.  Of two lines' ``n`` parts at most ``d`` differ, ``d`` being
@@ -95,11 +100,7 @@ def part_keys(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray, thresh
     """
     sizes = np.diff(starts)
     longest = np.floor(sizes / threshold + 1e-6).astype(np.int64)
-    band, last = (np.searchsorted(BANDS, size, side="right") - 1 for size in (sizes, longest))
-    keys, owners = [], []
-    for step in range(int((last - band).max(initial=0)) + 1):
-        line = np.flatnonzero((sizes > 0) & (band + step <= last))
-        own_band = band[line] + step
+    for line, own_band in bands_of(sizes, threshold):
         top = BANDS[own_band + 1] - 1
         parts = most_different(2 * top, threshold) + 2 + top // 16
         needed = most_different(np.minimum(longest[line], top) + sizes[line], threshold) + 1
@@ -115,11 +116,45 @@ def part_keys(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray, thresh
         key = mix(sums + mix(number.astype(np.uint64)))
         order = np.argsort(owner.astype(np.uint64) << np.uint64(46) | (np.uint64(1023) - letters) << np.uint64(36) | key >> np.uint64(28))
         chosen = order[counted_ranges(begins[:-1], needed)]
-        keys.append(key[chosen])
-        owners.append(line[owner[chosen]])
-    line = np.concatenate(owners)
+        yield line, own_band, key[chosen], owner[chosen]
+
+
+def bands_of(sizes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lines that have words, with the band of each; then those dealt in the next band too, and so on."""
+    longest = np.floor(sizes / threshold + 1e-6).astype(np.int64)
+    band, last = (np.searchsorted(BANDS, size, side="right") - 1 for size in (sizes, longest))
+    for step in range(int((last - band).max(initial=0)) + 1):
+        line = np.flatnonzero((sizes > 0) & (band + step <= last))
+        yield line, band[line] + step
+
+
+def part_keys(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parts by which lines meet, and the line of each key (see :func:`deal`).  Similar lines share a key."""
+    dealt = [(keys, line[owner]) for line, _, keys, owner in deal(words, lengths, starts, threshold)]
+    keys, line = (np.concatenate(column) for column in zip(*dealt, strict=True))
     order = np.argsort(line, kind="stable")
-    return np.concatenate(keys)[order], line[order]
+    return keys[order], line[order]
+
+
+def units_of(band: np.ndarray, threshold: float) -> np.ndarray:
+    """How many numbers of 32 bits the sketch of a line has in a band."""
+    return np.minimum(np.searchsorted(TOLD_APART, most_different(2 * (BANDS[band + 1] - 1), threshold)) + 1, len(SKETCH_BITS))
+
+
+def long_sketches(words: np.ndarray, starts: np.ndarray, line: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The sketches of some lines, one after the other, each of so many ``units``."""
+    sizes, bits = np.diff(starts)[line], 32 * units
+    begins, each = np.cumsum(bits) - bits, np.repeat(bits, sizes).astype(np.uint64)
+    place = (words[counted_ranges(starts[line], sizes)] >> np.uint64(32)) * each >> np.uint64(32)
+    turned = np.bincount(np.repeat(begins, sizes) + place.astype(np.int64), minlength=bits.sum()) & 1
+    return np.packbits(turned.astype(bool), bitorder="little").view(np.uint32)
+
+
+def sketch_names(sketches: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """A hash of each of some sketches that have so many ``units``."""
+    begins = np.cumsum(units) - units
+    place = np.arange(len(sketches)) - np.repeat(begins, units)
+    return mix(np.add.reduceat(mix(sketches + (place.astype(np.uint64) + np.uint64(1) << np.uint64(32))), begins))
 
 
 def split_lines(batch: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
@@ -136,73 +171,152 @@ def split_lines(batch: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray,
         done += len(part)
 
 
-def place_in_map(keys: np.ndarray) -> np.ndarray:
-    """Which bit of the map made by :func:`shared_parts` stands for each key."""
-    within = np.uint64((1 << KEY_BITS) // KEY_GROUPS)
-    return keys // np.uint64((1 << 64) // KEY_GROUPS) * within + keys % within
-
-
-def shared_parts(texts: DataFrame, threshold: float) -> np.ndarray:
-    """A map of fixed size that holds the keys of all parts that occur in two lines or more, and by chance others."""
-    within = (1 << KEY_BITS) // KEY_GROUPS
+def lines_to_compare(texts: DataFrame, threshold: float) -> np.ndarray:
+    """A map that holds the lines which may be similar or equal to another, and by chance others.
 
-    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(held))
-        groups = (keys // np.uint64((1 << 64) // KEY_GROUPS)).astype(np.int32)
-        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[:len(keys)])
-        cuts = pa.array(np.append(starts, len(keys)) * 4, pa.int32())
-        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts.buffers()[1], pa.py_buffer(keys.astype(np.uint32))])
-        return pa.RecordBatch.from_arrays([pa.array(groups[starts]), packed], names=["part", "keys"])
+    It holds the name of a line's sketch if another line of a bucket may be similar or another line has the same sketch,
+    and the name of a line that came again.
+    """
+    def pack(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        bands = np.concatenate([bands for bands, *_ in held])
+        for band in np.unique(bands):
+            units = int(units_of(band, threshold))
+            keys = np.concatenate([keys[own == band] for own, keys, _, _ in held])
+            begins = np.concatenate([at[own == band] + offset for (own, _, at, _), offset in zip(
+                held, np.cumsum([0, *[len(sketches) for *_, sketches in held]]), strict=False)])
+            sketches = np.concatenate([sketches for *_, sketches in held])
+            order = np.argsort(keys)
+            keys = keys[order]
+            part = (keys >> np.uint64(54)).astype(np.int32)
+            rows = np.column_stack([keys.astype(np.uint32), sketches[begins[order][:, None] + np.arange(units)]])
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            cuts = pa.array(np.append(starts, len(keys)) * 4 * (units + 1), pa.int32())
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts.buffers()[1], pa.py_buffer(np.ascontiguousarray(rows))])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), band, dtype=np.int32)), pa.array(part[starts]), packed],
+                                             names=["band", "part", "keys"])
+
+    def pack_names(named: list[np.ndarray]) -> pa.RecordBatch:
+        """Pairs of a sketch's name and its line's, as if they were a band of their own."""
+        pairs = np.concatenate(named)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        part = (pairs[:, 0] >> np.uint64(54)).astype(np.int32)
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        cuts = pa.array(np.append(starts, len(pairs)) * 16, pa.int32())
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts.buffers()[1], pa.py_buffer(pairs)])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), -1, dtype=np.int32)), pa.array(part[starts]), packed],
+                                          names=["band", "part", "keys"])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, ...]] = []
+        named: list[np.ndarray] = []
         for batch in batches:
-            for part, *_ in split_lines(batch):
-                held.append(part_keys(*line_words(part), threshold)[0])
-                if sum(map(len, held)) > HELD_KEYS:
-                    yield pack(held)
-                    held = []
+            for lines, *_ in split_lines(batch):
+                words, lengths, starts = line_words(lines)
+                names = names_of(words, starts).view(np.uint64)
+                for line, band, keys, owner in deal(words, lengths, starts, threshold):
+                    if len(line):
+                        units = units_of(band, threshold)
+                        sketches = long_sketches(words, starts, line, units)
+                        held.append((band[owner], keys, (np.cumsum(units) - units)[owner], sketches))
+                        named.append(np.column_stack([sketch_names(sketches, units), names[line]]))
+                if sum(len(keys) for _, keys, *_ in held) > HELD_KEYS:
+                    yield from pack(held)
+                    yield pack_names(named)
+                    held, named = [], []
         if held:
-            yield pack(held)
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in whole_groups(batches, ["part"]):
-            packed = table["keys"].to_pylist()
-            bits = []
-            for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
-                keys = np.sort(np.frombuffer(b"".join(packed[start:end]), dtype=np.uint32))
-                found = np.zeros(within, dtype=bool)
-                found[keys[1:][keys[1:] == keys[:-1]] % within] = True
-                bits.append(np.packbits(found, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([table["part"].combine_chunks().take(pa.array(cuts[:-1])), pa.array(bits, pa.binary())],
-                                             names=["part", "bits"])
-
-    out = np.zeros((1 << KEY_BITS) // 8, dtype=np.uint8)
-    for row in (texts.mapInArrow(draw, "part int, keys binary").repartition("part").sortWithinPartitions("part")
-                .mapInArrow(fold, "part int, bits binary").toLocalIterator()):
-        out[row["part"] * within // 8:(row["part"] + 1) * within // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return out
-
-
-def lines_to_send(batches: Iterator[pa.RecordBatch], shared: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
-    """One row (``LINES``) for every line that shares a part with another; ``parts`` holds the keys of those."""
+            yield from pack(held)
+            yield pack_names(named)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, ["band", "part"], 4096):
+            bands, parts, packed = table["band"].to_numpy(), table["part"].to_numpy(), table["keys"].to_pylist()
+            for band in np.unique(bands):
+                chosen = np.flatnonzero(bands == band)
+                if band < 0:
+                    pairs = np.frombuffer(b"".join([packed[at] for at in chosen]), dtype=np.uint64).reshape(-1, 2)
+                    yield pa.RecordBatch.from_arrays([pa.array(repeated_names(pairs).view(np.int64))], names=["mark"])
+                    continue
+                units = int(units_of(band, threshold))
+                rows = np.frombuffer(b"".join([packed[at] for at in chosen]), dtype=np.uint32).reshape(-1, units + 1)
+                sizes = np.array([len(packed[at]) for at in chosen]) // (4 * (units + 1))
+                keys = np.repeat(parts[chosen].astype(np.uint64), sizes) << np.uint64(32) | rows[:, 0]
+                most = int(most_different(2 * (BANDS[band + 1] - 1), threshold))
+                yield pa.RecordBatch.from_arrays([pa.array(lines_near_others(keys, rows[:, 1:], most).view(np.int64))], names=["mark"])
+
+    return held_in_map(texts.mapInArrow(draw, "band int, part int, keys binary").repartition("band", "part")
+                       .sortWithinPartitions("band", "part").mapInArrow(search, "mark long"), "mark")
+
+
+def repeated_names(pairs: np.ndarray) -> np.ndarray:
+    """The names of lines that came again, and those of sketches that different lines have."""
+    sketch, line = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))].T
+    same = sketch[1:] == sketch[:-1]
+    equal = same & (line[1:] == line[:-1])
+    return np.concatenate([np.unique(line[1:][equal]), np.unique(sketch[1:][same & ~equal])])
+
+
+def lines_near_others(keys: np.ndarray, sketches: np.ndarray, most: int) -> np.ndarray:
+    """The names of sketches that differ in at most so many bits from another one of the same key."""
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    order = order[(np.append(same, False) | np.append(False, same))[:len(order)]]
+    if not len(order):
+        return np.empty(0, dtype=np.uint64)
+    keys, sketches = keys[order], sketches[order]
+    names = sketch_names(sketches.ravel(), np.full(len(keys), sketches.shape[1]))
+    order = np.lexsort((names, keys))
+    keys, names, sketches = keys[order], names[order], sketches[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
+    keys, names, sketches = keys[new], names[new], sketches[new]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    ends = np.repeat(starts + sizes, sizes)
+    near = np.repeat(sizes > MOST_COMPARED, sizes)
+    left, step = np.flatnonzero(~near), 1
+    while len(left):
+        left = left[left + step < ends[left]]
+        open_ = left[~(near[left] & near[left + step])]
+        differ = np.zeros(len(open_), dtype=np.int64)
+        for column in sketches.T:
+            differ += np.bitwise_count(column[open_] ^ column[open_ + step])
+        found = open_[differ <= most]
+        near[found] = near[found + step] = True
+        step += 1
+    return np.unique(names[near])
+
+
+def lines_to_send(batches: Iterator[pa.RecordBatch], marked: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """One row (``LINES``) for every line that the map of :func:`lines_to_compare` holds.
+
+    ``parts`` holds the keys by which the line meets others.  Lines that only came again have neither parts nor words.
+    """
     for batch in batches:
         for part, docs, places in split_lines(batch):
             words, lengths, starts = line_words(part)
-            keys, owner = part_keys(words, lengths, starts, threshold)
-            found = may_repeat(place_in_map(keys), shared)
-            keys, owner = keys[found], owner[found]
-            counts = np.bincount(owner, minlength=len(part))
-            chosen = np.flatnonzero(counts)
+            sizes = np.diff(starts)
+            names = names_of(words, starts)
+            near = np.zeros(len(part), dtype=bool)
+            for line, band in bands_of(sizes, threshold):
+                if len(line):
+                    units = units_of(band, threshold)
+                    near[line[may_repeat(sketch_names(long_sketches(words, starts, line, units), units), marked)]] = True
+            chosen = np.flatnonzero(near | may_repeat(names.view(np.uint64), marked) & (sizes > 0))
             if not len(chosen):
                 continue
-            full = np.flatnonzero(np.diff(starts))
-            sketch = sketches(words, np.append(starts[full], len(words)))[np.searchsorted(full, chosen)]
+            counts = np.where(near, sizes, 0)[chosen]
+            cuts = np.append(0, np.cumsum(counts))
+            at = counted_ranges(starts[chosen], counts)
+            own = words[at]
+            keys, owner = part_keys(own, lengths[at], cuts, threshold)
+            sketch = np.zeros((len(chosen), 2), dtype=np.int64)
+            if len(own):
+                sketch[counts > 0] = sketches(own, np.append(cuts[:-1][counts > 0], len(own)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[chosen]), pa.array(places[chosen]), pa.array(names_of(words, starts)[chosen]),
-                 pa.array(np.diff(starts)[chosen].astype(np.int32)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[chosen])), pa.int32()),
-                                          pa.array(keys.astype(np.uint32).view(np.int32)))],
+                [pa.array(docs[chosen]), pa.array(places[chosen]), pa.array(names[chosen]),
+                 pa.array(sizes[chosen].astype(np.int32)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(chosen) + 1)), pa.int32()),
+                                          pa.array(keys.astype(np.uint32).view(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array((own >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 names=[field.split()[0] for field in LINES.split(", ")])
 
 
@@ -240,46 +354,47 @@ def sketched_difference(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: n
     return np.where((b[left] != 0) & (b[right] != 0), halves, np.bitwise_count(first ^ second))
 
 
-def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+def later_and_earlier(table: pa.Table, cuts: np.ndarray, threshold: float, enough: int | None) -> Iterator[tuple[np.ndarray, ...]]:
     """Pairs of rows that may be similar: the later line, the earlier one, and how many words differ at least.
 
     ``cuts`` says where cells begin; their rows are sorted by size.  A cell for two blocks compares across them.
+    A line that has been the later one of ``enough`` pairs gets no more.
     """
     size, judged, block, name, doc, line = (table[c].to_numpy() for c in ("size", "later", "block", "name", "doc_id", "line"))
     sketch = [table[c].to_numpy().view(np.uint64) for c in ("sketch_a", "sketch_b")]
     ends = np.repeat(cuts[1:], np.diff(cuts))
+    place = np.empty(len(size), dtype=np.int64)
+    place[np.lexsort((line, doc))] = np.arange(len(size))
+    pairs = np.zeros(len(size), dtype=np.int64)
     left = np.arange(len(size))
     step = 1
     while len(left):
         left = left[left + step < ends[left]]
         left = left[size[left] >= threshold * size[left + step] - 1e-9]  # later rows are longer still
-        right = left + step
-        both = size[left].astype(np.int64) + size[right]
-        differ = sketched_difference(*sketch, left, right)
-        fit = ((differ <= most_different(both, threshold))
-               & ((block[left] < 0) | (block[left] != block[right])) & (name[left] != name[right]))
-        a, b = left[fit], right[fit]
-        first = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
-        late, early = np.where(first, b, a), np.where(first, a, b)
-        yield late[judged[late]], early[judged[late]], differ[fit][judged[late]]
+        late = np.where(place[left] < place[left + step], left + step, left)
+        late, first = (late, left) if enough is None else (late[pairs[late] < enough], left[pairs[late] < enough])
+        early = 2 * first + step - late
+        fit = judged[late] & ((block[late] < 0) | (block[late] != block[early])) & (name[late] != name[early])
+        late, early = late[fit], early[fit]
+        differ = sketched_difference(*sketch, late, early)
+        fit = differ <= most_different(size[late].astype(np.int64) + size[early], threshold)
+        late, early = late[fit], early[fit]
+        if len(late):
+            np.add.at(pairs, late, 1)
+            yield late, early, differ[fit]
         step += 1
 
 
-def positions(docs: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash of each line's document and place there."""
-    return mix(mix(docs.astype(np.int64).view(np.uint64)) + places.astype(np.uint64)).view(np.int64)
-
-
 def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, most: int | None) -> Iterator[pa.RecordBatch]:
     """Possible pairs (``name``, ``earlier``) of each cell, at ``most`` so many for each later line.
 
-    These are the pairs that differ least; ``more`` tells whether there were others.  ``at`` and ``earlier_at`` say
-    where the two lines stand (see :func:`positions`).
+    These are the pairs that differ least; ``more`` tells whether there were others.
     """
     for table, cuts in whole_groups(batches, ["key", "cell"]):
-        names, at = table["name"].to_numpy(), positions(table["doc_id"].to_numpy(), table["line"].to_numpy())
+        names = table["name"].to_numpy()
         more = np.zeros(len(names), dtype=bool)
         held: list[tuple[np.ndarray, ...]] = []
+        count = 0
 
         def taken() -> tuple[np.ndarray, ...]:
             late, early, differ = (np.concatenate(column) for column in zip(*held, strict=True))
@@ -293,12 +408,13 @@ def find_pairs(batches: Iterator[pa.RecordBatch], threshold: float, most: int |
 
         def batch_of(late: np.ndarray, early: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in (names[late], names[early], more[late], at[late], at[early])],
-                names=["name", "earlier", "more", "at", "earlier_at"])
+                [pa.array(names[late]), pa.array(names[early]), pa.array(more[late])], names=["name", "earlier", "more"])
 
-        for found in later_and_earlier(table, cuts, threshold):
+        for found in later_and_earlier(table, cuts, threshold, None if most is None else ENOUGH):
             held.append(found)
-            if sum(len(late) for late, *_ in held) > HELD_PAIRS:
+            count += len(found[0])
+            if count > HELD_PAIRS:
+                count = 0
                 held = [taken()]
                 if most is None:
                     yield batch_of(*held.pop())
@@ -327,9 +443,16 @@ def keys_of(parts: pa.Array) -> np.ndarray:
     return mix(parts.to_numpy().view(np.uint32).astype(np.uint64))
 
 
+def bits_for(values: int) -> int:
+    """Log2 of the bits in a map that holds so many values and few others."""
+    return min(max((16 * values).bit_length(), 16), MOST_BITS)
+
+
 def held_in_map(values: DataFrame, column: str) -> np.ndarray:
-    """A map of fixed size that holds the distinct ``values``, and by chance a few others."""
-    return as_array(repeated_bitmap(values.withColumn("n", F.lit(2)), column, counted="n"))
+    """A map that holds the ``values``, and by chance a few others.  It grows with their number up to a fixed size."""
+    stored = values.select(column).checkpoint()
+    bits = bits_for(stored.count())
+    return as_array(repeated_bitmap(stored.withColumn("n", F.lit(2)), column, bits, counted="n"), bits)
 
 
 def possible_pairs(lines: DataFrame, threshold: float, most: int | None = None,
@@ -344,53 +467,21 @@ def possible_pairs(lines: DataFrame, threshold: float, most: int | None = None,
         judged = held_in_map(undecided, "name")
         asked = held_in_map(drawn_parts(lines, judged).distinct(), "key")
     sizes = drawn_parts(lines, asked=asked).groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    known = context.broadcast((measure_crowds(sizes.checkpoint(), BLOCK_ROWS, KEY_BITS), judged))
+    sizes = sizes.checkpoint()
+    known = context.broadcast((measure_crowds(sizes, BLOCK_ROWS, bits_for(sizes.count())), judged))
     met = lines.mapInArrow(lambda batches: meet(batches, *known.value), MET)
     return (met.repartition("key", "cell").sortWithinPartitions("key", "cell", "size")
             .mapInArrow(lambda batches: find_pairs(batches, threshold, most), PAIRS))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (of :func:`find_pairs`) whose words have a Jaccard similarity of ``threshold`` or more.
-
-    The words are read from the texts again, for the lines of the pairs only.
-    """
-    wanted = pairs.select(F.explode(F.array("at", "earlier_at")).alias("at")).distinct()
-    asked = texts.sparkSession.sparkContext.broadcast(held_in_map(wanted, "at"))
-
-    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, docs, places in split_lines(batch):
-                chosen = np.flatnonzero(may_repeat(positions(docs, places).view(np.uint64), asked.value))
-                if len(chosen):
-                    words, _, starts = line_words([part[line] for line in chosen])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names_of(words, starts)), pa.ListArray.from_arrays(
-                            pa.array(starts, pa.int32()), pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                        names=["name", "words"])
-
-    words = texts.mapInArrow(read_words, "name long, words array<int>").groupBy("name").agg(F.any_value("words").alias("words"))
+def similar_pairs(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (of :func:`find_pairs`) whose words have a Jaccard similarity of ``threshold`` or more."""
+    words = lines.select("name", "words")
     common = F.size(F.array_intersect("words", "others"))
     return (pairs.select("name", "earlier").join(words, "name").join(words.toDF("earlier", "others"), "earlier")
             .where(common >= threshold * (F.size("words") + F.size("others") - common) - 1e-9).select("name", "earlier"))
 
 
-def lines_named(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and ``name`` of all lines that have one of the ``names``, and by chance of a few others."""
-    asked = texts.sparkSession.sparkContext.broadcast(held_in_map(names, "name"))
-
-    def name_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, docs, places in split_lines(batch):
-                words, _, starts = line_words(part)
-                names = names_of(words, starts)
-                chosen = np.flatnonzero(may_repeat(names.view(np.uint64), asked.value) & (np.diff(starts) > 0))
-                yield pa.RecordBatch.from_arrays([pa.array(column[chosen]) for column in (docs, places, names)],
-                                                 names=["doc_id", "line", "name"])
-
-    return texts.mapInArrow(name_lines, "doc_id long, line int, name long")
-
-
 def similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id``, ``line`` (from 0) and ``exact``.
 
@@ -404,27 +495,27 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id
     folder = shared_dir(spark)
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    shared = spark.sparkContext.broadcast(shared_parts(texts, threshold))
-    lines = texts.mapInArrow(lambda batches: lines_to_send(batches, shared.value, threshold), LINES).groupBy("name").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
-        *[F.any_value(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "parts")]).select(
-        "name", "first.*", "n", "size", "sketch_a", "sketch_b", "parts")
+    marked = spark.sparkContext.broadcast(lines_to_compare(texts, threshold))
     stored = f"{folder}/lines-{uuid.uuid4().hex}"  # Parquet takes a third of a checkpoint's space
-    lines.write.parquet(stored)
-    lines = spark.read.parquet(stored)
+    texts.mapInArrow(lambda batches: lines_to_send(batches, marked.value, threshold), LINES).write.parquet(f"{stored}/all")
+    every = spark.read.parquet(f"{stored}/all")
+    every.groupBy("name").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
+        *[F.any_value(c).alias(c) for c in ("size", "sketch_a", "sketch_b", "parts", "words")]).select(
+        "name", "first.*", "n", "size", "sketch_a", "sketch_b", "parts", "words").write.parquet(f"{stored}/distinct")
+    lines = spark.read.parquet(f"{stored}/distinct")
 
-    places = [F.any_value(c).alias(c) for c in ("at", "earlier_at")]
     closest = (possible_pairs(lines, threshold, CLOSEST)
-               .groupBy("name", "earlier").agg(F.bool_or("more").alias("more"), *places).checkpoint())
-    near = similar_pairs(closest, texts, threshold).select("name").distinct().checkpoint()
+               .groupBy("name", "earlier").agg(F.bool_or("more").alias("more")).checkpoint())
+    near = similar_pairs(closest, lines, threshold).select("name").distinct().checkpoint()
     undecided = closest.where("more").join(near, "name", "left_anti").select("name").distinct().checkpoint()
     if not undecided.isEmpty():
-        others = possible_pairs(lines, threshold, undecided=undecided).groupBy("name", "earlier").agg(*places).checkpoint()
-        near = near.unionByName(similar_pairs(others, texts, threshold).select("name")).distinct()
+        others = possible_pairs(lines, threshold, undecided=undecided).select("name", "earlier").distinct()
+        near = near.unionByName(similar_pairs(others, lines, threshold).select("name")).distinct()
 
     found = lines.select("name", F.struct("doc_id", "line").alias("first"), "n").join(
-        near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near").checkpoint()
-    return (lines_named(texts, found.select("name")).join(found, "name")
+        near.withColumn("near", F.lit(True)), "name", "left").where("n > 1 or near")
+    return (every.select("doc_id", "line", "name").join(found, "name")
             .withColumn("exact", F.struct("doc_id", "line") != F.col("first"))
             .where("exact or near").select("doc_id", "line", "exact"))
 

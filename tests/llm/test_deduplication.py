@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,6 +192,40 @@ def test_similar_lines_share_a_part_and_others_seldom_do():
     assert met < 100 * 99 / 2 / 100  # less than one pair in a hundred; by single words nearly all have one in common
 
 
+def lines_sent(spark, lines: list[str]) -> set[str]:
+    shared_dir(spark)
+    texts = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    marked = line_dedup.lines_to_compare(texts, 0.8)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(lines))), "text": lines})
+    return {lines[doc] for sent in line_dedup.lines_to_send(iter([batch]), marked, 0.8) for doc in sent["doc_id"].to_pylist()}
+
+
+def test_unrelated_lines_with_a_common_part_are_not_looked_at_again(spark):
+    rng = random.Random(8)
+    vocabulary = made_up_words(rng, 300)
+    unrelated = [" ".join(["the", "of", "and", *rng.sample(vocabulary, 40)]) for _ in range(200)]
+    drawn = keys_of_lines(unrelated)
+    assert sum(any(own & other for other in drawn[:at]) for at, own in enumerate(drawn)) > 20
+    similar = [unrelated[0] + " end", unrelated[1]]
+    sent = lines_sent(spark, unrelated + similar)
+    assert {unrelated[0], unrelated[1], similar[0]} <= sent
+    assert len(sent) < 8
+
+
+def test_similar_lines_with_the_same_sketch_are_found(spark):
+    rng = random.Random(3)
+    base, by_sketch = made_up_words(rng, 12), {}
+    for word in made_up_words(rng, 200):
+        line = " ".join([*base, word])
+        words, _, starts = line_dedup.line_words([line])
+        units = line_dedup.units_of(np.array([5]), 0.8)
+        by_sketch.setdefault(line_dedup.long_sketches(words, starts, np.array([0]), units).tobytes(), set()).add(line)
+    same = sorted(max(by_sketch.values(), key=len))[:2]
+    assert len(same) == 2
+    found = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(same)), "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 0, False)]
+
+
 def test_only_texts_with_repeats_are_marked_to_meet_their_spans(spark):
     rows = spark.createDataFrame([(i, i * 7919) for i in range(200)], "doc_id long, row_key long")
     marked = repeated_spans.mark_repeating(rows, rows.where("doc_id % 10 = 0").select("row_key")).where("repeats")
