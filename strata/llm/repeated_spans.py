@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.buckets import Crowds, measure_crowds, whole_groups
-from strata.llm.repeats import flag_repeated, repeated_bitmap
+from strata.llm.repeats import as_array, flag_repeated, may_repeat, repeated_bitmap
 from strata.llm.shingles import BATCH_BYTES, mix, prefix_sums, stretch
 from strata.llm.suffix_array import suffix_array
 from strata.session import shared_dir
@@ -143,10 +143,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared_dir(spark)
     texts = _keyed(docs, id_col, text_col).select("row_key", "text")
     levels: list[Crowds] = []
+    crowded = None  # texts that still had anchors to grow at the last stage
     while True:
-        known = spark.sparkContext.broadcast(levels)
+        known = spark.sparkContext.broadcast((levels, crowded))
+        measured = texts.mapInArrow(_measure(known), "key long, around long" + ", row_key long" * bool(levels))
+        if levels:
+            measured = measured.checkpoint()
+            crowded = as_array(repeated_bitmap(measured.select("row_key", F.lit(2).alias("n")), "row_key", counted="n"))
         # One bit for each of 64 kinds of surroundings: many copies of a few kinds make no crowd.
-        sizes = (texts.mapInArrow(_measure(known), "key long, around long").groupBy("key")
+        sizes = (measured.groupBy("key")
                  .agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, int(around & 63))")).alias("kinds"))
                  .where("n > 1").select("key", F.when(F.bit_count("kinds") > 60, F.col("n")).otherwise(2).alias("size"))
                  .checkpoint())
@@ -170,12 +175,20 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _measure(known: Broadcast):
-    """Keys and surroundings of the anchors at the first stage of growth not measured yet."""
+    """Keys and surroundings of the anchors at the first stage of growth not measured yet; after the first stage with their texts' keys.
+
+    A text without anchors at one stage has none at the next, so it is not searched for them again.
+    """
     def measure(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in batches_of(rows):
-            _, current = follow(Texts(texts), known.value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(current.keys.view(np.int64)), pa.array(current.around.view(np.int64))], names=["key", "around"])
+        levels, crowded = known.value
+        if crowded is not None:
+            rows = (batch.filter(pa.array(may_repeat(batch["row_key"].to_numpy().view(np.uint64), crowded))) for batch in rows)
+        for keys, texts in batches_of(rows):
+            _, current = follow(Texts(texts), levels)
+            columns = {"key": current.keys.view(np.int64), "around": current.around.view(np.int64)}
+            if levels:
+                columns["row_key"] = np.array(keys, dtype=np.int64)[current.owner]
+            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
     return measure
 
 

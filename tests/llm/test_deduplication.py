@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import exact_dedup, jaccard_join, line_dedup, repeated_spans
+from strata.llm.buckets import SLOTS, Crowds
 from strata.llm.shingles import shingle_sets
 from strata.llm.suffix_array import suffix_array
 from strata.session import shared_dir
@@ -230,3 +232,16 @@ def test_only_texts_with_repeats_are_marked_to_meet_their_spans(spark):
     rows = spark.createDataFrame([(i, i * 7919) for i in range(200)], "doc_id long, row_key long")
     marked = repeated_spans.mark_repeating(rows, rows.where("doc_id % 10 = 0").select("row_key")).where("repeats")
     assert sorted(r["doc_id"] for r in marked.collect()) == list(range(0, 200, 10))
+
+
+def test_only_texts_with_crowded_anchors_are_measured_again():
+    rng = random.Random(4)
+    texts = [" ".join(made_up_words(rng, 120)) for _ in range(10)]
+    keys = np.arange(10) * 7919
+    batch = pa.RecordBatch.from_pydict({"row_key": keys, "text": texts})
+    everything = Crowds(np.full(1 << 10, 255, dtype=np.uint8), np.ones(SLOTS, dtype=np.uint8))
+    crowded = np.zeros(1 << 14, dtype=np.uint8)
+    crowded[keys[3] >> 3] = 1 << (keys[3] & 7)
+    for known, expected in ((None, keys.tolist()), (crowded, [keys[3]])):
+        found = repeated_spans._measure(SimpleNamespace(value=([everything], known)))(iter([batch]))
+        assert sorted({key for measured in found for key in measured["row_key"].to_pylist()}) == expected
